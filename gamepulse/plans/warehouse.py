@@ -2,9 +2,12 @@
 
 Each property is one model; it is defined once from its upstream models and cached on the object, so
 every report built from the same :class:`Warehouse` shares one logical plan per model and Spark can
-reuse exchanges between them. Nothing here runs a Spark job: building the objects only declares plans.
-Call :meth:`Warehouse.persist` (or write the tables with :mod:`gamepulse.plans.build`) to materialise
-shared models before many reports read them.
+reuse exchanges between them. With ``materialize`` off nothing here runs a Spark job: the objects only declare plans. With it
+on, the models that many reports share are written once as Parquet tables under a fresh folder in
+the cluster's shared checkpoint folder and read back, the way a warehouse build writes one table
+per layer. That cuts long lineages (a lost executor recomputes from the written table, not from the
+raw files) and stops a report that reads a model several times from recomputing it each time.
+:meth:`Warehouse.shared` keeps one materialised warehouse per session and raw folder.
 """
 
 from __future__ import annotations
@@ -14,12 +17,27 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamepulse.plans import activity, anomalies, discounts, health, lifecycle, marts, prices, staging
+from gamepulse.plans import (
+    activity,
+    anomalies,
+    discounts,
+    health,
+    lifecycle,
+    marts,
+    monitoring,
+    prices,
+    quality,
+    serving,
+    staging,
+)
 from gamepulse.plans.scope import active_games
+from gamepulse.session import new_work_folder, shared_folder_or_none
 from gamepulse.sources.raw import RawTables
 
 DEFAULT_AS_OF = dt.datetime(2026, 11, 1, 0, 0, 0)
 
+_SHARED: dict[tuple, Warehouse] = {}
+
 
 class Warehouse:
     """All models over the raw inputs under ``root``.
@@ -28,32 +46,58 @@ class Warehouse:
     before it, which bounds daily price spines and open discount runs.
     """
 
-    def __init__(self, spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF):
+    def __init__(self, spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                 materialize: bool = False):
         self.spark = spark
         self.raw = RawTables(spark, root)
         self.as_of = as_of
         self.as_of_day = (as_of - dt.timedelta(microseconds=1)).date()
+        self.materialize = materialize
+        self._store: str | None = None
+
+    @classmethod
+    def shared(cls, spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Warehouse:
+        """One materialised warehouse per (session, raw folder, as_of)."""
+        key = (spark.sparkContext.applicationId, root.rstrip("/"), as_of)
+        if key not in _SHARED:
+            _SHARED[key] = cls(spark, root, as_of, materialize=True)
+        return _SHARED[key]
+
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        """Materialise a shared model: a written table when a shared folder is configured, else a cache."""
+        if not self.materialize:
+            return df
+        if shared_folder_or_none(self.spark) is None:
+            return df.persist()
+        if self._store is None:
+            self._store = new_work_folder(self.spark, "warehouse")
+        path = f"{self._store}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
 
     # ---- staging ---------------------------------------------------------------------------
     @cached_property
     def stage_player_readings(self) -> DataFrame:
-        return staging.stage_player_readings(self.raw.live_readings, self.raw.backfill_readings)
+        return self._keep(
+            "stage_player_readings",
+            staging.stage_player_readings(self.raw.live_readings, self.raw.backfill_readings),
+        )
 
     @cached_property
     def stage_price_events(self) -> DataFrame:
-        return staging.stage_price_events(self.raw.price_history)
+        return self._keep("stage_price_events", staging.stage_price_events(self.raw.price_history))
 
     @cached_property
     def stage_app_details(self) -> DataFrame:
-        return staging.stage_app_details(self.raw.app_details)
+        return self._keep("stage_app_details", staging.stage_app_details(self.raw.app_details))
 
     @cached_property
     def stage_user_reviews(self) -> DataFrame:
-        return staging.stage_user_reviews(self.raw.user_reviews)
+        return self._keep("stage_user_reviews", staging.stage_user_reviews(self.raw.user_reviews))
 
     @cached_property
     def stage_review_summary(self) -> DataFrame:
-        return staging.stage_review_summary(self.raw.user_reviews)
+        return self._keep("stage_review_summary", staging.stage_review_summary(self.raw.user_reviews))
 
     @cached_property
     def stage_critic_reviews(self) -> DataFrame:
@@ -61,44 +105,56 @@ class Warehouse:
 
     @cached_property
     def stage_monthly_scrape(self) -> DataFrame:
-        return staging.stage_monthly_scrape(self.raw.monthly_scrape)
+        return self._keep("stage_monthly_scrape", staging.stage_monthly_scrape(self.raw.monthly_scrape))
 
     @cached_property
     def stage_monthly_archive(self) -> DataFrame:
-        return staging.stage_monthly_archive(self.raw.monthly_archive)
+        return self._keep("stage_monthly_archive", staging.stage_monthly_archive(self.raw.monthly_archive))
 
     @cached_property
     def stage_ingestion_log(self) -> DataFrame:
-        return staging.stage_ingestion_log(self.raw.ingestion_log)
+        return self._keep("stage_ingestion_log", staging.stage_ingestion_log(self.raw.ingestion_log))
 
     @cached_property
     def stage_flow_runs(self) -> DataFrame:
-        return staging.stage_flow_runs(self.raw.stage_runs)
+        return self._keep("stage_flow_runs", staging.stage_flow_runs(self.raw.stage_runs))
 
     @cached_property
     def node_results(self) -> DataFrame:
-        return staging.load_node_results(self.raw.build_results)
+        return self._keep("node_results", staging.load_node_results(self.raw.build_results))
 
     @cached_property
     def active_games(self) -> DataFrame:
-        return active_games(self.raw.tracked_games)
+        return self._keep("active_games", active_games(self.raw.tracked_games))
 
     # ---- marts -----------------------------------------------------------------------------
     @cached_property
     def dim_game(self) -> DataFrame:
-        return marts.dim_game(self.raw.tracked_games, self.stage_app_details, self.stage_review_summary)
+        return self._keep(
+            "dim_game",
+            marts.dim_game(self.raw.tracked_games, self.stage_app_details, self.stage_review_summary),
+        )
 
     @cached_property
     def fact_player_readings(self) -> DataFrame:
-        return marts.fact_player_readings(self.stage_player_readings, self.dim_game)
+        return self._keep(
+            "fact_player_readings",
+            marts.fact_player_readings(self.stage_player_readings, self.dim_game),
+        )
 
     @cached_property
     def fact_price_events(self) -> DataFrame:
-        return marts.fact_price_events(self.stage_price_events, self.dim_game)
+        return self._keep(
+            "fact_price_events",
+            marts.fact_price_events(self.stage_price_events, self.dim_game),
+        )
 
     @cached_property
     def fact_user_reviews(self) -> DataFrame:
-        return marts.fact_user_reviews(self.stage_user_reviews, self.dim_game)
+        return self._keep(
+            "fact_user_reviews",
+            marts.fact_user_reviews(self.stage_user_reviews, self.dim_game),
+        )
 
     @cached_property
     def fact_critic_reviews(self) -> DataFrame:
@@ -106,7 +162,10 @@ class Warehouse:
 
     @cached_property
     def daily_activity(self) -> DataFrame:
-        return activity.daily_activity(self.stage_player_readings, self.dim_game)
+        return self._keep(
+            "daily_activity",
+            activity.daily_activity(self.stage_player_readings, self.dim_game),
+        )
 
     @cached_property
     def fine_days(self) -> DataFrame:
@@ -114,24 +173,33 @@ class Warehouse:
 
     @cached_property
     def monthly_activity(self) -> DataFrame:
-        return activity.monthly_activity(self.stage_monthly_scrape, self.stage_monthly_archive, self.dim_game)
+        return self._keep(
+            "monthly_activity",
+            activity.monthly_activity(self.stage_monthly_scrape, self.stage_monthly_archive, self.dim_game),
+        )
 
     @cached_property
     def daily_prices(self) -> DataFrame:
-        return prices.daily_prices(self.stage_price_events, self.dim_game, self.as_of_day)
+        return self._keep(
+            "daily_prices",
+            prices.daily_prices(self.stage_price_events, self.dim_game, self.as_of_day),
+        )
 
     @cached_property
     def discount_episodes(self) -> DataFrame:
-        return prices.discount_episodes(self.daily_prices)
+        return self._keep("discount_episodes", prices.discount_episodes(self.daily_prices))
 
     # ---- discount effect -------------------------------------------------------------------
     @cached_property
     def discount_lift_full(self) -> DataFrame:
-        return discounts.discount_lift(self.discount_episodes, self.fine_days)
+        return self._keep(
+            "discount_lift_full",
+            discounts.discount_lift(self.discount_episodes, self.fine_days),
+        )
 
     @cached_property
     def discount_report(self) -> DataFrame:
-        return discounts.discount_report(self.discount_lift_full)
+        return self._keep("discount_report", discounts.discount_report(self.discount_lift_full))
 
     @cached_property
     def discount_lift(self) -> DataFrame:
@@ -156,7 +224,7 @@ class Warehouse:
     # ---- unusual days ----------------------------------------------------------------------
     @cached_property
     def anomaly_scores(self) -> DataFrame:
-        return anomalies.anomaly_scores(self.fine_days)
+        return self._keep("anomaly_scores", anomalies.anomaly_scores(self.fine_days))
 
     @cached_property
     def robust_anomaly_scores(self) -> DataFrame:
@@ -164,24 +232,36 @@ class Warehouse:
 
     @cached_property
     def market_anomalies(self) -> DataFrame:
-        return anomalies.market_anomalies(self.anomaly_scores, self.discount_episodes, self.dim_game)
+        return self._keep(
+            "market_anomalies",
+            anomalies.market_anomalies(self.anomaly_scores, self.discount_episodes, self.dim_game),
+        )
 
     # ---- life after launch -----------------------------------------------------------------
     @cached_property
     def launch_status(self) -> DataFrame:
-        return lifecycle.launch_status(self.dim_game, self.monthly_activity)
+        return self._keep("launch_status", lifecycle.launch_status(self.dim_game, self.monthly_activity))
 
     @cached_property
     def lifecycle_metrics(self) -> DataFrame:
-        return lifecycle.lifecycle_metrics(self.dim_game, self.launch_status, self.monthly_activity)
+        return self._keep(
+            "lifecycle_metrics",
+            lifecycle.lifecycle_metrics(self.dim_game, self.launch_status, self.monthly_activity),
+        )
 
     @cached_property
     def lifecycle_recovery(self) -> DataFrame:
-        return lifecycle.lifecycle_recovery(self.lifecycle_metrics, self.launch_status, self.monthly_activity)
+        return self._keep(
+            "lifecycle_recovery",
+            lifecycle.lifecycle_recovery(self.lifecycle_metrics, self.launch_status, self.monthly_activity),
+        )
 
     @cached_property
     def lifecycle_curve(self) -> DataFrame:
-        return lifecycle.lifecycle_curve(self.lifecycle_metrics, self.launch_status, self.monthly_activity)
+        return self._keep(
+            "lifecycle_curve",
+            lifecycle.lifecycle_curve(self.lifecycle_metrics, self.launch_status, self.monthly_activity),
+        )
 
     @cached_property
     def typical_lifecycle_curve(self) -> DataFrame:
@@ -194,12 +274,55 @@ class Warehouse:
     # ---- activity health -------------------------------------------------------------------
     @cached_property
     def activity_trend(self) -> DataFrame:
-        return health.activity_trend(self.monthly_activity)
+        return self._keep("activity_trend", health.activity_trend(self.monthly_activity))
 
     @cached_property
     def activity_health(self) -> DataFrame:
-        return health.activity_health(self.dim_game, self.monthly_activity, self.activity_trend)
+        return self._keep(
+            "activity_health",
+            health.activity_health(self.dim_game, self.monthly_activity, self.activity_trend),
+        )
 
     @cached_property
     def approx_typical_lift(self) -> DataFrame:
         return discounts.discount_typical_lift(self.discount_report, approximate=True)
+
+    # ---- serving ---------------------------------------------------------------------------
+    @cached_property
+    def live_snapshot(self) -> DataFrame:
+        return self._keep(
+            "live_snapshot",
+            serving.live_snapshot(self.fact_player_readings, self.monthly_activity, self.dim_game),
+        )
+
+    # ---- monitoring ------------------------------------------------------------------------
+    @cached_property
+    def ingestion_completeness(self) -> DataFrame:
+        return self._keep(
+            "ingestion_completeness",
+            monitoring.ingestion_completeness(self.stage_ingestion_log, self.active_games, self.as_of_day),
+        )
+
+    @cached_property
+    def build_history(self) -> DataFrame:
+        return self._keep("build_history", monitoring.build_history(self.node_results, self.stage_flow_runs))
+
+    # ---- quality ---------------------------------------------------------------------------
+    def tables(self) -> dict[str, DataFrame]:
+        """The built tables by name, as the data test suite and fingerprints read them."""
+        names = ["dim_game", "fact_player_readings", "daily_activity", "monthly_activity", "daily_prices",
+                 "discount_episodes", "fact_price_events", "fact_user_reviews", "fact_critic_reviews",
+                 "discount_effect", "activity_health", "anomaly_scores"]
+        return {n: getattr(self, n) for n in names}
+
+    FINGERPRINTED = [
+        quality.FingerprintSpec("dim_game"),
+        quality.FingerprintSpec("fact_player_readings", "recorded_at"),
+        quality.FingerprintSpec("daily_activity", "activity_date"),
+        quality.FingerprintSpec("monthly_activity", "activity_month"),
+        quality.FingerprintSpec("daily_prices", "price_date"),
+        quality.FingerprintSpec("discount_episodes", "episode_start"),
+        quality.FingerprintSpec("fact_price_events", "event_at"),
+        quality.FingerprintSpec("fact_user_reviews", "review_created_at"),
+        quality.FingerprintSpec("fact_critic_reviews", "published_at"),
+    ]

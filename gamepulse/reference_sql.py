@@ -1,0 +1,51 @@
+"""Reference SQL for DuckDB over the raw tables (registered as views under their names).
+
+Each file in ``gamepulse/sql`` states what one report returns, written independently of the Spark
+code, so that tests can compare the two. Files may start with ``-- needs: a, b`` naming other files
+whose statements become common table expressions of the query.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def _read(name: str) -> str:
+    return resources.files("gamepulse.sql").joinpath(f"{name}.sql").read_text()
+
+
+def _needs(text: str) -> list[str]:
+    first = text.splitlines()[0] if text else ""
+    if first.startswith("-- needs:"):
+        return [n.strip() for n in first[len("-- needs:"):].split(",") if n.strip()]
+    return []
+
+
+def _body(text: str) -> str:
+    lines = text.splitlines()
+    if lines and lines[0].startswith("-- needs:"):
+        lines = lines[1:]
+    return "\n".join(lines).strip().rstrip(";")
+
+
+def compose(name: str) -> str:
+    """The query ``name`` with every file it needs as a CTE, dependencies first."""
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        for dep in _needs(_read(n)):
+            visit(dep)
+        if n not in order:
+            order.append(n)
+
+    visit(name)
+    ctes = [f"{n} AS (\n{_body(_read(n))}\n)" for n in order[:-1]]
+    main = _body(_read(name))
+    return (f"WITH {', '.join(ctes)}\n{main}" if ctes else main)
+
+
+def reference_queries() -> dict[str, str]:
+    """Every report with reference SQL (files whose name does not start with '_')."""
+    names = sorted(p.name[:-4] for p in resources.files("gamepulse.sql").iterdir()
+                   if p.name.endswith(".sql") and not p.name.startswith("_"))
+    return {n: compose(n) for n in names}
