@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamepulse.plans import monitoring, quality, serving
+from gamepulse.plans import build, monitoring, quality, serving
 from gamepulse.plans.scope import active_games as _active_games
 from gamepulse.plans.warehouse import Warehouse
+from gamepulse.session import new_work_folder, output_root
+from gamepulse.streaming import jobs as streams
 
 
 def _w(spark: SparkSession, root: str) -> Warehouse:
@@ -361,3 +363,59 @@ def duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
 def day_boundary_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
     return quality.day_boundary_sensitivity(w.market_anomalies, w.stage_player_readings)
+
+
+# ---- builds ----------------------------------------------------------------------------------
+def full_refresh_build(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every warehouse table from the raw folder into the session's shared output folder."""
+    return build.full_refresh_build(spark, root)
+
+
+def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    return build.publish_snapshot(spark, root)
+
+
+# ---- streaming -------------------------------------------------------------------------------
+def _stream_state(spark: SparkSession, name: str) -> str:
+    """A fresh state folder (checkpoint and change logs) for one streaming run."""
+    try:
+        return new_work_folder(spark, f"stream-{name}")
+    except RuntimeError:
+        return f"{output_root(spark)}/stream-{name}"
+
+
+def stream_player_readings(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Run the readings stream over the files under ``root`` until caught up; return the staged readings."""
+    job = streams.ReadingsJob(spark, state or _stream_state(spark, "readings"))
+    job.run(root)
+    return job.result()
+
+
+def stream_daily_activity(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    readings = streams.ReadingsJob(spark, state or _stream_state(spark, "daily"))
+    daily = streams.DailyActivityJob(readings, _w(spark, root).dim_game)
+    readings.run(root)
+    return daily.result().select("steam_app_id", "activity_date", "data_resolution", "avg_players", "max_players",
+                                 "min_players", "reading_count", "completeness_ratio", "is_complete")
+
+
+def stream_anomaly_scores(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    readings = streams.ReadingsJob(spark, state or _stream_state(spark, "anomalies"))
+    scores = streams.AnomalyScoresJob(streams.DailyActivityJob(readings, _w(spark, root).dim_game))
+    readings.run(root)
+    return scores.result().select("steam_app_id", "activity_date", "avg_players", "baseline_days", "z_score",
+                                  "score_status", "is_anomaly", "direction")
+
+
+def stream_ingestion_completeness(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    job = streams.CompletenessJob(spark, state or _stream_state(spark, "completeness"),
+                                  _w(spark, root).raw.tracked_games)
+    job.run(root)
+    return job.result()
+
+
+def stream_discount_episodes(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    w = _w(spark, root)
+    job = streams.EpisodesJob(spark, state or _stream_state(spark, "episodes"), w.dim_game, w.as_of_day)
+    job.run(root)
+    return job.result()

@@ -13,6 +13,7 @@ raw files) and stops a report that reads a model several times from recomputing
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ from gamepulse.plans import (
     staging,
 )
 from gamepulse.plans.scope import active_games
-from gamepulse.session import new_work_folder, shared_folder_or_none
+from gamepulse.session import completed_subfolders, new_work_folder, shared_folder_or_none
 from gamepulse.sources.raw import RawTables
 
 DEFAULT_AS_OF = dt.datetime(2026, 11, 1, 0, 0, 0)
@@ -47,13 +48,15 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                 materialize: bool = False):
+                 materialize: bool = False, store: str | None = None, layers: dict[str, str] | None = None):
         self.spark = spark
         self.raw = RawTables(spark, root)
         self.as_of = as_of
         self.as_of_day = (as_of - dt.timedelta(microseconds=1)).date()
-        self.materialize = materialize
-        self._store: str | None = None
+        self.materialize = materialize or store is not None
+        self._store: str | None = store
+        self._layers = layers or {}
+        self.locations: dict[str, str] = {}
 
     @classmethod
     def shared(cls, spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Warehouse:
@@ -67,12 +70,21 @@ class Warehouse:
         """Materialise a shared model: a written table when a shared folder is configured, else a cache."""
         if not self.materialize:
             return df
-        if shared_folder_or_none(self.spark) is None:
-            return df.persist()
         if self._store is None:
+            if shared_folder_or_none(self.spark) is None:
+                return df.persist()
             self._store = new_work_folder(self.spark, "warehouse")
-        path = f"{self._store}/{name}"
-        df.write.parquet(path)
+        layer = self._layers.get(name)
+        table_dir = f"{self._store}/{layer}/{name}" if layer else f"{self._store}/{name}"
+        # Each write goes to a fresh attempt folder; only a finished one (with its success marker) is
+        # ever read, so a run that stopped midway leaves nothing a restart could mistake for a table.
+        finished = completed_subfolders(self.spark, table_dir)
+        if finished:
+            path = finished[0]
+        else:
+            path = f"{table_dir}/attempt-{uuid.uuid4().hex[:12]}"
+            df.write.parquet(path)
+        self.locations[name] = path
         return self.spark.read.parquet(path)
 
     # ---- staging ---------------------------------------------------------------------------

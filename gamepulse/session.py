@@ -60,6 +60,37 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(folder)
 
 
+def output_root(spark: SparkSession) -> str:
+    """Where jobs write tables when the caller names no folder: the shared checkpoint folder, else the
+    session's SQL warehouse location (both are cluster-wide on a real deployment)."""
+    folder = shared_folder_or_none(spark)
+    if folder:
+        return folder
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/gamepulse"
+
+
 def new_work_folder(spark: SparkSession, prefix: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run's output."""
     return f"{shared_folder(spark)}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the Hadoop file system of the path."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def completed_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Sub-folders of ``path`` that hold a finished Spark write (a ``_SUCCESS`` marker), sorted."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    done = []
+    for status in fs.listStatus(hpath):
+        sub = status.getPath()
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(sub, "_SUCCESS")):
+            done.append(sub.toString())
+    return sorted(done)

@@ -189,3 +189,19 @@ NODE_RESULT = _struct(
     ("adapter_response", _struct(("rows_affected", IntegerType()))),
 )
 NODE_RESULTS = ArrayType(NODE_RESULT)
+
+
+_SIMPLE_TYPES = {"bigint": LongType, "long": LongType, "int": IntegerType, "string": StringType,
+                 "double": DoubleType, "boolean": BooleanType, "timestamp": TimestampType}
+
+
+def flat_schema(ddl: str) -> StructType:
+    """A flat schema from 'name type, ...' text, usable before any session exists."""
+    from pyspark.sql.types import DateType
+
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        dtype = DateType() if type_name == "date" else _SIMPLE_TYPES[type_name]()
+        fields.append(StructField(name, dtype, True))
+    return StructType(fields)
