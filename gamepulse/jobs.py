@@ -339,6 +339,14 @@ def last_day_problems(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.last_day_problems(_w(spark, root).stage_ingestion_log)
 
 
+def game_coverage(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return monitoring.game_coverage(
+        w.raw.tracked_games, w.dim_game, w.stage_player_readings, w.stage_price_events, w.daily_prices,
+        w.stage_user_reviews, w.stage_critic_reviews, w.monthly_activity, w.launch_status, w.activity_health,
+        w.discount_report, w.anomaly_scores)
+
+
 def freshness_gate(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
     return monitoring.freshness_gate(w.raw.live_readings, w.raw.stage_runs, w.as_of)
@@ -419,3 +427,27 @@ def stream_discount_episodes(spark: SparkSession, root: str, state: str | None =
     job = streams.EpisodesJob(spark, state or _stream_state(spark, "episodes"), w.dim_game, w.as_of_day)
     job.run(root)
     return job.result()
+
+
+# ---- landing ---------------------------------------------------------------------------------
+def land_raw_files(spark: SparkSession, root: str) -> DataFrame:
+    """Land hourly polls as Parquet rows and price records as per-game JSON envelopes under a fresh
+    folder, by source and UTC fetch date; returns what landed per source and day."""
+    from pyspark.sql import functions as F
+
+    from gamepulse.sources import collectors, schemas
+
+    w = _w(spark, root)
+    target = _stream_state(spark, "landing")
+    polls = w.raw.live_readings.select("appid", "game_name", "player_count", "recorded_at")
+    parquet_dir = collectors.land_raw(polls, target, "steam/player_counts", "recorded_at", "parquet", "appid")
+    records = w.raw.price_history.select(
+        F.try_to_timestamp("fetched_at_utc").alias("fetched_at"),
+        F.explode(F.from_json("records", schemas.PRICE_RECORDS)).alias("r")).select("fetched_at", "r.*")
+    json_dir = collectors.land_raw(records, target, "itad/price_history", "fetched_at", "json")
+    rows = spark.read.parquet(parquet_dir).groupBy("fetch_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("appid").alias("games"))
+    docs = spark.read.schema("steam_app_id bigint, record_count int, fetch_date date").json(json_dir).groupBy(
+        "fetch_date").agg(F.sum("record_count").alias("rows"), F.count_distinct("steam_app_id").alias("games"))
+    return rows.select(F.lit("steam/player_counts").alias("source"), "*").unionByName(
+        docs.select(F.lit("itad/price_history").alias("source"), "*"))

@@ -325,3 +325,30 @@ def load_node_results(build_results: DataFrame, not_before=None) -> DataFrame:
             "message", "generated_at"]
     latest = best_per_key(nodes, ["invocation_id", "unique_id"], rank=[F.col("generated_at")], keep=keep)
     return latest.withColumn("is_error", F.col("status").isin("error", "fail"))
+
+
+def stage_id_mapping(snapshots: DataFrame, overrides: DataFrame, source: str = "itad") -> DataFrame:
+    """Identifier mappings per (game, source): stored lookups with errors dropped **first**, then the
+    newest per game; manual overrides (source lower-cased, an empty id is null) win per (game, source).
+
+    ``snapshots``: resolved_at_utc text and ``mappings`` (JSON text of an array of steam_app_id,
+    itad_game_id, status). ``overrides``: steam_app_id, source, source_game_id, status.
+    """
+    lookups = snapshots.select(
+        parse_instant("resolved_at_utc").alias("resolved_at"),
+        F.explode(F.from_json("mappings", schemas.ID_MAPPINGS)).alias("m"),
+    ).select(F.col("m.steam_app_id").alias("steam_app_id"), F.lit(source).alias("source"),
+             F.col("m.itad_game_id").alias("source_game_id"), F.col("m.status").alias("status"), "resolved_at")
+    newest = best_per_key(lookups.where(F.col("status") != "error"), ["steam_app_id", "source"],
+                          rank=[F.col("resolved_at"), F.col("source_game_id")],
+                          keep=["source_game_id", "status", "resolved_at"])
+    manual = overrides.select(
+        "steam_app_id", F.lower(F.trim("source")).alias("source"),
+        F.when(F.trim("source_game_id") != "", F.col("source_game_id")).alias("source_game_id"),
+        "status", F.lit(None).cast("timestamp").alias("resolved_at"))
+    manual = best_per_key(manual, ["steam_app_id", "source"], rank=[F.col("status"), F.col("source_game_id")],
+                          keep=["source_game_id", "status", "resolved_at"])
+    candidates = newest.withColumn("is_override", F.lit(False)).unionByName(
+        manual.withColumn("is_override", F.lit(True)))
+    return best_per_key(candidates, ["steam_app_id", "source"], rank=[F.col("is_override")],
+                        keep=["source_game_id", "status", "resolved_at", "is_override"])

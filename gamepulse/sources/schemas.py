@@ -205,3 +205,6 @@ def flat_schema(ddl: str) -> StructType:
         dtype = DateType() if type_name == "date" else _SIMPLE_TYPES[type_name]()
         fields.append(StructField(name, dtype, True))
     return StructType(fields)
+
+ID_MAPPINGS = ArrayType(_struct(("steam_app_id", LongType()), ("itad_game_id", StringType()),
+                                ("status", StringType())))
