@@ -41,7 +41,7 @@ def compose(name: str) -> str:
     visit(name)
     ctes = [f"{n} AS (\n{_body(_read(n))}\n)" for n in order[:-1]]
     main = _body(_read(name))
-    return (f"WITH {', '.join(ctes)}\n{main}" if ctes else main)
+    return f"WITH {', '.join(ctes)}\nSELECT * FROM (\n{main}\n) AS result" if ctes else main
 
 
 def reference_queries() -> dict[str, str]:

@@ -1,0 +1,22 @@
+-- needs: stage_player_readings, stage_app_details, stage_review_summary, dim_game
+SELECT
+    md5(CAST(a.steam_app_id AS VARCHAR) || '|' || strftime(a.activity_date, '%Y-%m-%d')) AS daily_key,
+    g.game_key,
+    a.*,
+    CAST(round(CAST(a.reading_count AS DECIMAL(20, 6)) / a.expected_readings, 4) AS DOUBLE) AS completeness_ratio,
+    CASE WHEN a.expected_readings IS NOT NULL
+         THEN a.reading_count * 10 >= a.expected_readings * 8 END AS is_complete
+FROM (
+    SELECT
+        steam_app_id,
+        CAST(recorded_at AS DATE) AS activity_date,
+        data_resolution,
+        avg(player_count) AS avg_players,
+        max(player_count) AS max_players,
+        min(player_count) AS min_players,
+        count(*) AS reading_count,
+        CASE data_resolution WHEN '5min' THEN 288 WHEN 'hourly' THEN 24 END AS expected_readings
+    FROM stage_player_readings
+    GROUP BY ALL
+) AS a
+JOIN dim_game AS g ON g.steam_app_id = a.steam_app_id

@@ -1,0 +1,50 @@
+-- needs: stage_price_events, stage_app_details, stage_review_summary, dim_game
+WITH day_last AS (
+    SELECT steam_app_id, event_day, price, regular_price, cut, currency
+    FROM (
+        SELECT e.*, CAST(e.event_at AS DATE) AS event_day,
+               row_number() OVER (PARTITION BY e.steam_app_id, CAST(e.event_at AS DATE)
+                                  ORDER BY e.event_at DESC, e.itad_game_id DESC) AS rn
+        FROM stage_price_events AS e
+        WHERE e.shop_id = 61 AND CAST(e.event_at AS DATE) <= DATE '2026-10-31'
+          AND e.steam_app_id IN (SELECT steam_app_id FROM dim_game)
+    ) AS x
+    WHERE rn = 1
+),
+spine AS (
+    SELECT steam_app_id, CAST(unnest(generate_series(min(event_day), DATE '2026-10-31', INTERVAL 1 DAY)) AS DATE)
+           AS price_date
+    FROM day_last
+    GROUP BY steam_app_id
+),
+filled AS (
+    SELECT
+        s.steam_app_id,
+        s.price_date,
+        last_value(d.price IGNORE NULLS) OVER w AS price,
+        last_value(d.regular_price IGNORE NULLS) OVER w AS regular_price,
+        last_value(d.cut IGNORE NULLS) OVER w AS cut,
+        last_value(d.currency IGNORE NULLS) OVER w AS currency,
+        last_value(d.event_day IGNORE NULLS) OVER w AS last_event_day
+    FROM spine AS s
+    LEFT JOIN day_last AS d ON d.steam_app_id = s.steam_app_id AND d.event_day = s.price_date
+    WINDOW w AS (PARTITION BY s.steam_app_id ORDER BY s.price_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+)
+SELECT
+    md5(CAST(f.steam_app_id AS VARCHAR) || '|' || strftime(f.price_date, '%Y-%m-%d')) AS daily_price_key,
+    g.game_key,
+    f.steam_app_id,
+    f.price_date,
+    f.price,
+    f.regular_price,
+    f.cut,
+    f.currency,
+    coalesce(f.cut > 0, FALSE) AS is_on_sale,
+    CAST(f.price_date - f.last_event_day AS INTEGER) AS days_since_change,
+    CASE WHEN f.price = 0 THEN 'free'
+         WHEN f.price_date - f.last_event_day <= 120 THEN 'recent'
+         WHEN f.price_date - f.last_event_day <= 400 THEN 'aging'
+         ELSE 'long_static' END AS price_freshness
+FROM filled AS f
+JOIN dim_game AS g ON g.steam_app_id = f.steam_app_id
+WHERE f.price IS NOT NULL

@@ -1,0 +1,22 @@
+-- needs: stage_app_details, stage_review_summary
+SELECT
+    md5(CAST(t.steam_app_id AS VARCHAR)) AS game_key,
+    t.steam_app_id,
+    coalesce(d.name, t.game_name) AS name,
+    d.app_type,
+    d.is_free,
+    CAST(try_strptime(d.release_date_raw, '%d %b, %Y') AS DATE) AS release_date,
+    d.release_date_raw,
+    d.coming_soon,
+    d.metacritic_score,
+    d.genres,
+    d.developers,
+    d.publishers,
+    r.total_reviews,
+    r.total_positive,
+    r.positive_pct,
+    coalesce(t.release_context, 'original_launch') AS release_context,
+    coalesce(lower(trim(t.is_active)) IN ('true', '1', 'yes', ''), TRUE) AS is_active
+FROM tracked_games AS t
+JOIN stage_app_details AS d ON d.steam_app_id = t.steam_app_id
+LEFT JOIN stage_review_summary AS r ON r.steam_app_id = t.steam_app_id

@@ -1,0 +1,18 @@
+-- needs: stage_price_events, stage_app_details, stage_review_summary, dim_game, daily_prices
+WITH runs AS (
+    SELECT steam_app_id, game_key, min(price_date) AS episode_start, max(price_date) AS episode_end,
+           CAST(count(*) AS INTEGER) AS sale_days, max(cut) AS max_cut, avg(cut) AS avg_cut
+    FROM (
+        SELECT *, price_date - CAST(row_number() OVER (PARTITION BY steam_app_id ORDER BY price_date) AS INTEGER)
+               AS grp
+        FROM daily_prices
+        WHERE is_on_sale
+    ) AS s
+    GROUP BY steam_app_id, game_key, grp
+)
+SELECT
+    md5(CAST(steam_app_id AS VARCHAR) || '|' || strftime(episode_start, '%Y-%m-%d')) AS episode_key,
+    game_key, steam_app_id, episode_start, episode_end, sale_days, max_cut, avg_cut,
+    lag(episode_end) OVER (PARTITION BY steam_app_id ORDER BY episode_start) AS prev_episode_end,
+    lead(episode_start) OVER (PARTITION BY steam_app_id ORDER BY episode_start) AS next_episode_start
+FROM runs

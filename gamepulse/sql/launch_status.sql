@@ -1,0 +1,16 @@
+-- needs: stage_app_details, stage_review_summary, dim_game, monthly_activity
+WITH spans AS (
+    SELECT steam_app_id, min(activity_month) AS first_month, max(activity_month) AS last_month
+    FROM monthly_activity
+    WHERE avg_players IS NOT NULL
+    GROUP BY steam_app_id
+)
+SELECT g.steam_app_id, CAST(date_trunc('month', g.release_date) AS DATE) AS release_month, s.first_month,
+       s.last_month,
+       CASE WHEN s.first_month IS NULL THEN 'no_monthly_data'
+            WHEN g.release_date IS NULL THEN 'no_release_date'
+            WHEN date_trunc('month', g.release_date) > s.last_month THEN 'released_after_coverage'
+            WHEN s.first_month > date_trunc('month', g.release_date) + INTERVAL 1 MONTH THEN 'launch_not_observed'
+            ELSE 'launch_observed' END AS launch_status
+FROM dim_game AS g
+LEFT JOIN spans AS s ON s.steam_app_id = g.steam_app_id

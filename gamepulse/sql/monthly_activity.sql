@@ -1,0 +1,43 @@
+-- needs: stage_app_details, stage_review_summary, dim_game
+WITH scrape AS (
+    SELECT steam_app_id, activity_month, avg_players, peak_players, gain, gain_percent
+    FROM (
+        SELECT steam_app_id, month_label,
+               CAST(try_strptime(month_label, '%B %Y') AS DATE) AS activity_month,
+               TRY_CAST(nullif(avg_players, '-') AS DOUBLE) AS avg_players,
+               TRY_CAST(nullif(gain, '-') AS DOUBLE) AS gain,
+               TRY_CAST(nullif(replace(gain_pct, '%', ''), '-') AS DOUBLE) AS gain_percent,
+               TRY_CAST(nullif(peak_players, '-') AS DOUBLE) AS peak_players,
+               row_number() OVER (PARTITION BY steam_app_id, CAST(try_strptime(month_label, '%B %Y') AS DATE)
+                                  ORDER BY fetched_at_utc DESC, month_label ASC, avg_players ASC) AS rn
+        FROM monthly_scrape
+        WHERE month_label <> 'Last 30 Days'
+    ) AS s
+    WHERE rn = 1 AND activity_month IS NOT NULL
+),
+archive AS (
+    SELECT CAST(steam_appid AS BIGINT) AS steam_app_id, CAST(strptime(month, '%b-%y') AS DATE) AS activity_month,
+           TRY_CAST(nullif(avg_players, '-') AS DOUBLE) AS avg_players,
+           TRY_CAST(nullif(peak_players, '-') AS DOUBLE) AS peak_players,
+           TRY_CAST(nullif(gain, '-') AS DOUBLE) AS gain,
+           TRY_CAST(nullif(gain_percent, '-') AS DOUBLE) AS gain_percent
+    FROM monthly_archive
+    WHERE steam_appid IS NOT NULL
+),
+candidates AS (
+    SELECT *, 'scrape' AS source, 1 AS priority FROM scrape
+    UNION ALL
+    SELECT *, 'archive' AS source, 2 AS priority FROM archive
+),
+best AS (
+    SELECT *, row_number() OVER (PARTITION BY steam_app_id, activity_month
+                                 ORDER BY priority, avg_players ASC NULLS LAST) AS rn
+    FROM candidates
+    WHERE steam_app_id IN (SELECT steam_app_id FROM dim_game)
+)
+SELECT md5(CAST(b.steam_app_id AS VARCHAR) || '|' || strftime(b.activity_month, '%Y-%m-%d')) AS monthly_key,
+       g.game_key, b.steam_app_id, b.activity_month, b.avg_players, b.peak_players, b.gain, b.gain_percent,
+       b.source, 'monthly' AS data_resolution
+FROM best AS b
+JOIN dim_game AS g ON g.steam_app_id = b.steam_app_id
+WHERE b.rn = 1

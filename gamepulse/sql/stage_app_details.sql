@@ -1,0 +1,26 @@
+SELECT
+    steam_app_id,
+    data ->> 'name' AS name,
+    data ->> 'type' AS app_type,
+    CAST(data ->> 'is_free' AS BOOLEAN) AS is_free,
+    data ->> 'short_description' AS short_description,
+    data ->> 'header_image' AS header_image_url,
+    data -> 'release_date' ->> 'date' AS release_date_raw,
+    CAST(data -> 'release_date' ->> 'coming_soon' AS BOOLEAN) AS coming_soon,
+    TRY_CAST(data -> 'metacritic' ->> 'score' AS INTEGER) AS metacritic_score,
+    CAST(data -> 'platforms' ->> 'windows' AS BOOLEAN) AS platform_windows,
+    CAST(data -> 'platforms' ->> 'mac' AS BOOLEAN) AS platform_mac,
+    CAST(data -> 'platforms' ->> 'linux' AS BOOLEAN) AS platform_linux,
+    TRY_CAST(data -> 'recommendations' ->> 'total' AS INTEGER) AS total_recommendations,
+    nullif(array_to_string(json_extract_string(data, '$.developers[*]'), ', '), '') AS developers,
+    nullif(array_to_string(json_extract_string(data, '$.publishers[*]'), ', '), '') AS publishers,
+    nullif(array_to_string(json_extract_string(data, '$.genres[*].description'), ', '), '') AS genres,
+    timezone('UTC', CAST(fetched_at_utc AS TIMESTAMPTZ)) AS fetched_at
+FROM (
+    SELECT steam_app_id, fetched_at_utc, CAST(data AS JSON) AS data,
+           row_number() OVER (PARTITION BY steam_app_id
+                              ORDER BY CAST(fetched_at_utc AS TIMESTAMPTZ) DESC, source_file DESC) AS rn
+    FROM app_details
+    WHERE data IS NOT NULL
+) AS newest
+WHERE rn = 1

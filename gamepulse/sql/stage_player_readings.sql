@@ -1,0 +1,18 @@
+SELECT steam_app_id, recorded_at, player_count, data_resolution, source_file
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY steam_app_id, recorded_at
+        ORDER BY (data_resolution = 'hourly') DESC, source_file DESC) AS rn
+    FROM (
+        SELECT appid AS steam_app_id, timezone('UTC', recorded_at) AS recorded_at, player_count,
+               'hourly' AS data_resolution, source_file
+        FROM live_readings
+        WHERE player_count IS NOT NULL
+        UNION ALL
+        SELECT TRY_CAST(trim(steam_app_id) AS BIGINT), timezone('UTC', recorded_at),
+               CAST(round(player_count) AS BIGINT), data_resolution, source_file
+        FROM backfill_readings
+        WHERE TRY_CAST(trim(steam_app_id) AS BIGINT) IS NOT NULL AND player_count IS NOT NULL
+    ) AS u
+) AS ranked
+WHERE rn = 1

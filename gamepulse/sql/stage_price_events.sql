@@ -1,0 +1,25 @@
+SELECT steam_app_id, itad_game_id, shop_id, shop_name, price, regular_price, price_cents, cut, currency,
+       event_at, fetched_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY itad_game_id, shop_id, event_at
+        ORDER BY fetched_at DESC NULLS LAST, (price = 0 AND cut = 0) ASC NULLS LAST, cut DESC NULLS LAST,
+                 price ASC NULLS LAST) AS rn
+    FROM (
+        SELECT
+            CAST(r ->> 'steam_app_id' AS BIGINT) AS steam_app_id,
+            r ->> 'itad_game_id' AS itad_game_id,
+            CAST(r -> 'shop' ->> 'id' AS INTEGER) AS shop_id,
+            r -> 'shop' ->> 'name' AS shop_name,
+            CAST(r -> 'deal' -> 'price' ->> 'amount' AS DECIMAL(10, 2)) AS price,
+            CAST(r -> 'deal' -> 'regular' ->> 'amount' AS DECIMAL(10, 2)) AS regular_price,
+            CAST(r -> 'deal' -> 'price' ->> 'amountInt' AS INTEGER) AS price_cents,
+            CAST(r -> 'deal' ->> 'cut' AS INTEGER) AS cut,
+            r -> 'deal' -> 'price' ->> 'currency' AS currency,
+            timezone('UTC', TRY_CAST(r ->> 'timestamp' AS TIMESTAMPTZ)) AS event_at,
+            timezone('UTC', TRY_CAST(fetched_at_utc AS TIMESTAMPTZ)) AS fetched_at
+        FROM (SELECT fetched_at_utc, unnest(CAST(records AS JSON[])) AS r FROM price_history) AS docs
+    ) AS e
+    WHERE event_at IS NOT NULL AND itad_game_id IS NOT NULL AND shop_id IS NOT NULL
+) AS ranked
+WHERE rn = 1

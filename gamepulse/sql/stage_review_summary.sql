@@ -1,0 +1,18 @@
+SELECT
+    steam_app_id,
+    CAST(s ->> 'total_positive' AS INTEGER) AS total_positive,
+    CAST(s ->> 'total_negative' AS INTEGER) AS total_negative,
+    CAST(s ->> 'total_reviews' AS INTEGER) AS total_reviews,
+    CAST(s ->> 'review_score' AS INTEGER) AS review_score,
+    s ->> 'review_score_desc' AS review_score_desc,
+    CAST(round(100 * CAST(s ->> 'total_positive' AS DECIMAL(20, 6))
+               / nullif(CAST(s ->> 'total_reviews' AS DECIMAL(20, 0)), 0), 2) AS DOUBLE) AS positive_pct,
+    timezone('UTC', CAST(fetched_at AS TIMESTAMPTZ)) AS fetched_at
+FROM (
+    SELECT steam_app_id, fetched_at, CAST(query_summary AS JSON) AS s,
+           row_number() OVER (PARTITION BY steam_app_id
+                              ORDER BY CAST(fetched_at AS TIMESTAMPTZ) DESC, source_file DESC) AS rn
+    FROM user_reviews
+    WHERE query_summary IS NOT NULL
+) AS newest
+WHERE rn = 1

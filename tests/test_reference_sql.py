@@ -1,0 +1,51 @@
+"""Each report that has reference SQL must return the same rows as that SQL run by DuckDB."""
+
+import datetime as dt
+import decimal
+import math
+
+import duckdb
+import pytest
+
+from gamepulse import jobs
+from gamepulse.reference_sql import reference_queries
+from gamepulse.sources.schemas import RAW_TABLES
+
+REFERENCE = reference_queries()
+
+
+def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return float(f"{v:.7g}")
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+
+
+@pytest.fixture(scope="module")
+def duck(data_dir):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/sf0.01/{t}.parquet')")
+    return con
+
+
+@pytest.mark.parametrize("name", sorted(REFERENCE))
+def test_report_matches_reference_sql(spark, data_dir, duck, name):
+    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
+    cols = df.columns
+    got = sorted((tuple(_norm(r[c]) for c in cols) for r in df.collect()), key=_key)
+    rel = duck.execute(f"SELECT {', '.join(cols)} FROM ({REFERENCE[name]}) AS q")
+    want = sorted((tuple(_norm(v) for v in r) for r in rel.fetchall()), key=_key)
+    assert len(got) == len(want)
+    mismatched = [(g, w) for g, w in zip(got, want) if g != w]
+    assert not mismatched, mismatched[:3]
