@@ -1,0 +1,5 @@
+-- needs: stage_critic_reviews, stage_app_details, stage_review_summary, dim_game
+SELECT md5(c.review_id || '|' || CAST(c.steam_app_id AS VARCHAR)) AS critic_review_key, g.game_key, c.review_id,
+       c.steam_app_id, c.published_at, c.np_score, c.score, c.score_base, c.outlet_name, c.platform
+FROM stage_critic_reviews AS c
+JOIN dim_game AS g ON g.steam_app_id = c.steam_app_id

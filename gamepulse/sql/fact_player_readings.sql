@@ -1,0 +1,5 @@
+-- needs: stage_player_readings, stage_app_details, stage_review_summary, dim_game
+SELECT md5(CAST(r.steam_app_id AS VARCHAR) || '|' || strftime(r.recorded_at, '%Y-%m-%d %H:%M:%S.%f')) AS reading_key,
+       g.game_key, r.steam_app_id, r.recorded_at, r.player_count, r.data_resolution
+FROM stage_player_readings AS r
+JOIN dim_game AS g ON g.steam_app_id = r.steam_app_id

@@ -1,0 +1,7 @@
+-- needs: stage_price_events, stage_app_details, stage_review_summary, dim_game
+SELECT md5(e.itad_game_id || '|' || CAST(e.shop_id AS VARCHAR) || '|' || strftime(e.event_at, '%Y-%m-%d %H:%M:%S.%f'))
+         AS price_event_key,
+       g.game_key, e.steam_app_id, e.itad_game_id, e.shop_id, e.shop_name, e.event_at, e.price, e.regular_price,
+       e.cut, e.currency, coalesce(e.cut > 0, FALSE) AS is_on_sale
+FROM stage_price_events AS e
+JOIN dim_game AS g ON g.steam_app_id = e.steam_app_id

@@ -1,0 +1,6 @@
+-- needs: stage_user_reviews, stage_app_details, stage_review_summary, dim_game
+SELECT md5(CAST(r.steam_app_id AS VARCHAR) || '|' || r.recommendation_id) AS review_key, g.game_key,
+       r.steam_app_id, r.recommendation_id, r.language, r.review_created_at, r.review_updated_at, r.voted_up,
+       r.votes_up, r.weighted_vote_score, r.playtime_at_review, r.playtime_forever
+FROM stage_user_reviews AS r
+JOIN dim_game AS g ON g.steam_app_id = r.steam_app_id

@@ -1,0 +1,15 @@
+-- needs: stage_player_readings, stage_price_events, stage_app_details, stage_review_summary, dim_game, daily_activity, daily_prices, discount_episodes, anomaly_scores
+WITH counts AS (
+    SELECT activity_date, direction, count(*) AS n
+    FROM anomaly_scores WHERE is_anomaly GROUP BY ALL
+)
+SELECT a.steam_app_id, a.activity_date, a.avg_players, a.baseline_players, a.z_score, a.score_status, a.is_anomaly,
+       a.direction, CASE WHEN a.is_anomaly THEN c.n END AS market_count,
+       a.is_anomaly AND coalesce(c.n >= 3, FALSE) AS is_market_wide,
+       e.episode_start, e.max_cut AS episode_max_cut,
+       abs(a.activity_date - g.release_date) <= 7 AS near_release
+FROM anomaly_scores AS a
+LEFT JOIN counts AS c ON c.activity_date = a.activity_date AND c.direction = a.direction
+LEFT JOIN discount_episodes AS e ON e.steam_app_id = a.steam_app_id
+ AND a.activity_date BETWEEN e.episode_start AND e.episode_end
+LEFT JOIN dim_game AS g ON g.steam_app_id = a.steam_app_id

@@ -1,0 +1,25 @@
+SELECT review_id, steam_app_id, opencritic_id, published_at, language, np_score, score, score_base,
+       median_at_review, outlet_id, outlet_name, platform, fetched_at
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY review_id
+                                 ORDER BY fetched_at DESC NULLS LAST, np_score DESC NULLS LAST) AS rn
+    FROM (
+        SELECT
+            r ->> '_id' AS review_id,
+            steam_app_id,
+            opencritic_id,
+            timezone('UTC', TRY_CAST(r ->> 'publishedDate' AS TIMESTAMPTZ)) AS published_at,
+            r ->> 'language' AS language,
+            CAST(r ->> 'npScore' AS DECIMAL(18, 3)) AS np_score,
+            CAST(r ->> 'score' AS DECIMAL(18, 3)) AS score,
+            CAST(r -> 'ScoreFormat' ->> 'base' AS DECIMAL(18, 3)) AS score_base,
+            CAST(r ->> 'medianAtTimeOfReview' AS DECIMAL(18, 3)) AS median_at_review,
+            CAST(r -> 'Outlet' ->> 'id' AS INTEGER) AS outlet_id,
+            r -> 'Outlet' ->> 'name' AS outlet_name,
+            r -> 'Platforms' -> 0 ->> 'name' AS platform,
+            timezone('UTC', CAST(fetched_at_utc AS TIMESTAMPTZ)) AS fetched_at
+        FROM (SELECT steam_app_id, opencritic_id, fetched_at_utc, unnest(CAST(reviews AS JSON[])) AS r
+              FROM critic_reviews) AS docs
+    ) AS e
+) AS ranked
+WHERE rn = 1 AND language = 'en-us' AND np_score IS NOT NULL

@@ -1,0 +1,11 @@
+SELECT
+    run_id, flow_name, stage,
+    CASE stage WHEN 'ingest_prices' THEN 'prices' WHEN 'ingest_app_details' THEN 'app_details'
+               WHEN 'ingest_reviews' THEN 'reviews' WHEN 'ingest_steamcharts' THEN 'steamcharts_monthly'
+               WHEN 'dbt_build' THEN 'dbt_build' END AS component,
+    status,
+    timezone('UTC', started_at) AS started_at,
+    timezone('UTC', finished_at) AS finished_at,
+    epoch(date_trunc('second', finished_at)) - epoch(date_trunc('second', started_at)) AS duration_s,
+    records_in, records_out, error_message
+FROM stage_runs

@@ -1,0 +1,19 @@
+SELECT
+    run_id AS log_id,
+    timezone('UTC', run_timestamp) AS logged_at,
+    CAST(timezone('UTC', run_timestamp) AS DATE) AS logged_date_utc,
+    source,
+    stage,
+    CASE WHEN source = 'steam' AND stage = 'raw' THEN 'hourly_player_counts'
+         WHEN source = 'itad' AND stage = 'price_history' THEN 'prices'
+         WHEN source = 'steam_appdetails' AND stage = 'ingestion' THEN 'app_details'
+         WHEN source = 'steam_reviews' AND stage = 'fetch_reviews' THEN 'reviews'
+         WHEN source = 'steamcharts' AND stage = 'extract_monthly' THEN 'steamcharts_monthly' END AS component,
+    TRY_CAST(game_id AS BIGINT) AS steam_app_id,
+    status,
+    status = 'success' AS is_success,
+    status IN ('failed', 'failure', 'error') AS is_failure,
+    http_status,
+    error_message,
+    rows_affected
+FROM ingestion_log

@@ -1,0 +1,9 @@
+SELECT CAST(steam_appid AS BIGINT) AS steam_app_id, name AS steamcharts_name,
+       CAST(strptime(month, '%b-%y') AS DATE) AS activity_month,
+       TRY_CAST(nullif(avg_players, '-') AS DOUBLE) AS avg_players,
+       TRY_CAST(nullif(peak_players, '-') AS DOUBLE) AS peak_players,
+       TRY_CAST(nullif(gain, '-') AS DOUBLE) AS gain,
+       TRY_CAST(nullif(gain_percent, '-') AS DOUBLE) AS gain_percent,
+       gain = '-' AS is_first_tracked_month
+FROM monthly_archive
+WHERE steam_appid IS NOT NULL

@@ -1,0 +1,15 @@
+SELECT steam_app_id, month_label, activity_month, avg_players, gain, gain_percent, peak_players, fetched_at_utc
+FROM (
+    SELECT steam_app_id, month_label,
+           CAST(try_strptime(month_label, '%B %Y') AS DATE) AS activity_month,
+           TRY_CAST(nullif(avg_players, '-') AS DOUBLE) AS avg_players,
+           TRY_CAST(nullif(gain, '-') AS DOUBLE) AS gain,
+           TRY_CAST(nullif(replace(gain_pct, '%', ''), '-') AS DOUBLE) AS gain_percent,
+           TRY_CAST(nullif(peak_players, '-') AS DOUBLE) AS peak_players,
+           timezone('UTC', fetched_at_utc) AS fetched_at_utc,
+           row_number() OVER (PARTITION BY steam_app_id, CAST(try_strptime(month_label, '%B %Y') AS DATE)
+                              ORDER BY fetched_at_utc DESC, month_label ASC, avg_players ASC) AS rn
+    FROM monthly_scrape
+    WHERE month_label <> 'Last 30 Days'
+) AS s
+WHERE rn = 1

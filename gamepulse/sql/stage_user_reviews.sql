@@ -1,0 +1,32 @@
+SELECT steam_app_id, recommendation_id, language, review_created_at, review_updated_at, voted_up, votes_up,
+       weighted_vote_score, steam_purchase, received_for_free, written_during_early_access, playtime_at_review,
+       playtime_forever, fetched_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY steam_app_id, recommendation_id
+        ORDER BY fetched_at DESC NULLS LAST, ts_updated DESC NULLS LAST, playtime_forever DESC NULLS LAST,
+                 votes_up DESC NULLS LAST, weighted_vote_score DESC NULLS LAST, ts_created ASC NULLS LAST,
+                 playtime_at_review ASC NULLS LAST) AS rn
+    FROM (
+        SELECT
+            steam_app_id,
+            r ->> 'recommendationid' AS recommendation_id,
+            r ->> 'language' AS language,
+            CAST(r ->> 'timestamp_created' AS BIGINT) AS ts_created,
+            CAST(r ->> 'timestamp_updated' AS BIGINT) AS ts_updated,
+            timezone('UTC', to_timestamp(CAST(r ->> 'timestamp_created' AS BIGINT))) AS review_created_at,
+            timezone('UTC', to_timestamp(CAST(r ->> 'timestamp_updated' AS BIGINT))) AS review_updated_at,
+            CAST(r ->> 'voted_up' AS BOOLEAN) AS voted_up,
+            CAST(r ->> 'votes_up' AS INTEGER) AS votes_up,
+            TRY_CAST(r ->> 'weighted_vote_score' AS DOUBLE) AS weighted_vote_score,
+            CAST(r ->> 'steam_purchase' AS BOOLEAN) AS steam_purchase,
+            CAST(r ->> 'received_for_free' AS BOOLEAN) AS received_for_free,
+            CAST(r ->> 'written_during_early_access' AS BOOLEAN) AS written_during_early_access,
+            CAST(r ->> 'playtime_at_review' AS INTEGER) AS playtime_at_review,
+            CAST(r ->> 'playtime_forever' AS INTEGER) AS playtime_forever,
+            timezone('UTC', CAST(fetched_at AS TIMESTAMPTZ)) AS fetched_at
+        FROM (SELECT steam_app_id, fetched_at, unnest(CAST(reviews AS JSON[])) AS r FROM user_reviews) AS docs
+    ) AS e
+    WHERE recommendation_id IS NOT NULL
+) AS ranked
+WHERE rn = 1

@@ -1,0 +1,22 @@
+-- needs: stage_app_details, stage_review_summary, dim_game, monthly_activity, launch_status, lifecycle_metrics
+WITH curve AS (
+    SELECT m.steam_app_id,
+           (year(m.activity_month) * 12 + month(m.activity_month))
+             - (year(s.release_month) * 12 + month(s.release_month)) AS month_index,
+           m.avg_players / nullif(l.launch_peak, 0) AS retention
+    FROM monthly_activity AS m
+    JOIN launch_status AS s ON s.steam_app_id = m.steam_app_id AND s.launch_status = 'launch_observed'
+    JOIN lifecycle_metrics AS l ON l.steam_app_id = m.steam_app_id
+    WHERE m.avg_players IS NOT NULL AND l.lifecycle_pattern <> 'insufficient_history'
+),
+settled AS (
+    SELECT * FROM curve WHERE month_index BETWEEN 0 AND 24 AND retention IS NOT NULL
+),
+per_month AS (
+    SELECT CAST(month_index AS INTEGER) AS month_index, median(retention) AS median_retention, count(*) AS game_count
+    FROM settled GROUP BY ALL
+)
+SELECT p.month_index, p.median_retention, p.game_count,
+       (SELECT median(median_retention) FROM per_month WHERE month_index BETWEEN 4 AND 18) AS plateau,
+       (SELECT count(DISTINCT steam_app_id) FROM settled) AS total_games
+FROM per_month AS p
