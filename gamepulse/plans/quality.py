@@ -234,3 +234,13 @@ def day_boundary_sensitivity(market: DataFrame, readings: DataFrame, zone: str =
         "band", F.coalesce("flagged_days", F.lit(0)).cast("bigint").alias("flagged_days"), "band_order"
     ).orderBy("band_order").drop("band_order")
 
+
+
+def compare_fingerprints(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every fingerprinted table side by side: row counts before and after, and whether the content
+    hash is unchanged."""
+    joined = before.alias("b").join(after.alias("a"), "table_name", "full_outer")
+    return joined.select(
+        "table_name", F.col("b.rows").alias("rows_before"), F.col("a.rows").alias("rows_after"),
+        (F.col("b.rows").eqNullSafe(F.col("a.rows"))
+         & F.col("b.fingerprint").eqNullSafe(F.col("a.fingerprint"))).alias("unchanged"))
