@@ -354,7 +354,9 @@ def freshness_gate(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- quality ---------------------------------------------------------------------------------
 def data_test_suite(spark: SparkSession, root: str) -> DataFrame:
-    return quality.run_checks(_w(spark, root).tables(), quality.default_rules())
+    """Run the declared tests; violating rows of each rule are written under a fresh folder."""
+    return quality.run_checks(_w(spark, root).tables(), quality.default_rules(),
+                              violations_to=_fresh_folder(spark, "test-violations"))
 
 
 def table_fingerprint(spark: SparkSession, root: str) -> DataFrame:
@@ -384,7 +386,7 @@ def publish_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---- streaming -------------------------------------------------------------------------------
-def _stream_state(spark: SparkSession, name: str) -> str:
+def _fresh_folder(spark: SparkSession, name: str) -> str:
     """A fresh state folder (checkpoint and change logs) for one streaming run."""
     try:
         return new_work_folder(spark, f"stream-{name}")
@@ -394,13 +396,13 @@ def _stream_state(spark: SparkSession, name: str) -> str:
 
 def stream_player_readings(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     """Run the readings stream over the files under ``root`` until caught up; return the staged readings."""
-    job = streams.ReadingsJob(spark, state or _stream_state(spark, "readings"))
+    job = streams.ReadingsJob(spark, state or _fresh_folder(spark, "readings"))
     job.run(root)
     return job.result()
 
 
 def stream_daily_activity(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    readings = streams.ReadingsJob(spark, state or _stream_state(spark, "daily"))
+    readings = streams.ReadingsJob(spark, state or _fresh_folder(spark, "daily"))
     daily = streams.DailyActivityJob(readings, _w(spark, root).dim_game)
     readings.run(root)
     return daily.result().select("steam_app_id", "activity_date", "data_resolution", "avg_players", "max_players",
@@ -408,7 +410,7 @@ def stream_daily_activity(spark: SparkSession, root: str, state: str | None = No
 
 
 def stream_anomaly_scores(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    readings = streams.ReadingsJob(spark, state or _stream_state(spark, "anomalies"))
+    readings = streams.ReadingsJob(spark, state or _fresh_folder(spark, "anomalies"))
     scores = streams.AnomalyScoresJob(streams.DailyActivityJob(readings, _w(spark, root).dim_game))
     readings.run(root)
     return scores.result().select("steam_app_id", "activity_date", "avg_players", "baseline_days", "z_score",
@@ -416,7 +418,7 @@ def stream_anomaly_scores(spark: SparkSession, root: str, state: str | None = No
 
 
 def stream_ingestion_completeness(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
-    job = streams.CompletenessJob(spark, state or _stream_state(spark, "completeness"),
+    job = streams.CompletenessJob(spark, state or _fresh_folder(spark, "completeness"),
                                   _w(spark, root).raw.tracked_games)
     job.run(root)
     return job.result()
@@ -424,7 +426,7 @@ def stream_ingestion_completeness(spark: SparkSession, root: str, state: str | N
 
 def stream_discount_episodes(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
     w = _w(spark, root)
-    job = streams.EpisodesJob(spark, state or _stream_state(spark, "episodes"), w.dim_game, w.as_of_day)
+    job = streams.EpisodesJob(spark, state or _fresh_folder(spark, "episodes"), w.dim_game, w.as_of_day)
     job.run(root)
     return job.result()
 
@@ -438,7 +440,7 @@ def land_raw_files(spark: SparkSession, root: str) -> DataFrame:
     from gamepulse.sources import collectors, schemas
 
     w = _w(spark, root)
-    target = _stream_state(spark, "landing")
+    target = _fresh_folder(spark, "landing")
     polls = w.raw.live_readings.select("appid", "game_name", "player_count", "recorded_at")
     parquet_dir = collectors.land_raw(polls, target, "steam/player_counts", "recorded_at", "parquet", "appid")
     records = w.raw.price_history.select(

@@ -53,8 +53,16 @@ def violations(tables: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
     raise ValueError(f"unknown rule kind {rule.kind!r}")
 
 
-def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule: failure count and status ('pass', or the rule's severity). Tables are only read."""
+def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule],
+               violations_to: str | None = None) -> DataFrame:
+    """One row per rule: failure count and status ('pass', or the rule's severity). Tables are only read.
+
+    With ``violations_to`` the violating rows of every rule are also written, as a side output, to
+    ``<violations_to>/<rule_id>`` (a new folder, never one that exists).
+    """
+    if violations_to:
+        for r in rules:
+            violations(tables, r).write.parquet(f"{violations_to.rstrip('/')}/{r.rule_id}")
     results = [
         violations(tables, r).agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(r.rule_id).alias("rule_id"), F.lit(r.table).alias("table_name"), F.lit(r.kind).alias("kind"),

@@ -1,0 +1,4 @@
+-- needs: discount_lift, discount_effect
+SELECT l.*, e.is_confounded, e.episode_status, e.outcome
+FROM discount_lift AS l
+JOIN discount_effect AS e ON e.steam_app_id = l.steam_app_id AND e.episode_start = l.episode_start

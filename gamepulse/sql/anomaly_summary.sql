@@ -1,0 +1,8 @@
+-- needs: market_anomalies
+SELECT count(*) FILTER (WHERE direction = 'spike' AND NOT is_market_wide) AS surges,
+       count(*) FILTER (WHERE direction = 'drop' AND NOT is_market_wide) AS drops,
+       count(*) FILTER (WHERE is_market_wide) AS market_wide_rows,
+       count(DISTINCT activity_date) FILTER (WHERE is_market_wide) AS market_wide_days,
+       count(DISTINCT steam_app_id) AS flagged_games
+FROM market_anomalies
+WHERE is_anomaly

@@ -1,0 +1,7 @@
+-- needs: monthly_activity, dim_game
+SELECT m.steam_app_id, g.name, m.activity_month, m.avg_players
+FROM monthly_activity AS m
+JOIN dim_game AS g ON g.steam_app_id = m.steam_app_id
+WHERE m.activity_month = (SELECT max(activity_month) FROM monthly_activity)
+ORDER BY m.avg_players DESC NULLS LAST, m.steam_app_id
+LIMIT 10

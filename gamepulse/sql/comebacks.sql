@@ -1,0 +1,11 @@
+-- needs: lifecycle_recovery, lifecycle_metrics
+WITH back AS (
+    SELECT r.steam_app_id, r.lowest_players, m.latest_players, m.launch_peak
+    FROM lifecycle_recovery AS r JOIN lifecycle_metrics AS m USING (steam_app_id)
+    WHERE r.recovery_month IS NOT NULL
+)
+SELECT steam_app_id, point, players, players / launch_peak AS vs_peak,
+       latest_players / launch_peak >= 1 AS now_at_or_above_peak,
+       (SELECT count(*) FILTER (WHERE latest_players / launch_peak >= 1) FROM back) AS comeback_count_at_peak
+FROM (SELECT *, 'lowest' AS point, lowest_players AS players FROM back
+      UNION ALL SELECT *, 'latest', latest_players FROM back) AS x

@@ -1,0 +1,18 @@
+-- needs: ingestion_completeness
+WITH ran AS (
+    SELECT *, CAST(games_succeeded AS VARCHAR) || ' / ' || CAST(games_attempted AS VARCHAR) AS cell
+    FROM ingestion_completeness
+    WHERE component IN ('prices', 'app_details', 'reviews', 'steamcharts_monthly') AND attempts > 0
+)
+SELECT activity_date,
+       max(cell) FILTER (WHERE component = 'prices') AS prices,
+       max(cell) FILTER (WHERE component = 'app_details') AS app_details,
+       max(cell) FILTER (WHERE component = 'reviews') AS reviews,
+       max(cell) FILTER (WHERE component = 'steamcharts_monthly') AS steamcharts_monthly,
+       sum(games_attempted - games_succeeded) AS missing,
+       CASE WHEN sum(games_attempted - games_succeeded) = 0 THEN 'Success'
+            WHEN sum(games_attempted - games_succeeded) = 1 THEN 'Partial (1 game missing)'
+            ELSE 'Partial (' || CAST(sum(games_attempted - games_succeeded) AS VARCHAR) || ' games missing)' END AS status
+FROM ran
+GROUP BY activity_date
+HAVING count(*) = 4

@@ -1,0 +1,6 @@
+-- needs: discount_lift_by_depth
+SELECT max(median_lift_during) FILTER (WHERE depth_bucket = '75_or_more') AS deep_median,
+       max(median_lift_during) FILTER (WHERE depth_bucket IN ('under_50', '50_to_74')) AS best_other_median,
+       max(median_lift_during) FILTER (WHERE depth_bucket = '75_or_more')
+         - max(median_lift_during) FILTER (WHERE depth_bucket IN ('under_50', '50_to_74')) > 0.10 AS deeper_helps
+FROM discount_lift_by_depth

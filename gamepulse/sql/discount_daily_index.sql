@@ -1,0 +1,11 @@
+-- needs: _discount_report, daily_activity
+SELECT r.steam_app_id, r.episode_start, d.activity_date, CAST(d.activity_date - r.episode_start AS INTEGER) AS day_offset,
+       CASE WHEN d.activity_date < r.episode_start THEN 'before'
+            WHEN d.activity_date <= r.episode_end THEN 'during'
+            WHEN d.activity_date <= r.episode_end + 7 THEN 'first_week_after'
+            ELSE 'weeks_2_4_after' END AS phase,
+       d.avg_players, r.baseline_mean, d.avg_players / nullif(r.baseline_mean, 0) AS level_index
+FROM _discount_report AS r
+JOIN daily_activity AS d ON d.steam_app_id = r.steam_app_id AND d.data_resolution = '5min' AND d.is_complete
+ AND d.activity_date BETWEEN r.episode_start - 14 AND r.episode_end + 28
+WHERE r.episode_status = 'valid'

@@ -1,0 +1,8 @@
+-- needs: fact_price_events
+WITH ev AS (
+    SELECT *, lag(is_on_sale, 1, FALSE) OVER (PARTITION BY steam_app_id ORDER BY event_at, itad_game_id) AS prev
+    FROM fact_price_events WHERE shop_id = 61
+)
+SELECT steam_app_id, count(*) AS events, count(*) FILTER (WHERE is_on_sale AND NOT prev) AS starts,
+       max(cut) AS deepest_cut
+FROM ev GROUP BY steam_app_id HAVING count(*) >= 3

@@ -1,0 +1,9 @@
+-- needs: market_anomalies
+SELECT steam_app_id, count(*) AS flagged_days, count(episode_start) AS during_sale,
+       arg_max(activity_date, (abs(ln(avg_players / baseline_players)), -epoch(activity_date)))
+         FILTER (WHERE NOT is_market_wide) AS biggest_date,
+       arg_max(avg_players / baseline_players, (abs(ln(avg_players / baseline_players)), -epoch(activity_date)))
+         FILTER (WHERE NOT is_market_wide) AS biggest_ratio
+FROM market_anomalies
+WHERE is_anomaly
+GROUP BY steam_app_id

@@ -1,0 +1,15 @@
+-- needs: _discount_report
+WITH valid AS (
+    SELECT *, row_number() OVER (PARTITION BY steam_app_id ORDER BY lift_during ASC NULLS LAST, episode_start) - 1
+              AS pos,
+           count(*) OVER (PARTITION BY steam_app_id) AS n
+    FROM _discount_report WHERE episode_status = 'valid'
+)
+SELECT steam_app_id, count(*) AS measured, count(*) FILTER (WHERE lift_during >= 0.05) AS bumped,
+       median(lift_during) AS median_lift,
+       max(episode_start) FILTER (WHERE pos = (n - 1) // 2) AS middle_start,
+       max(lift_during) FILTER (WHERE pos = (n - 1) // 2) AS middle_lift,
+       max(baseline_mean) FILTER (WHERE pos = (n - 1) // 2) AS middle_baseline,
+       max(during_mean) FILTER (WHERE pos = (n - 1) // 2) AS middle_during
+FROM valid
+GROUP BY steam_app_id

@@ -1,0 +1,7 @@
+-- needs: dim_game
+SELECT genre, count(*) AS game_count
+FROM (SELECT trim(unnest(string_split(genres, ','))) AS genre FROM dim_game) AS g
+WHERE genre <> ''
+GROUP BY genre
+ORDER BY game_count DESC, genre
+LIMIT 10

@@ -1,0 +1,8 @@
+-- needs: activity_trend, monthly_activity
+SELECT m.steam_app_id, m.activity_month, m.avg_players, m.avg_players / t.start_level AS vs_start,
+       m.activity_month = max(m.activity_month) OVER (PARTITION BY m.steam_app_id) AS is_last_point,
+       t.current_level - t.start_level AS change_players,
+       CASE WHEN t.change_pct IS NOT NULL THEN least(t.change_pct, 1.5) END AS change_capped
+FROM monthly_activity AS m
+JOIN activity_trend AS t ON t.steam_app_id = m.steam_app_id
+WHERE t.start_level > 0 AND m.activity_month BETWEEN t.window_start AND t.window_end

@@ -1,0 +1,7 @@
+-- needs: market_anomalies, dim_game
+SELECT a.activity_date, a.steam_app_id, g.name, a.direction, round(a.z_score, 1) AS z_rounded, a.avg_players
+FROM market_anomalies AS a
+LEFT JOIN dim_game AS g ON g.steam_app_id = a.steam_app_id
+WHERE a.is_anomaly AND NOT a.is_market_wide
+ORDER BY abs(a.z_score) DESC, a.activity_date, a.steam_app_id
+LIMIT 10

@@ -1,0 +1,7 @@
+-- needs: _discount_report, dim_game
+SELECT r.steam_app_id, g.name, r.episode_start, r.max_cut, round(r.lift_during * 100, 1) AS lift_during_pct
+FROM _discount_report AS r
+LEFT JOIN dim_game AS g ON g.steam_app_id = r.steam_app_id
+WHERE r.episode_status = 'valid'
+ORDER BY r.lift_during DESC NULLS LAST, r.steam_app_id, r.episode_start
+LIMIT 10

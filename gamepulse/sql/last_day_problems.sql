@@ -1,0 +1,5 @@
+-- needs: stage_ingestion_log
+SELECT log_id, logged_at, source, stage, component, steam_app_id, status, http_status, error_message
+FROM stage_ingestion_log
+WHERE logged_date_utc = (SELECT max(logged_date_utc) FROM stage_ingestion_log)
+  AND NOT coalesce(status IN ('success', 'matched', 'no_coverage'), FALSE)

@@ -1,0 +1,12 @@
+-- needs: monthly_activity, launch_status, lifecycle_metrics
+SELECT m.steam_app_id,
+       CAST((year(m.activity_month) * 12 + month(m.activity_month))
+            - (year(s.release_month) * 12 + month(s.release_month)) AS INTEGER) AS month_index,
+       m.activity_month, m.avg_players, m.avg_players / nullif(l.launch_peak, 0) AS retention,
+       l.lifecycle_pattern <> 'insufficient_history' AS is_settled
+FROM monthly_activity AS m
+JOIN launch_status AS s ON s.steam_app_id = m.steam_app_id AND s.launch_status = 'launch_observed'
+JOIN lifecycle_metrics AS l ON l.steam_app_id = m.steam_app_id
+WHERE m.avg_players IS NOT NULL
+  AND (year(m.activity_month) * 12 + month(m.activity_month)) - (year(s.release_month) * 12 + month(s.release_month))
+      BETWEEN 0 AND 24

@@ -1,0 +1,39 @@
+-- needs: monthly_activity, launch_status, lifecycle_metrics
+WITH series AS (
+    SELECT m.steam_app_id, m.activity_month, m.avg_players, l.launch_peak,
+           (year(m.activity_month) * 12 + month(m.activity_month))
+             - (year(s.release_month) * 12 + month(s.release_month)) AS i
+    FROM monthly_activity AS m
+    JOIN launch_status AS s ON s.steam_app_id = m.steam_app_id AND s.launch_status = 'launch_observed'
+    JOIN lifecycle_metrics AS l ON l.steam_app_id = m.steam_app_id
+    WHERE m.avg_players IS NOT NULL
+),
+after_peak AS (
+    SELECT x.*,
+           avg(x.avg_players) OVER (PARTITION BY x.steam_app_id ORDER BY x.i
+                                    ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS rm,
+           min(x.avg_players) OVER (PARTITION BY x.steam_app_id ORDER BY x.i
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 3 PRECEDING) AS prior_low
+    FROM series AS x
+    JOIN lifecycle_metrics AS l ON l.steam_app_id = x.steam_app_id
+    WHERE x.i > l.launch_peak_index
+),
+per AS (
+    SELECT steam_app_id,
+           arg_min(avg_players, (avg_players, activity_month)) AS lowest_players,
+           arg_min(activity_month, (avg_players, activity_month)) AS lowest_month,
+           bool_or(coalesce(prior_low <= 0.5 * launch_peak, FALSE)) AS had_deep_drop,
+           max(rm / nullif(prior_low, 0)) FILTER (WHERE prior_low <= 0.5 * launch_peak) AS recovery_ratio,
+           min(activity_month) FILTER (WHERE prior_low <= 0.5 * launch_peak AND rm >= 0.75 * launch_peak)
+             AS recovery_month,
+           CAST(min(i) FILTER (WHERE prior_low <= 0.5 * launch_peak AND rm >= 0.75 * launch_peak) AS INTEGER)
+             AS recovery_month_index,
+           bool_or(i > 12 AND avg_players > launch_peak) AS above_peak_after_m12
+    FROM after_peak
+    GROUP BY steam_app_id
+)
+SELECT l.steam_app_id, p.lowest_players, p.lowest_month, p.had_deep_drop, p.recovery_ratio, p.recovery_month,
+       p.recovery_month_index, p.above_peak_after_m12
+FROM lifecycle_metrics AS l
+LEFT JOIN per AS p ON p.steam_app_id = l.steam_app_id
+WHERE l.launch_status = 'launch_observed'

@@ -1,0 +1,10 @@
+-- needs: daily_activity
+WITH fine AS (SELECT steam_app_id, activity_date FROM daily_activity WHERE data_resolution = '5min'),
+span AS (SELECT steam_app_id, min(activity_date) AS a, max(activity_date) AS b FROM fine GROUP BY ALL),
+every_day AS (
+    SELECT steam_app_id, CAST(unnest(generate_series(a + 1, b - 1, INTERVAL 1 DAY)) AS DATE) AS missing_date
+    FROM span WHERE b - a >= 2
+)
+SELECT e.steam_app_id, e.missing_date
+FROM every_day AS e
+ANTI JOIN fine AS f ON f.steam_app_id = e.steam_app_id AND f.activity_date = e.missing_date

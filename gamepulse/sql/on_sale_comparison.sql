@@ -1,0 +1,7 @@
+-- needs: daily_prices, daily_activity, dim_game
+SELECT d.steam_app_id, g.name, p.is_on_sale, round(avg(d.avg_players)) AS avg_players, count(*) AS days
+FROM daily_activity AS d
+JOIN daily_prices AS p ON p.steam_app_id = d.steam_app_id AND p.price_date = d.activity_date
+LEFT JOIN dim_game AS g ON g.steam_app_id = d.steam_app_id
+WHERE d.data_resolution = '5min' AND d.is_complete
+GROUP BY ALL

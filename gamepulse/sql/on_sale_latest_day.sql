@@ -1,0 +1,6 @@
+-- needs: daily_prices, dim_game
+SELECT p.steam_app_id, g.name, p.price, p.regular_price, p.cut
+FROM daily_prices AS p
+JOIN dim_game AS g ON g.steam_app_id = p.steam_app_id
+WHERE p.price_date = (SELECT max(price_date) FROM daily_prices) AND p.is_on_sale
+ORDER BY p.cut DESC, p.steam_app_id

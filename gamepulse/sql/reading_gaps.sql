@@ -1,0 +1,8 @@
+-- needs: fact_player_readings
+SELECT steam_app_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 3600000000.0 AS gap_hours
+FROM (
+    SELECT steam_app_id, lag(recorded_at) OVER (PARTITION BY steam_app_id ORDER BY recorded_at) AS gap_start,
+           recorded_at AS gap_end
+    FROM fact_player_readings WHERE data_resolution = 'hourly'
+) AS x
+WHERE gap_end - gap_start > INTERVAL 3 HOUR

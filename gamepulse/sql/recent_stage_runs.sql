@@ -1,0 +1,5 @@
+-- needs: stage_flow_runs
+SELECT run_id, started_at, flow_name, stage, status, records_in, records_out, error_message
+FROM stage_flow_runs
+ORDER BY started_at DESC NULLS LAST, stage, run_id
+LIMIT 30

@@ -1,0 +1,5 @@
+-- needs: fact_user_reviews, dim_game
+SELECT g.name, count(*) AS reviews, round(100 * avg(CAST(r.voted_up AS INTEGER)), 1) AS positive_pct
+FROM fact_user_reviews AS r
+JOIN dim_game AS g ON g.steam_app_id = r.steam_app_id
+GROUP BY g.name

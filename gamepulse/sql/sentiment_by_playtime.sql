@@ -1,0 +1,21 @@
+-- needs: fact_user_reviews
+WITH b AS (
+    SELECT steam_app_id, voted_up,
+           CASE WHEN playtime_at_review < 120 THEN 'under_2h' WHEN playtime_at_review < 600 THEN '2_10h'
+                WHEN playtime_at_review < 3000 THEN '10_50h' WHEN playtime_at_review < 12000 THEN '50_200h'
+                ELSE '200h_plus' END AS bucket,
+           CASE WHEN playtime_at_review < 120 THEN 1 WHEN playtime_at_review < 600 THEN 2
+                WHEN playtime_at_review < 3000 THEN 3 WHEN playtime_at_review < 12000 THEN 4 ELSE 5 END AS bucket_order
+    FROM fact_user_reviews
+),
+kept AS (
+    SELECT steam_app_id, bucket, bucket_order, count(*) AS reviews, avg(CAST(voted_up AS INTEGER)) AS positive
+    FROM b GROUP BY ALL HAVING count(*) >= 20
+),
+ends AS (
+    SELECT steam_app_id, arg_max(positive, bucket_order) - arg_min(positive, bucket_order) AS diff
+    FROM kept GROUP BY steam_app_id
+)
+SELECT k.steam_app_id, k.bucket, CAST(k.bucket_order AS INTEGER) AS bucket_order, k.reviews, k.positive,
+       CASE WHEN e.diff > 0.05 THEN 'more' WHEN e.diff < -0.05 THEN 'less' ELSE 'about_as' END AS trend
+FROM kept AS k JOIN ends AS e USING (steam_app_id)

@@ -1,0 +1,7 @@
+-- needs: stage_player_readings, stage_ingestion_log, stage_app_details, stage_user_reviews, stage_monthly_scrape
+SELECT 'hourly_player_counts' AS component, max(recorded_at) AS latest_data_at
+FROM stage_player_readings WHERE data_resolution = 'hourly'
+UNION ALL SELECT 'prices', max(logged_at) FROM stage_ingestion_log WHERE component = 'prices' AND is_success
+UNION ALL SELECT 'app_details', max(fetched_at) FROM stage_app_details
+UNION ALL SELECT 'reviews', max(fetched_at) FROM stage_user_reviews
+UNION ALL SELECT 'steamcharts_monthly', max(fetched_at_utc) FROM stage_monthly_scrape

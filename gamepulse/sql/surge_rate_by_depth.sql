@@ -1,0 +1,17 @@
+-- needs: market_anomalies
+WITH scored AS (
+    SELECT *, CASE WHEN coalesce(episode_max_cut, -1) <= 0 THEN 'none'
+                   WHEN coalesce(episode_max_cut, -1) <= 49 THEN 'under_50' ELSE '50_or_more' END AS bucket
+    FROM market_anomalies
+    WHERE score_status = 'scored'
+      AND steam_app_id IN (SELECT steam_app_id FROM market_anomalies WHERE episode_start IS NOT NULL)
+),
+per AS (
+    SELECT bucket, count(*) AS days,
+           count(*) FILTER (WHERE is_anomaly AND direction = 'spike' AND NOT is_market_wide) AS surges
+    FROM scored GROUP BY bucket
+)
+SELECT bucket, days, surges, surges / days AS rate,
+       (SELECT max(surges / days) FILTER (WHERE bucket = '50_or_more')
+               / nullif(max(surges / days) FILTER (WHERE bucket = 'none'), 0) FROM per) AS deep_vs_none
+FROM per

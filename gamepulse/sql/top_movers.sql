@@ -1,0 +1,13 @@
+-- needs: live_snapshot, dim_game
+WITH moving AS (SELECT * FROM live_snapshot WHERE vs_last_month IS NOT NULL),
+picked AS (
+    (SELECT steam_app_id FROM moving ORDER BY vs_last_month DESC, steam_app_id LIMIT 6)
+    UNION
+    (SELECT steam_app_id FROM moving ORDER BY vs_last_month ASC, steam_app_id LIMIT 6)
+)
+SELECT m.steam_app_id, m.name, m.vs_last_month, CASE WHEN m.vs_last_month >= 0 THEN 'Up' ELSE 'Down' END AS direction,
+       coalesce(date_trunc('month', g.release_date) = m.last_month, FALSE) AS launched_in_comparison_month,
+       (SELECT sum(now_players) FROM live_snapshot) AS total_now_players
+FROM moving AS m
+JOIN picked USING (steam_app_id)
+LEFT JOIN dim_game AS g ON g.steam_app_id = m.steam_app_id

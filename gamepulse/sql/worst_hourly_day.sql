@@ -1,0 +1,6 @@
+-- needs: ingestion_completeness
+SELECT activity_date, attempts, failures, succeeded_slots, expected, completeness_pct
+FROM ingestion_completeness
+WHERE component = 'hourly_player_counts' AND activity_date < DATE '2026-11-01' AND completeness_pct IS NOT NULL
+ORDER BY completeness_pct, activity_date
+LIMIT 1
