@@ -31,3 +31,14 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """Keep the first row per ``keys`` under ``order`` (sort expressions with explicit null order)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def upsert(current: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The next version of a keyed table: rows of ``updates`` replace rows of ``current`` with the same
+    key (last write wins) and add new keys. Replaying the same updates adds no rows.
+
+    ``updates`` must hold one row per key. The result is a new DataFrame to be written as a new
+    version; the table being read is never overwritten in place.
+    """
+    kept = current.join(updates.select(*keys).distinct(), list(keys), "left_anti")
+    return kept.unionByName(updates.select(*current.columns))

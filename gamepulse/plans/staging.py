@@ -352,3 +352,9 @@ def stage_id_mapping(snapshots: DataFrame, overrides: DataFrame, source: str = "
         manual.withColumn("is_override", F.lit(True)))
     return best_per_key(candidates, ["steam_app_id", "source"], rank=[F.col("is_override")],
                         keep=["source_game_id", "status", "resolved_at", "is_override"])
+
+
+def stage_catalog(catalog: DataFrame) -> DataFrame:
+    """The store catalogue (id, name): rows with a null id or a null or blank name are dropped."""
+    return catalog.select(F.col("appid").cast("bigint").alias("steam_app_id"), F.col("name")).where(
+        F.col("steam_app_id").isNotNull() & F.col("name").isNotNull() & (F.trim("name") != ""))

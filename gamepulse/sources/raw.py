@@ -68,3 +68,15 @@ def read_csv_table(spark: SparkSession, path: str, all_text: bool = False,
     elif not all_text:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)
+
+
+def read_log_table(spark: SparkSession, location: str, table: str,
+                   properties: dict[str, str] | None = None) -> DataFrame:
+    """Read-only scan of one pipeline log table (ingestion_log, stage_runs or build_results).
+
+    ``location`` is either a JDBC URL (the operational database holding the logs) or a folder where
+    the logs are exported as ``<table>.parquet``.
+    """
+    if location.startswith("jdbc:"):
+        return spark.read.jdbc(location, table, properties=properties or {})
+    return spark.read.schema(schemas.RAW_TABLES[table]).parquet(f"{location.rstrip('/')}/{table}.parquet")
