@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamepulse.operators.scalars import scalar
+
 ACCURACY = 10_000
 # Half-width of the bracketing band in quantile units: a few times the sketch's rank error.
 _BAND = 3.0 / ACCURACY
@@ -37,14 +39,14 @@ def middle_items(df: DataFrame, groups: Sequence[str], value: str, ties: Sequenc
     Returns ``groups``, ``n``, ``lower`` and ``upper`` (structs of value, ties and payload).
     """
     data = df.where(F.col(value).isNotNull())
-    whole = not groups
-    if whole:
-        data, groups = data.withColumn("_all", F.lit(0)), ["_all"]
     bounds = _brackets(data, groups, value)
+    if groups:
+        joined = data.join(bounds, list(groups), "inner")
+    else:
+        joined = data.withColumns({"_n": scalar(bounds, "_n"), "_bounds": scalar(bounds, "_bounds")})
     lo, hi = F.col("_bounds")[0], F.col("_bounds")[1]
     item = F.struct(*[F.col(c) for c in [value, *ties, *payload]])
     in_band = (F.col(value) >= lo) & (F.col(value) <= hi)
-    joined = data.join(bounds, list(groups), "inner")
     banded = joined.groupBy(*groups).agg(
         F.first("_n").alias("n"),
         F.count_if(F.col(value) < lo).alias("_below"),
@@ -59,7 +61,7 @@ def middle_items(df: DataFrame, groups: Sequence[str], value: str, ties: Sequenc
         pick(F.floor((F.col("n") - 1) / 2)).alias("lower"),
         pick(F.floor(F.col("n") / 2)).alias("upper"),
     )
-    return out.drop("_all") if whole else out
+    return out if groups else out.where(F.col("n") > 0)
 
 
 def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "median") -> DataFrame:
@@ -82,14 +84,14 @@ def rank_desc(df: DataFrame, groups: Sequence[str], value: str, out: str = "rank
     is the count of rows in higher ranges plus its rank inside its own range, so each window only
     sorts one range. Equal values always share a range, so ties keep equal ranks.
     """
-    keys = list(groups) or ["_all"]
-    data = df if groups else df.withColumn("_all", F.lit(0))
+    keys = list(groups)
     probs = [i / RANK_BUCKETS for i in range(1, RANK_BUCKETS)]
-    cuts = data.groupBy(*keys).agg(F.percentile_approx(value, probs, ACCURACY).alias("_cuts"))
+    cuts = df.groupBy(*keys).agg(F.percentile_approx(value, probs, ACCURACY).alias("_cuts"))
+    data = df.join(cuts, keys, "left") if keys else df.withColumn("_cuts", scalar(cuts, "_cuts"))
     v = F.col(value)
     bucket = F.when(v.isNull(), F.lit(RANK_BUCKETS)).otherwise(
         F.size(F.filter(F.col("_cuts"), lambda c: c > v)))
-    tagged = data.join(cuts, keys, "left").withColumn("_bucket", bucket).drop("_cuts")
+    tagged = data.withColumn("_bucket", bucket).drop("_cuts")
     sizes = tagged.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = (Window.partitionBy(*keys).orderBy("_bucket")
               .rowsBetween(Window.unboundedPreceding, -1))
@@ -97,5 +99,4 @@ def rank_desc(df: DataFrame, groups: Sequence[str], value: str, out: str = "rank
     local = F.rank().over(Window.partitionBy(*keys, "_bucket").orderBy(v.desc_nulls_last()))
     ranked = tagged.withColumn("_local", local).join(offsets, [*keys, "_bucket"])
     ranked = ranked.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
-    ranked = ranked.drop("_bucket", "_local", "_offset")
-    return ranked if groups else ranked.drop("_all")
+    return ranked.drop("_bucket", "_local", "_offset")

@@ -1,23 +1,23 @@
-"""Global scalars (a latest month, a total count) attached to every row.
+"""Global values (a latest month, a total count) used on every row.
 
-A global aggregate yields at most one row. It is padded to exactly one row and broadcast, so
-attaching it is a single pass over the big side; no row is paired with more than one scalar row.
+A global value is a scalar subquery (``DataFrame.scalar()``): Spark computes it once, before the
+main query, and uses the value like a literal, so no join is needed to attach it. An empty input
+gives null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def one_row(*frames: DataFrame) -> DataFrame:
-    """Exactly one row holding the columns of ``frames``, each of which has at most one row."""
-    row = frames[0].sparkSession.range(1).select(F.lit(0).alias("_one"))
-    for f in frames:
-        row = row.join(f, how="left")
-    return row.drop("_one")
+def scalar(frame: DataFrame, column: str | Column | None = None) -> Column:
+    """The single value of ``column`` in ``frame`` (at most one row), as a column expression."""
+    if column is not None:
+        frame = frame.select(F.col(column) if isinstance(column, str) else column)
+    return frame.scalar()
 
 
-def with_scalars(df: DataFrame, *frames: DataFrame) -> DataFrame:
-    """Attach the one-row global results ``frames`` to every row of ``df``."""
-    return df.crossJoin(F.broadcast(one_row(*frames)))
+def single_row(spark: SparkSession, **values: Column) -> DataFrame:
+    """Exactly one row whose columns are the given (scalar) values."""
+    return spark.range(1).select(*[v.alias(name) for name, v in values.items()])

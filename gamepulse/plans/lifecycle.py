@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.functions import calendar_months_between
 from gamepulse.operators.ranks import exact_median
-from gamepulse.operators.scalars import with_scalars
+from gamepulse.operators.scalars import scalar
 
 LAUNCH_MONTHS = 3
 PRE_RELEASE_SHARE = 0.10
@@ -159,6 +159,6 @@ def typical_lifecycle_curve(curve: DataFrame, approximate: bool = False) -> Data
                                  .alias("plateau"))
     else:
         plateau = exact_median(in_plateau, [], "median_retention", "plateau")
-    totals = settled.agg(F.count_distinct("steam_app_id").alias("total_games"))
-    return with_scalars(per_month, totals, plateau).select(
-        "month_index", "median_retention", "game_count", "plateau", "total_games")
+    totals = settled.agg(F.count_distinct("steam_app_id"))
+    return per_month.select("month_index", "median_retention", "game_count",
+                            scalar(plateau, "plateau").alias("plateau"), scalar(totals).alias("total_games"))

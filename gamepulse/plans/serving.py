@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.operators.calendar import day_sequence
 from gamepulse.operators.ranks import exact_median, middle_items
-from gamepulse.operators.scalars import one_row, with_scalars
+from gamepulse.operators.scalars import scalar, single_row
 from gamepulse.plans.activity import complete_fine_days
 from gamepulse.plans.discounts import NO_LIFT_BELOW, clean_episodes
 from gamepulse.plans.lifecycle import observed_months
@@ -31,16 +31,15 @@ def _round1(c):
 # ---- leaderboards ---------------------------------------------------------------------------
 
 def busiest_latest_month(monthly: DataFrame, dim: DataFrame, n: int = 10) -> DataFrame:
-    latest = monthly.agg(F.max("activity_month").alias("_m"))
-    rows = with_scalars(monthly, latest).where(F.col("activity_month") == F.col("_m"))
+    rows = monthly.where(F.col("activity_month") == scalar(monthly.agg(F.max("activity_month"))))
     return rows.join(_names(dim), "steam_app_id").select(
         "steam_app_id", "name", "activity_month", "avg_players",
     ).orderBy(F.col("avg_players").desc_nulls_last(), "steam_app_id").limit(n)
 
 
 def on_sale_latest_day(prices: DataFrame, dim: DataFrame) -> DataFrame:
-    latest = prices.agg(F.max("price_date").alias("_d"))
-    rows = with_scalars(prices, latest).where((F.col("price_date") == F.col("_d")) & F.col("is_on_sale"))
+    latest = scalar(prices.agg(F.max("price_date")))
+    rows = prices.where((F.col("price_date") == latest) & F.col("is_on_sale"))
     return rows.join(_names(dim), "steam_app_id").select(
         "steam_app_id", "name", "price", "regular_price", "cut",
     ).orderBy(F.col("cut").desc_nulls_last(), "steam_app_id")
@@ -147,7 +146,7 @@ def surge_rate_by_depth(market: DataFrame) -> DataFrame:
     ratio = per_bucket.agg(F.try_divide(
         F.max(F.when(F.col("bucket") == "50_or_more", F.col("rate"))),
         F.max(F.when(F.col("bucket") == "none", F.col("rate")))).alias("deep_vs_none"))
-    return with_scalars(per_bucket, ratio).select("bucket", "days", "surges", "rate", "deep_vs_none")
+    return per_bucket.select("bucket", "days", "surges", "rate", scalar(ratio, "deep_vs_none").alias("deep_vs_none"))
 
 
 def anomaly_summary(market: DataFrame) -> DataFrame:
@@ -279,9 +278,9 @@ def on_sale_comparison(prices: DataFrame, daily: DataFrame, dim: DataFrame) -> D
 def live_snapshot(readings: DataFrame, monthly: DataFrame, dim: DataFrame) -> DataFrame:
     """Per game from the hourly feed: latest reading, 24-hour peak, 7-day mean, change vs latest month."""
     hourly = readings.where(F.col("data_resolution") == HOURLY)
-    t = hourly.agg(F.max("recorded_at").alias("_t"))
-    last_month = monthly.agg(F.max("activity_month").alias("last_month"))
-    rows = with_scalars(hourly, t)
+    t = scalar(hourly.agg(F.max("recorded_at")))
+    last_month = scalar(monthly.agg(F.max("activity_month")))
+    rows = hourly.withColumn("_t", t)
     per_game = rows.groupBy("steam_app_id").agg(
         F.max_by("player_count", "recorded_at").alias("now_players"),
         F.max("recorded_at").alias("now_at"),
@@ -290,9 +289,10 @@ def live_snapshot(readings: DataFrame, monthly: DataFrame, dim: DataFrame) -> Da
         F.avg(F.when(F.col("recorded_at") > F.col("_t") - F.expr("INTERVAL 7 DAYS"), F.col("player_count")))
         .alias("avg_7d"),
     )
-    month_avg = with_scalars(monthly.select("steam_app_id", "activity_month", "avg_players"), last_month).where(
-        F.col("activity_month") == F.col("last_month")).select("steam_app_id", F.col("avg_players").alias("last_month_avg"))
-    out = with_scalars(per_game.join(_names(dim), "steam_app_id"), last_month).join(month_avg, "steam_app_id", "left")
+    month_avg = monthly.where(F.col("activity_month") == last_month).select(
+        "steam_app_id", F.col("avg_players").alias("last_month_avg"))
+    out = per_game.join(_names(dim), "steam_app_id").withColumn("last_month", last_month).join(
+        month_avg, "steam_app_id", "left")
     return out.select(
         "steam_app_id", "name", "now_players", "now_at", "peak_24h", "avg_7d", "last_month", "last_month_avg",
         F.when(F.col("last_month_avg") != 0, F.col("avg_7d") / F.col("last_month_avg") - 1).alias("vs_last_month"))
@@ -303,9 +303,9 @@ def top_movers(snapshot: DataFrame, dim: DataFrame, n: int = 6) -> DataFrame:
     top = moving.orderBy(F.col("vs_last_month").desc(), "steam_app_id").limit(n)
     bottom = moving.orderBy(F.col("vs_last_month").asc(), "steam_app_id").limit(n)
     picked = top.unionByName(bottom).dropDuplicates(["steam_app_id"])
-    total = snapshot.agg(F.sum("now_players").alias("total_now_players"))
+    total = scalar(snapshot.agg(F.sum("now_players")))
     release = dim.select("steam_app_id", F.trunc("release_date", "month").alias("_release_month"))
-    return with_scalars(picked.join(release, "steam_app_id", "left"), total).select(
+    return picked.join(release, "steam_app_id", "left").withColumn("total_now_players", total).select(
         "steam_app_id", "name", "vs_last_month",
         F.when(F.col("vs_last_month") >= 0, "Up").otherwise("Down").alias("direction"),
         F.coalesce(F.col("_release_month") == F.col("last_month"), F.lit(False)).alias("launched_in_comparison_month"),
@@ -318,25 +318,26 @@ GAP_HOURS = 3
 def feed_coverage(monthly: DataFrame, daily: DataFrame, readings: DataFrame) -> DataFrame:
     """Date range of each activity source and the longest hole in the hourly feed."""
     hourly = readings.where(F.col("data_resolution") == HOURLY)
-    spans = [
-        monthly.agg(F.min("activity_month").alias("monthly_first"), F.max("activity_month").alias("monthly_last")),
-        daily.where(F.col("data_resolution") == FIVE_MIN).agg(
-            F.min("activity_date").alias("fine_first"), F.max("activity_date").alias("fine_last")),
-        hourly.agg(F.min("recorded_at").alias("live_first"), F.max("recorded_at").alias("live_last")),
-    ]
+    fine = daily.where(F.col("data_resolution") == FIVE_MIN)
     # Distinct clock hours of the whole feed: bounded by the calendar span, not by the data volume.
     hours = hourly.select(F.date_trunc("hour", "recorded_at").alias("h")).distinct()
     prev = F.lag("h").over(Window.orderBy("h"))
     gaps = hours.select(prev.alias("gap_start"), F.col("h").alias("gap_end")).where(
         F.col("gap_end") - F.col("gap_start") > F.expr(f"INTERVAL {GAP_HOURS} HOURS"))
-    widest = gaps.agg(F.max(F.struct(
+    widest = scalar(gaps.agg(F.max(F.struct(
         (F.unix_micros("gap_end") - F.unix_micros("gap_start")).alias("len"),
-        (-F.unix_micros("gap_start")).alias("neg_start"))).alias("_g")).select(
-        F.timestamp_micros(-F.col("_g.neg_start")).alias("live_gap_start"),
-        F.timestamp_micros(-F.col("_g.neg_start") + F.col("_g.len")).alias("live_gap_end"))
-    return one_row(*spans, widest).select(
-        "monthly_first", "monthly_last", "fine_first", "fine_last", "live_first", "live_last", "live_gap_start",
-        "live_gap_end")
+        (-F.unix_micros("gap_start")).alias("neg_start")))))
+    return single_row(
+        monthly.sparkSession,
+        monthly_first=scalar(monthly.agg(F.min("activity_month"))),
+        monthly_last=scalar(monthly.agg(F.max("activity_month"))),
+        fine_first=scalar(fine.agg(F.min("activity_date"))),
+        fine_last=scalar(fine.agg(F.max("activity_date"))),
+        live_first=scalar(hourly.agg(F.min("recorded_at"))),
+        live_last=scalar(hourly.agg(F.max("recorded_at"))),
+        live_gap_start=F.timestamp_micros(-widest["neg_start"]),
+        live_gap_end=F.timestamp_micros(-widest["neg_start"] + widest["len"]),
+    )
 
 
 def reading_gaps(readings: DataFrame) -> DataFrame:
@@ -363,25 +364,26 @@ def missing_activity_days(daily: DataFrame) -> DataFrame:
 
 def warehouse_counts(dim: DataFrame, monthly: DataFrame, readings: DataFrame, daily: DataFrame,
                      price_events: DataFrame, prices: DataFrame, reviews: DataFrame) -> DataFrame:
-    games = dim.agg(F.count(F.lit(1)).alias("games"), F.count_if(F.col("is_free")).alias("free_games"))
-    first = monthly.agg(F.min("activity_month").alias("first_month"))
-    coarse = readings.where(F.col("data_resolution") != FIVE_MIN).agg(F.count(F.lit(1)).alias("_coarse"))
-    fine = daily.where(F.col("data_resolution") == FIVE_MIN).agg(F.sum("reading_count").alias("_fine"))
-    events = price_events.agg(F.count(F.lit(1)).alias("price_changes"), F.count_distinct("shop_id").alias("shops"))
-    revs = reviews.agg(F.count(F.lit(1)).alias("reviews"))
-
-    def names_without(other: DataFrame, alias: str) -> DataFrame:
-        lacking = dim.join(other.select("steam_app_id").distinct(), "steam_app_id", "left_anti")
-        return lacking.agg(F.array_sort(F.collect_list("name")).alias(alias))
+    coarse = scalar(readings.where(F.col("data_resolution") != FIVE_MIN).agg(F.count(F.lit(1))))
+    fine = scalar(daily.where(F.col("data_resolution") == FIVE_MIN).agg(F.sum("reading_count")))
 
-    no_monthly = names_without(observed_months(monthly), "games_without_monthly")
-    no_prices = names_without(prices, "games_without_prices")
-    return one_row(games, first, coarse, fine, events, revs, no_monthly, no_prices).select(
-        "games", "free_games", "first_month",
-        (F.coalesce("_coarse", F.lit(0)) + F.coalesce("_fine", F.lit(0))).cast("bigint").alias("readings"),
-        "price_changes", "shops", "reviews",
-        F.coalesce("games_without_monthly", F.array().cast("array<string>")).alias("games_without_monthly"),
-        F.coalesce("games_without_prices", F.array().cast("array<string>")).alias("games_without_prices"))
+    def names_without(other: DataFrame) -> F.Column:
+        lacking = dim.join(other.select("steam_app_id").distinct(), "steam_app_id", "left_anti")
+        names = scalar(lacking.agg(F.array_sort(F.collect_list("name"))))
+        return F.coalesce(names, F.array().cast("array<string>"))
+
+    return single_row(
+        dim.sparkSession,
+        games=scalar(dim.agg(F.count(F.lit(1)))),
+        free_games=scalar(dim.agg(F.count_if(F.col("is_free")))),
+        first_month=scalar(monthly.agg(F.min("activity_month"))),
+        readings=(F.coalesce(coarse, F.lit(0)) + F.coalesce(fine, F.lit(0))).cast("bigint"),
+        price_changes=scalar(price_events.agg(F.count(F.lit(1)))),
+        shops=scalar(price_events.agg(F.count_distinct("shop_id"))),
+        reviews=scalar(reviews.agg(F.count(F.lit(1)))),
+        games_without_monthly=names_without(observed_months(monthly)),
+        games_without_prices=names_without(prices),
+    )
 
 
 def genre_frequency(dim: DataFrame, n: int = 10) -> DataFrame:
@@ -430,10 +432,10 @@ def comebacks(recovery: DataFrame, metrics: DataFrame) -> DataFrame:
         F.explode(F.array(
             F.struct(F.lit("lowest").alias("point"), F.col("lowest_players").alias("players")),
             F.struct(F.lit("latest").alias("point"), F.col("latest_players").alias("players")))).alias("p"))
-    count = back.agg(F.count_if(latest_vs >= 1).alias("comeback_count_at_peak"))
-    return with_scalars(points, count).select(
+    count = scalar(back.agg(F.count_if(latest_vs >= 1)))
+    return points.select(
         "steam_app_id", "p.point", "p.players", (F.col("p.players") / F.col("launch_peak")).alias("vs_peak"),
-        "now_at_or_above_peak", "comeback_count_at_peak")
+        "now_at_or_above_peak", count.alias("comeback_count_at_peak"))
 
 
 CHANGE_CAP = 1.5
