@@ -13,6 +13,7 @@ import datetime as dt
 import json
 import time
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,7 @@ LAYERS: list[tuple[str, list[str]]] = [
                    "lifecycle_curve", "typical_lifecycle_curve", "activity_health"]),
     ("observability", ["ingestion_completeness", "build_history"]),
 ]
+BUILD_ORDER = ["staging", "marts", "intermediate", "reporting", "observability"]
 # Internal models written beside the tables they feed (not part of the build's table list).
 SUPPORT = {"node_results": "observability", "discount_lift_full": "intermediate",
            "discount_report": "reporting", "live_snapshot": "reporting"}
@@ -46,12 +48,14 @@ def _layer_of() -> dict[str, str]:
 
 
 def full_refresh_build(spark: SparkSession, raw_root: str, root: str | None = None, as_of: dt.datetime = DEFAULT_AS_OF,
-                       with_observability: bool = True, build_id: str | None = None) -> DataFrame:
+                       with_observability: bool = True, build_id: str | None = None, threads: int = 4) -> DataFrame:
     """Rebuild the warehouse; returns one row per written table: layer, table_name, rows.
 
-    Staging tables are also registered as temporary views under their names. After the tables, the
-    data test suite runs over them and its results are written; the build's node results (one per
-    table and per test) are written as this build's records.
+    Layers are built in order; the tables of one layer are built by ``threads`` concurrent Spark jobs
+    (a table shared by several of them is written once). Staging tables are also registered as
+    temporary views under their names. After the tables, the data test suite runs over them and its
+    results are written; the build's node results (one per table and per test) are written as this
+    build's records.
     """
     root = (root or output_root(spark)).rstrip("/")
     build_id = build_id or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -60,19 +64,24 @@ def full_refresh_build(spark: SparkSession, raw_root: str, root: str | None = No
     started = dt.datetime.now(dt.timezone.utc)
     written: list[tuple[str, str, int]] = []
     nodes: list[tuple] = []
-    for layer, names in LAYERS:
-        if layer == "observability" and not with_observability:
-            continue
-        for name in names:
-            t0 = time.perf_counter()
-            df = getattr(w, name)
-            if name not in w.locations:
-                df = w._keep(name, df)
-            if layer == "staging":
-                df.createOrReplaceTempView(name)
-            n = df.count()
-            written.append((layer, name, n))
-            nodes.append((f"model.warehouse.{name}", "success", time.perf_counter() - t0, n))
+    def build_table(layer: str, name: str) -> tuple[str, str, int, float]:
+        t0 = time.perf_counter()
+        df = getattr(w, name)
+        if name not in w.locations:
+            df = w._keep(name, df)
+        return layer, name, df.count(), time.perf_counter() - t0
+
+    # Build order follows dependencies: intermediate tables read the marts they are derived from.
+    order = sorted(LAYERS, key=lambda item: BUILD_ORDER.index(item[0]))
+    with ThreadPoolExecutor(max_workers=max(1, threads)) as pool:
+        for layer, names in order:
+            if layer == "observability" and not with_observability:
+                continue
+            for layer_name, name, n, seconds in pool.map(lambda t, lay=layer: build_table(lay, t), names):
+                if layer_name == "staging":
+                    spark.read.parquet(w.locations[name]).createOrReplaceTempView(name)
+                written.append((layer_name, name, n))
+                nodes.append((f"model.warehouse.{name}", "success", seconds, n))
     tables = {name: spark.read.parquet(w.locations[name]) for _, name, _ in written}
     checks = quality.run_checks(tables, [r for r in quality.default_rules() if r.table in tables])
     check_path = f"{store}/observability/data_test_results"

@@ -13,6 +13,7 @@ raw files) and stops a report that reads a model several times from recomputing
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import uuid
 from functools import cached_property
 
@@ -57,6 +58,8 @@ class Warehouse:
         self._store: str | None = store
         self._layers = layers or {}
         self.locations: dict[str, str] = {}
+        self._locks: dict[str, threading.Lock] = {}
+        self._guard = threading.Lock()
 
     @classmethod
     def shared(cls, spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Warehouse:
@@ -76,15 +79,19 @@ class Warehouse:
             self._store = new_work_folder(self.spark, "warehouse")
         layer = self._layers.get(name)
         table_dir = f"{self._store}/{layer}/{name}" if layer else f"{self._store}/{name}"
-        # Each write goes to a fresh attempt folder; only a finished one (with its success marker) is
-        # ever read, so a run that stopped midway leaves nothing a restart could mistake for a table.
-        finished = completed_subfolders(self.spark, table_dir)
-        if finished:
-            path = finished[0]
-        else:
-            path = f"{table_dir}/attempt-{uuid.uuid4().hex[:12]}"
-            df.write.parquet(path)
-        self.locations[name] = path
+        with self._guard:
+            lock = self._locks.setdefault(name, threading.Lock())
+        # One writer per table, also when several reports (threads) need it at once. Each write goes to
+        # a fresh attempt folder; only a finished one (with its success marker) is ever read, so a run
+        # that stopped midway leaves nothing a restart could mistake for a table.
+        with lock:
+            finished = completed_subfolders(self.spark, table_dir)
+            if finished:
+                path = finished[0]
+            else:
+                path = f"{table_dir}/attempt-{uuid.uuid4().hex[:12]}"
+                df.write.parquet(path)
+            self.locations[name] = path
         return self.spark.read.parquet(path)
 
     # ---- staging ---------------------------------------------------------------------------
