@@ -57,12 +57,9 @@ def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule],
                violations_to: str | None = None) -> DataFrame:
     """One row per rule: failure count and status ('pass', or the rule's severity). Tables are only read.
 
-    With ``violations_to`` the violating rows of every rule are also written, as a side output, to
-    ``<violations_to>/<rule_id>`` (a new folder, never one that exists).
+    With ``violations_to`` the violating rows of every failing rule are also written, as a side output,
+    to ``<violations_to>/<rule_id>`` (a new folder, never one that exists); a passing rule has none.
     """
-    if violations_to:
-        for r in rules:
-            violations(tables, r).write.parquet(f"{violations_to.rstrip('/')}/{r.rule_id}")
     results = [
         violations(tables, r).agg(F.count(F.lit(1)).alias("failures")).select(
             F.lit(r.rule_id).alias("rule_id"), F.lit(r.table).alias("table_name"), F.lit(r.kind).alias("kind"),
@@ -72,7 +69,16 @@ def run_checks(tables: Mapping[str, DataFrame], rules: Sequence[Rule],
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
+    out = out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
+    if violations_to:
+        # One pass counts every rule; the violating rows are then written for the failing rules only.
+        summary = out.persist()
+        failing = {row.rule_id for row in summary.where(F.col("failures") > 0).select("rule_id").collect()}
+        for r in rules:
+            if r.rule_id in failing:
+                violations(tables, r).write.parquet(f"{violations_to.rstrip('/')}/{r.rule_id}")
+        return summary
+    return out
 
 
 def _health_ladder_holds() -> Column:
