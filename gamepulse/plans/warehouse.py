@@ -51,6 +51,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
                  materialize: bool = False, store: str | None = None, layers: dict[str, str] | None = None):
         self.spark = spark
+        # Every instant in the data is UTC and days are UTC days: pin the session zone.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.raw = RawTables(spark, root)
         self.as_of = as_of
         self.as_of_day = (as_of - dt.timedelta(microseconds=1)).date()
