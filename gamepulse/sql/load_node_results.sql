@@ -1,0 +1,21 @@
+SELECT invocation_id, unique_id, run_id, resource_type, status, execution_time_s, rows_affected, failures, message,
+       generated_at, status IN ('error', 'fail') AS is_error
+FROM (
+    SELECT *, row_number() OVER (PARTITION BY invocation_id, unique_id
+                                 ORDER BY generated_at DESC NULLS LAST, run_id DESC NULLS LAST) AS rn
+    FROM (
+        SELECT
+            CAST(metadata AS JSON) ->> 'invocation_id' AS invocation_id,
+            r ->> 'unique_id' AS unique_id,
+            run_id,
+            split_part(r ->> 'unique_id', '.', 1) AS resource_type,
+            r ->> 'status' AS status,
+            CAST(r ->> 'execution_time' AS DOUBLE) AS execution_time_s,
+            CAST(r -> 'adapter_response' ->> 'rows_affected' AS INTEGER) AS rows_affected,
+            CAST(r ->> 'failures' AS INTEGER) AS failures,
+            r ->> 'message' AS message,
+            timezone('UTC', CAST(CAST(metadata AS JSON) ->> 'generated_at' AS TIMESTAMPTZ)) AS generated_at
+        FROM (SELECT run_id, metadata, unnest(CAST(results AS JSON[])) AS r FROM build_results) AS docs
+    ) AS nodes
+) AS ranked
+WHERE rn = 1

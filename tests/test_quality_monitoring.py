@@ -116,3 +116,40 @@ def test_known_events_use_list_order_and_wildcards(spark):
     events = [(None, D(2022, 1, 13), "sale"), (1, D(2022, 1, 9), "update")]
     out = {r["steam_app_id"]: r["event_label"] for r in rows(serving.label_known_events(market, events))}
     assert out == {1: "sale", 2: "sale", 3: ""}
+
+
+def test_recent_stage_row_overrides_log_and_failed_build_fails(spark):
+    last = T(2026, 10, 31, 6, 0, 0)
+    log = spark.createDataFrame([_log_row(1, last, True, component="prices")], LOG)
+    stages = spark.createDataFrame([
+        ("r1", "daily_refresh", "ingest_prices", "prices", "failed", last + dt.timedelta(hours=1), None, None, 1, 0,
+         "boom"),
+        ("r1", "daily_refresh", "dbt_build", "dbt_build", "success", last, last + dt.timedelta(minutes=5), 300, 1, 1,
+         None),
+    ], STAGES)
+    nodes = spark.createDataFrame([
+        ("i1", "model.w.a", "r1", "model", "success", 1.0, 1, None, None, last, False),
+        ("i2", "model.w.a", None, "model", "error", 1.0, 1, None, None, last + dt.timedelta(hours=2), True),
+    ], NODES)
+    out = {r["component"]: r for r in rows(monitoring.component_health(log, stages, nodes, T(2026, 11, 1)))}
+    assert (out["prices"]["last_status"], out["prices"]["last_error"], out["prices"]["health_status"]) == (
+        "failed", "boom", "fail")
+    assert out["dbt_build"]["health_status"] == "fail"
+    assert out["dbt_build"]["last_success_at"] == last + dt.timedelta(minutes=5)
+
+
+def test_freshness_gate_blockers_in_order(spark):
+    from gamepulse.sources import schemas
+
+    live = spark.createDataFrame([(1, "A", 5, T(2026, 10, 31, 20, 0), "f")], schemas.LIVE_READINGS)
+    runs = spark.createDataFrame([
+        ("r", "daily_refresh", "resolve_ids", "success", T(2026, 10, 31, 6), T(2026, 10, 31, 6, 5), 5, 0, None),
+        ("r", "daily_refresh", "ingest_prices", "success", T(2026, 10, 31, 6, 5), T(2026, 10, 31, 6, 9), 1, 1, None),
+        ("r", "daily_refresh", "ingest_reviews", "failed", T(2026, 10, 31, 6, 9), None, 1, 0, "x"),
+    ], schemas.STAGE_RUNS)
+    (g,) = rows(monitoring.freshness_gate(live, runs, T(2026, 11, 1)))
+    assert g["run_id"] == "r" and g["passed"] is False
+    assert g["blockers"] == ["stale_hourly_feed", "no_ids_resolved", "failed:ingest_app_details",
+                             "failed:ingest_reviews", "failed:ingest_steamcharts"]
+    (ok,) = rows(monitoring.freshness_gate(live, runs, T(2026, 10, 31, 22)))
+    assert ok["newest_hourly"] == T(2026, 10, 31, 20, 0) and "stale_hourly_feed" not in ok["blockers"]
