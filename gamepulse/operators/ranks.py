@@ -54,7 +54,11 @@ def middle_items(df: DataFrame, groups: Sequence[str], value: str, ties: Sequenc
     )
 
     def pick(pos: Column) -> Column:
-        return F.get(F.col("_band"), (pos - F.col("_below")).cast("int"))
+        # The sketch guarantees the middle ranks fall inside the band; should it ever not, fail the
+        # job rather than return a wrong or missing median.
+        item = F.get(F.col("_band"), (pos - F.col("_below")).cast("int"))
+        return F.when(item.isNull() & (F.col("n") > 0),
+                      F.raise_error(F.lit("exact median: middle rank outside the bracketing band"))).otherwise(item)
 
     out = banded.select(
         *groups, "n",
