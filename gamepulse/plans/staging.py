@@ -285,7 +285,8 @@ def stage_flow_runs(stage_runs: DataFrame) -> DataFrame:
     component = F.lit(None).cast("string")
     for stage, name in reversed(STAGE_COMPONENTS):
         component = F.when(F.col("stage") == stage, name).otherwise(component)
-    duration = F.unix_seconds(F.date_trunc("second", "finished_at")) - F.unix_seconds(F.date_trunc("second", "started_at"))
+    duration = (F.unix_seconds(F.date_trunc("second", "finished_at"))
+                - F.unix_seconds(F.date_trunc("second", "started_at")))
     return stage_runs.select(
         "run_id", "flow_name", "stage", component.alias("component"), "status", "started_at",
         "finished_at", duration.cast("bigint").alias("duration_s"), "records_in", "records_out",

@@ -1,13 +1,14 @@
 """The warehouse as a lazily built graph of models over one folder of raw inputs.
 
-Each property is one model; it is defined once from its upstream models and cached on the object, so
-every report built from the same :class:`Warehouse` shares one logical plan per model and Spark can
-reuse exchanges between them. With ``materialize`` off nothing here runs a Spark job: the objects only declare plans. With it
-on, the models that many reports share are written once as Parquet tables under a fresh folder in
-the cluster's shared checkpoint folder and read back, the way a warehouse build writes one table
-per layer. That cuts long lineages (a lost executor recomputes from the written table, not from the
-raw files) and stops a report that reads a model several times from recomputing it each time.
-:meth:`Warehouse.shared` keeps one materialised warehouse per session and raw folder.
+Each property is one model; it is defined once from its upstream models and cached on the object,
+so every report built from the same :class:`Warehouse` shares one logical plan per model and Spark
+can reuse exchanges between them. With ``materialize`` off nothing here runs a Spark job: the
+objects only declare plans. With it on, the models that many reports share are written once as
+Parquet tables under a fresh folder in the cluster's shared checkpoint folder and read back, the way
+a warehouse build writes one table per layer. That cuts long lineages (a lost executor recomputes
+from the written table, not from the raw files) and stops a report that reads a model several
+times from recomputing it each time. :meth:`Warehouse.shared` keeps one materialised warehouse per
+session and raw folder.
 """
 
 from __future__ import annotations

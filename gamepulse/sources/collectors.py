@@ -137,7 +137,8 @@ def extract_html_tables(pages: DataFrame, headers: Sequence[str] = tuple(MONTHLY
               .when(F.col("http_status") == 404, "not_found")
               .when(F.size("_tables") != 1, "failed").when(head != expected, "failed").otherwise("success"))
     error = (F.when(status != "failed", F.lit(None).cast("string"))
-             .when(F.size("_tables") != 1, F.concat(F.lit("expected 1 table, found "), F.size("_tables").cast("string")))
+             .when(F.size("_tables") != 1,
+                   F.concat(F.lit("expected 1 table, found "), F.size("_tables").cast("string")))
              .otherwise(F.concat(F.lit("unexpected columns: "), F.array_join(head, ", "))))
     judged = found.select("*", status.alias("page_status"), error.alias("error"), first.alias("_table"))
     body_rows = F.regexp_extract_all("_table", F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr>"), 1)
