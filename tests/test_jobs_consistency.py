@@ -132,3 +132,26 @@ def test_baseline_spread_by_brute_force(spark, medium):
     assert (row["lowest_value"], row["lowest_app_id"]) == items[0]
     assert row["median_value"] == pytest.approx(statistics.median(starts.start_level))
     assert row["middle_app_id"] == items[(len(items) - 1) // 2][1]
+
+
+def test_approximate_lift_medians_are_near_the_middle(spark, data_dir):
+    root = f"{data_dir}/sf0.1"
+    effect = jobs.discount_lift(spark, root).join(
+        jobs.discount_effect(spark, root).select("steam_app_id", "episode_start", "episode_status", "is_confounded"),
+        ["steam_app_id", "episode_start"]).where((F.col("episode_status") == "valid") & ~F.col("is_confounded"))
+    clean = effect.collect()
+    groups = {"all": clean, "75_or_more": [r for r in clean if r["max_cut"] >= 75],
+              "under_50": [r for r in clean if r["max_cut"] < 50]}
+    columns = {"during": "lift_during", "first_week_after": "lift_early_after", "weeks_2_4_after": "lift_late_after"}
+    approx = jobs.approx_typical_lift(spark, root).collect()
+    exact = {(r["discount_group"], r["phase"]): r for r in jobs.discount_typical_lift(spark, root).collect()}
+    assert approx and {(r["discount_group"], r["phase"]) for r in approx} == set(exact)
+    for r in approx:
+        members = groups[r["discount_group"]]
+        assert r["episode_count"] == len(members) == exact[(r["discount_group"], r["phase"])]["episode_count"]
+        if r["phase"] == "before":
+            assert r["median_lift"] == 0.0
+            continue
+        values = [m[columns[r["phase"]]] for m in members if m[columns[r["phase"]]] is not None]
+        assert _within_rank(r["median_lift"], values)
+        assert exact[(r["discount_group"], r["phase"])]["median_lift"] == pytest.approx(statistics.median(values))
