@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import byte_bpe, dart_minhash, language_spans, quality_outliers, source_mixing
+from gamepulse.llm import (byte_bpe, dart_minhash, language_spans, page_wrappers, quality_outliers, source_mixing,
+                           toxicity, vector_search)
 
 #: Labelled documents are dealt into this many folds by a checksum of doc_id; fold 1 is held out.
 FOLDS = 3
@@ -56,3 +57,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that each document belongs to."""
     return dart_minhash.duplicate_groups(_table(spark, folder, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is, from a classifier that never saw the held-out third's labels."""
+    docs, held_out = _table(spark, folder, "documents").select("doc_id", "text"), _held_out(F.col("doc_id"))
+    classifier = toxicity.learn(docs, _table(spark, folder, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"),
+                         toxicity.scorer(spark, classifier)(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every vector whose id is divisible by 20."""
+    return vector_search.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = page_wrappers.extract(_table(spark, folder, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
