@@ -29,6 +29,8 @@ BANDS, ROWS = 40, 6
 COORDINATES = BANDS * ROWS
 #: Four standard errors of a similarity of 0.8 as the signature estimates it.
 MARGIN = 4 * (SIMILAR * (1 - SIMILAR) / COORDINATES) ** 0.5
+#: Members of a bucket that are compared in one task.
+BLOCK = 2_000
 STEP = np.uint64(0x9E3779B97F4A7C15)
 SKETCH = "struct<seal:bigint,bands:array<bigint>,marks:binary>"
 
@@ -124,7 +126,12 @@ def agreement(left: pa.Array, right: pa.Array) -> pa.Array:
 
 def similarity(left: str, right: str) -> float:
     """The weighted Jaccard similarity of two texts' runs."""
-    (a, n), (b, m) = (runs(word_hashes([text])[0]) for text in (left, right))
+    return shared_part(*(runs(word_hashes([text])[0]) for text in (left, right)))
+
+
+def shared_part(left: tuple[np.ndarray, np.ndarray], right: tuple[np.ndarray, np.ndarray]) -> float:
+    """The weighted Jaccard similarity of two multisets: distinct elements and their counts."""
+    (a, n), (b, m) = left, right
     _, at, to = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     shared = np.minimum(n[at], m[to]).sum()
     return float(shared / max(n.sum() + m.sum() - shared, 1))
@@ -151,6 +158,63 @@ def _similar(pairs: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
         unclear.filter(exact("text_a", "text_b") >= SIMILAR).select("a", "b"))
 
 
+def links_between(left: pa.Table, right: pa.Table) -> pa.Table:
+    """Pairs (a, b) of similar texts, one from each side, of different parts and one bucket.
+
+    Texts that share several buckets are compared in the one of their first common band.
+    """
+    found: list[tuple[int, int]] = []
+    if left.num_rows and right.num_rows:
+        sides = []
+        for table in (left, right):
+            marks = np.frombuffer(b"".join(table["marks"].to_pylist()), np.uint16).reshape(-1, COORDINATES)
+            sides.append((table["node"].to_numpy(), table["part"].to_numpy(), marks, table["runs"], table["counts"]))
+        (nodes, parts, marks, own_runs, own_counts), (others, other_parts, other_marks, runs_of, counts_of) = sides
+        band = left["band"][0].as_py()
+        for at, node in enumerate(nodes):
+            same = other_marks == marks[at]
+            near = np.flatnonzero((same.mean(1) >= SIMILAR - MARGIN) & (other_parts != parts[at]))
+            bands = same[near].reshape(len(near), BANDS, ROWS).all(2)
+            near = near[(bands.argmax(1) == band) | ~bands.any(1)]
+            if len(near):
+                own = own_runs[at].values.to_numpy(), own_counts[at].values.to_numpy()
+                found += [(node, others[to]) for to in near.tolist()
+                          if shared_part(own, (runs_of[to].values.to_numpy(), counts_of[to].values.to_numpy())) >= SIMILAR]
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def _links_across(placed: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Similar pairs (a, b) that share a bucket but not yet a part.
+
+    Members outside a bucket's largest part meet all its members, in blocks of bounded size. Only true
+    links leave a block, so their number does not grow with the square of a bucket.
+    """
+    largest = (placed.groupBy("bucket", "part").count().groupBy("bucket")
+               .agg(F.max_by("part", F.struct("count", "part")).alias("largest"), F.sum("count").alias("n"),
+                    F.count("*").alias("parts")).filter("parts > 1").drop("parts"))
+    mixed_buckets = written(placed.join(largest, "bucket").withColumn("blocks", F.ceil(F.col("n") / BLOCK).cast("int")),
+                            "dedup-mixed")
+
+    def run_counts(values: pa.Array) -> pa.Array:
+        found = [runs(word_hashes([text or ""])[0]) for text in values.to_pylist()]
+        return pa.StructArray.from_arrays([pa.array([own.view(np.int64) for own, _ in found], pa.list_(pa.int64())),
+                                           pa.array([counts for _, counts in found], pa.list_(pa.int64()))],
+                                          ["runs", "counts"])
+
+    count = F.arrow_udf(run_counts, "struct<runs:array<bigint>,counts:array<bigint>>")
+    profiles = written(mixed_buckets.select("node").distinct().join(nodes.select("node", "marks"), "node")
+                       .join(texts, "node").dropDuplicates(["node"]).withColumn("found", count("text"))
+                       .select("node", "marks", "found.*"), "dedup-profiles")
+    members = mixed_buckets.join(profiles, "node")
+    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    columns = ["bucket", "band", "node", "part", "marks", "runs", "counts"]
+    left = members.filter("part != largest").select(*columns, block.alias("i"), every.alias("j"))
+    right = members.select(*[F.col(name).alias(name) for name in columns], block.alias("j"), every.alias("i"))
+    keys = ["bucket", "i", "j"]
+    return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(links_between, "a bigint, b bigint").distinct()
+
+
 def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc_id, group_id) for every row of ``docs``; group_id is the least doc_id of the row's group.
 
@@ -167,7 +231,7 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
                     .select("seal", F.col("first.doc_id").alias("node"), "first.bands", "first.marks"), "dedup-nodes")
     texts = docs.select(F.col(doc_id).alias("node"), F.col(text).alias("text"))
 
-    in_buckets = nodes.select("node", F.explode("bands").alias("bucket"))
+    in_buckets = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
     heads = in_buckets.groupBy("bucket").agg(F.min("node").alias("head"), F.count("*").alias("n")).filter("n > 1")
     shared = written(in_buckets.join(heads.drop("n"), "bucket"), "dedup-buckets")
     to_heads = shared.filter("node != head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
@@ -175,16 +239,7 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 
     placed = written(shared.join(components(links), "node", "left")
                      .withColumn("part", F.coalesce("component", "node")).drop("component"), "dedup-parts")
-    largest = (placed.groupBy("bucket", "part").count().groupBy("bucket")
-               .agg(F.max_by("part", F.struct("count", "part")).alias("largest"), F.count("*").alias("parts"))
-               .filter("parts > 1").drop("parts"))
-    left_over = placed.filter("node != head").join(largest, "bucket").filter("part != largest")
-    others = placed.filter("node != head").select("bucket", F.col("node").alias("other"), F.col("part").alias("other_part"))
-    across = (F.col("part") != F.col("other_part")) & (
-        (F.col("other_part") == F.col("largest")) | (F.col("node") < F.col("other")))
-    pairs = (left_over.join(others, "bucket").filter(across)
-             .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
-    groups = components(links.unionByName(_similar(pairs, nodes, texts)))
+    groups = components(links.unionByName(_links_across(placed, nodes, texts)))
     return (rows.select("doc_id", "seal").join(nodes.select("seal", "node"), "seal", "left")
             .join(groups, "node", "left")
             .select("doc_id", F.coalesce("component", "node", "doc_id").alias("group_id")))
