@@ -22,6 +22,13 @@ ACCURACY = 10_000
 _BAND = 3.0 / ACCURACY
 
 
+def join_groups(df: DataFrame, per_group: DataFrame, groups: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join values computed per group to the group's rows; null keys are a group like any other."""
+    right = per_group.withColumnsRenamed({c: f"_of_{c}" for c in groups})
+    same = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in groups]
+    return df.join(right, same, how).drop(*[f"_of_{c}" for c in groups])
+
+
 def _brackets(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     return df.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -41,22 +48,28 @@ def middle_items(df: DataFrame, groups: Sequence[str], value: str, ties: Sequenc
     data = df.where(F.col(value).isNotNull())
     bounds = _brackets(data, groups, value)
     if groups:
-        joined = data.join(bounds, list(groups), "inner")
+        joined = join_groups(data, bounds, groups)
     else:
         joined = data.withColumns({"_n": scalar(bounds, "_n"), "_bounds": scalar(bounds, "_bounds")})
     lo, hi = F.col("_bounds")[0], F.col("_bounds")[1]
     item = F.struct(*[F.col(c) for c in [value, *ties, *payload]])
     in_band = (F.col(value) >= lo) & (F.col(value) <= hi)
-    banded = joined.groupBy(*groups).agg(
-        F.first("_n").alias("n"),
-        F.count_if(F.col(value) < lo).alias("_below"),
-        F.array_sort(F.collect_list(F.when(in_band, item))).alias("_band"),
-    )
+    # Equal items are counted before the band is gathered: a value shared by a whole group is one entry.
+    counted = joined.groupBy(*groups, F.when(in_band, item).alias("item")).agg(
+        F.first("_n").alias("_n"), F.count_if(F.col(value) < lo).alias("_below"), F.count(F.lit(1)).alias("times"))
+    banded = counted.groupBy(*groups).agg(
+        F.first("_n").alias("n"), F.sum("_below").alias("_below"),
+        F.array_sort(F.collect_list(F.when(F.col("item").isNotNull(), F.struct("item", "times")))).alias("_band"))
+    item_type = counted.schema["item"].dataType
 
     def pick(pos: Column) -> Column:
         # The sketch guarantees the middle ranks fall inside the band; should it ever not, fail the
         # job rather than return a wrong or missing median.
-        item = F.get(F.col("_band"), (pos - F.col("_below")).cast("int"))
+        start = F.struct((F.col("_below") - 1).alias("last"), F.lit(None).cast(item_type).alias("item"))
+        item = F.aggregate("_band", start, lambda seen, entry: F.struct(
+            (seen["last"] + entry["times"]).alias("last"),
+            F.when((seen["last"] < pos) & (pos <= seen["last"] + entry["times"]), entry["item"])
+            .otherwise(seen["item"]).alias("item")))["item"]
         return F.when(item.isNull() & (F.col("n") > 0),
                       F.raise_error(F.lit("exact median: middle rank outside the bracketing band"))).otherwise(item)
 
@@ -91,7 +104,7 @@ def rank_desc(df: DataFrame, groups: Sequence[str], value: str, out: str = "rank
     keys = list(groups)
     probs = [i / RANK_BUCKETS for i in range(1, RANK_BUCKETS)]
     cuts = df.groupBy(*keys).agg(F.percentile_approx(value, probs, ACCURACY).alias("_cuts"))
-    data = df.join(cuts, keys, "left") if keys else df.withColumn("_cuts", scalar(cuts, "_cuts"))
+    data = join_groups(df, cuts, keys, "left") if keys else df.withColumn("_cuts", scalar(cuts, "_cuts"))
     v = F.col(value)
     bucket = F.when(v.isNull(), F.lit(RANK_BUCKETS)).otherwise(
         F.size(F.filter(F.col("_cuts"), lambda c: c > v)))
@@ -101,6 +114,6 @@ def rank_desc(df: DataFrame, groups: Sequence[str], value: str, out: str = "rank
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select(*keys, "_bucket", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     local = F.rank().over(Window.partitionBy(*keys, "_bucket").orderBy(v.desc_nulls_last()))
-    ranked = tagged.withColumn("_local", local).join(offsets, [*keys, "_bucket"])
+    ranked = join_groups(tagged.withColumn("_local", local), offsets, [*keys, "_bucket"])
     ranked = ranked.withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
     return ranked.drop("_bucket", "_local", "_offset")

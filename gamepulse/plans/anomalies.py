@@ -71,9 +71,10 @@ def _robust_scores(pdf: pd.DataFrame) -> pd.DataFrame:
         base = ln[lo:i][~flagged[lo:i]]
         count[i] = len(base)
         if len(base):
-            mean[i] = base.mean()
+            apart = base - base[0]  # exactly zero on a flat baseline
+            mean[i] = base[0] + apart.mean()
         if len(base) > 1:
-            std[i] = base.std(ddof=1)
+            std[i] = apart.std(ddof=1)
         if count[i] >= MIN_BASELINE_DAYS and std[i] > 0:
             flagged[i] = abs((ln[i] - mean[i]) / std[i]) >= Z_LIMIT
     pdf["baseline_days"] = count

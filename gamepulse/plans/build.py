@@ -104,7 +104,7 @@ def record_node_results(spark: SparkSession, root: str, build_id: str, started:
                         "adapter_response": {"rows_affected": n if u.startswith("model.") else None}}
                        for u, s, t, n in nodes]))
     df = spark.createDataFrame([doc], "run_id string, metadata string, results string")
-    df.write.parquet(f"{root}/build_results/{build_id}")
+    df.write.parquet(f"{root}/build_results/{build_id}/attempt-{uuid.uuid4().hex[:12]}")
 
 
 # Tables a snapshot publishes, with the row and column rules that keep private or bulky data out.

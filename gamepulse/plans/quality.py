@@ -149,7 +149,8 @@ def row_hash(df: DataFrame, columns: Sequence[str]) -> Column:
         dtype = df.schema[c].dataType
         value = F.round(F.col(c), 6) if isinstance(dtype, (DoubleType, FloatType)) else F.col(c)
         fields.append(value.alias(c))
-    text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    text = F.to_json(F.struct(*fields), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     return F.conv(F.substring(F.md5(text), 1, 16), 16, 10).cast("decimal(20,0)")
 
 

@@ -426,7 +426,7 @@ def class_distribution(metrics: DataFrame, health: DataFrame, report: DataFrame)
 def comebacks(recovery: DataFrame, metrics: DataFrame) -> DataFrame:
     back = recovery.where(F.col("recovery_month").isNotNull()).join(
         metrics.select("steam_app_id", "launch_peak", "latest_players"), "steam_app_id")
-    latest_vs = F.col("latest_players") / F.col("launch_peak")
+    latest_vs = F.try_divide("latest_players", "launch_peak")  # null for a launch without players
     points = back.select(
         "steam_app_id", "launch_peak", (latest_vs >= 1).alias("now_at_or_above_peak"),
         F.explode(F.array(
@@ -434,7 +434,7 @@ def comebacks(recovery: DataFrame, metrics: DataFrame) -> DataFrame:
             F.struct(F.lit("latest").alias("point"), F.col("latest_players").alias("players")))).alias("p"))
     count = scalar(back.agg(F.count_if(latest_vs >= 1)))
     return points.select(
-        "steam_app_id", "p.point", "p.players", (F.col("p.players") / F.col("launch_peak")).alias("vs_peak"),
+        "steam_app_id", "p.point", "p.players", F.try_divide("p.players", "launch_peak").alias("vs_peak"),
         "now_at_or_above_peak", count.alias("comeback_count_at_peak"))
 
 

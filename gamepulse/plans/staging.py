@@ -305,7 +305,8 @@ def load_node_results(build_results: DataFrame, not_before=None) -> DataFrame:
         F.from_json("results", schemas.NODE_RESULTS).alias("results"),
     )
     if not_before is not None:
-        docs = docs.where(parse_instant("m.invocation_started_at") >= F.lit(not_before).cast("timestamp"))
+        started = F.coalesce(parse_instant("m.invocation_started_at"), parse_instant("m.generated_at"))
+        docs = docs.where(started >= F.lit(not_before).cast("timestamp"))
     nodes = docs.select(
         F.col("m.invocation_id").alias("invocation_id"), "run_id",
         parse_instant("m.generated_at").alias("generated_at"),

@@ -34,7 +34,7 @@ from gamepulse.plans import (
     staging,
 )
 from gamepulse.plans.scope import active_games
-from gamepulse.session import completed_subfolders, new_work_folder, shared_folder_or_none
+from gamepulse.session import completed_subfolders, folder_state, new_work_folder, shared_folder_or_none
 from gamepulse.sources.raw import RawTables
 
 DEFAULT_AS_OF = dt.datetime(2026, 11, 1, 0, 0, 0)
@@ -66,8 +66,8 @@ class Warehouse:
 
     @classmethod
     def shared(cls, spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Warehouse:
-        """One materialised warehouse per (session, raw folder, as_of)."""
-        key = (spark.sparkContext.applicationId, root.rstrip("/"), as_of)
+        """One materialised warehouse per session, ``as_of`` and state of the raw folder's files."""
+        key = (spark.sparkContext.applicationId, root.rstrip("/"), as_of, folder_state(spark, root))
         if key not in _SHARED:
             _SHARED[key] = cls(spark, root, as_of, materialize=True)
         return _SHARED[key]

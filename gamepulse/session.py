@@ -95,3 +95,20 @@ def completed_subfolders(spark: SparkSession, path: str) -> list[str]:
         if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(sub, "_SUCCESS")):
             done.append(sub.toString())
     return sorted(done)
+
+
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and hold a finished Spark write, sorted."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(marker) or [])
+
+
+def folder_state(spark: SparkSession, path: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and newest change of everything directly in a folder; differs once new files land."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return ()
+    return tuple(sorted((entry.getPath().getName(), fs.getContentSummary(entry.getPath()).getLength(),
+                         entry.getModificationTime()) for entry in fs.listStatus(folder)))

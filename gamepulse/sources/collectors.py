@@ -185,7 +185,7 @@ def unwrap_responses(responses: DataFrame, kind: str) -> DataFrame:
         rows = F.when(good, 1).otherwise(0)
     elif kind == "counts":
         parsed = responses.withColumn("_body", F.from_json("body", COUNT_BODY))
-        good = F.col("_body").isNotNull()
+        good = F.col("_body.response").isNotNull()  # a body that is no JSON has none
         record = F.when(good, F.to_json(F.struct(F.col("steam_app_id").alias("appid"),
                                                  F.col("_body.response.player_count").alias("player_count"),
                                                  F.col("fetched_at_utc").alias("recorded_at"))))

@@ -39,6 +39,12 @@ def test_rank_matches_window_rank(spark):
     data = [(rnd.choice(["a", "b", None]), rnd.choice([None, float(rnd.randint(0, 30))])) for _ in range(3000)]
     df = spark.createDataFrame([(i, *d) for i, d in enumerate(data)], "i int, tier string, t double")
     got = rows(rank_desc(df, ["tier"], "t", "r"), "i")
+    assert len(got) == len(data)
     for tier in ("a", "b", None):
         part = [r for r in got if r["tier"] == tier]
         assert [r["r"] for r in part] == _brute_rank_desc([r["t"] for r in part])
+
+
+def test_median_of_equal_values_and_of_the_null_group(spark):
+    df = spark.range(200_000).selectExpr("if(id % 2 = 0, 'x', null) g", "if(id < 199000, 0.0D, 1.0D) v")
+    assert {r["g"]: r["median"] for r in rows(exact_median(df, ["g"], "v"))} == {"x": 0.0, None: 0.0}

@@ -48,10 +48,6 @@ def test_status_ladder_order(spark):
     assert e["episode_status"] == "baseline_contaminated"
 
 
-def test_published_lift_formula(spark):
-    assert 3033.1 / 1719.9 - 1 == pytest.approx(0.7635, abs=5e-5)
-
-
 def test_daily_index_reproduces_lift(spark):
     start, end = D(2021, 3, 15), D(2021, 3, 21)
     values = [100.0 + i for i in range(14)] + [150.0, 160.0, 140.0, 155.0, 170.0, 165.0, 150.0] + [120.0] * 28
