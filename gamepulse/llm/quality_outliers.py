@@ -29,7 +29,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_rep
 WINDOW = 8
 
 #: The vector's parts, and the spread in each that is never held against a text.
-TOLERANCE = {"word_length": 0.12, "symbols": 0.10, "capitals": 0.12, "repeats": 0.15, "dup_lines": 0.15}
+TOLERANCE = {"word_length": 0.12, "symbols": 0.05, "capitals": 0.12, "repeats": 0.15, "dup_lines": 0.15}
 PARTS = list(TOLERANCE)
 PAIRS = list(combinations_with_replacement(range(len(PARTS)), 2))
 #: Cells per part: at most LEVELS ** len(PARTS) cells per group.

@@ -41,6 +41,7 @@ mujeres hombres
 mujer hombre
 musulmanes cristianos judíos
 """
+NAMED = set(IDENTITY_TERMS.split())
 LETTERS = re.compile(r"[^\W\d_]+")
 #: Besides whole words, their first letters count, so that inflected forms of a word share a weight.
 STEMS = (4, 5, 6)
@@ -49,11 +50,13 @@ LEAST_TEXTS = 4
 
 
 def features(text: str) -> str:
-    """The text's distinct lower-case words and stems; a stem ends in a dash."""
+    """The text's distinct lower-case words and stems; a stem ends in a dash.
+
+    Identity terms have no stems, which would carry a weight that swapping the terms can't reach.
+    """
     words = set(LETTERS.findall(text.lower()))
-    for size in STEMS:
-        words |= {word[:size] + "-" for word in words if len(word) > size and word[-1] != "-"}
-    return " ".join(words)
+    inflected = words - NAMED
+    return " ".join(words.union(*[{word[:size] + "-" for word in inflected if len(word) > size} for size in STEMS]))
 
 
 def distinct_words(texts: list[str]) -> list[np.ndarray]:
