@@ -7,9 +7,12 @@ evaluation instant is 2026-11-01 00:00 UTC, which the raw data ends before.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gamepulse.plans import build, monitoring, quality, serving
+from gamepulse.plans import activity, build, monitoring, quality, serving
 from gamepulse.plans.scope import active_games as _active_games
 from gamepulse.plans.warehouse import Warehouse
 from gamepulse.session import new_work_folder, output_root
@@ -102,6 +105,16 @@ def daily_prices(spark: SparkSession, root: str) -> DataFrame:
     return _w(spark, root).daily_prices
 
 
+def lowest_price_daily(spark: SparkSession, root: str) -> DataFrame:
+    return _w(spark, root).lowest_price_daily
+
+
+def monthly_source_agreement(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return activity.monthly_source_agreement(w.daily_activity, w.stage_monthly_scrape, w.stage_monthly_archive,
+                                             w.dim_game)
+
+
 def discount_episodes(spark: SparkSession, root: str) -> DataFrame:
     return _w(spark, root).discount_episodes
 
@@ -220,6 +233,11 @@ def surge_rate_by_depth(spark: SparkSession, root: str) -> DataFrame:
     return serving.surge_rate_by_depth(_w(spark, root).market_anomalies)
 
 
+def headline_sensitivity(spark: SparkSession, root: str) -> DataFrame:
+    w = _w(spark, root)
+    return serving.headline_sensitivity(w.discount_report, w.market_anomalies)
+
+
 def anomaly_summary(spark: SparkSession, root: str) -> DataFrame:
     return serving.anomaly_summary(_w(spark, root).market_anomalies)
 
@@ -364,6 +382,25 @@ def table_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     return quality.table_fingerprint(w.tables(), w.FINGERPRINTED, w.as_of)
 
 
+def fingerprint_diff(spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2026, 10, 29),
+                     renames: dict[str, str] | None = None) -> DataFrame:
+    """What the rows that landed from ``since`` on changed: a build without them compared with one of
+    everything. Both fingerprint runs are stored, so later ones can be compared with them too.
+
+    The monitoring tables report on every run anew and are fingerprinted for the later build only.
+    """
+    now = _w(spark, root)
+    earlier = Warehouse(spark, root, now.as_of, materialize=True, landed_before=since)
+    runs = []
+    for w, names in ((earlier, build.COMPARED_TABLES), (now, build.COMPARED_TABLES + build.MONITORING_TABLES)):
+        run = quality.table_fingerprint({name: getattr(w, name) for name in names},
+                                        [quality.FingerprintSpec(name) for name in names], cutoff=None)
+        folder = f"{output_root(spark)}/fingerprints/{uuid.uuid4().hex}"
+        run.write.parquet(folder)
+        runs.append(spark.read.parquet(folder))
+    return quality.diff_fingerprints(*runs, renames)
+
+
 def duplicate_audit(spark: SparkSession, root: str) -> DataFrame:
     r = _w(spark, root).raw
     return quality.duplicate_audit(r.live_readings, r.backfill_readings, r.price_history, r.user_reviews,

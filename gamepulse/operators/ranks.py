@@ -88,6 +88,55 @@ def exact_median(df: DataFrame, groups: Sequence[str], value: str, out: str = "m
     return mids.select(*groups, median.cast("double").alias(out))
 
 
+# Sketch quantiles that cut a group from its middle outwards.
+_MIDDLE_CUTS = sorted(0.5 + side * width for side in (-1, 1) for width in (_BAND, 0.003, 0.03, 0.3))
+
+
+def medians_without(df: DataFrame, groups: Sequence[str], owner: str, value: str) -> DataFrame:
+    """Per group and owner: ``observations``, the group's median ``value_all`` and ``value_without``, its
+    median without the owner's rows (null if none is left). Rows with a null value are ignored.
+
+    Leaving out k rows moves the median by at most k places. So the places around a group's middle, as
+    many as its largest owner has rows, answer for every owner. One owner's rows must fit in memory.
+    """
+    data = df.where(F.col(value).isNotNull()).select(*groups, owner, value)
+    own = data.groupBy(*groups, owner).agg(F.sort_array(F.collect_list(value)).alias("_own"))
+    sizes = own.groupBy(*groups).agg(F.sum(F.size("_own")).alias("_n"), F.max(F.size("_own")).alias("_most"))
+    sizes = sizes.select(*groups, "_n", F.floor((F.col("_n") - F.col("_most") - 1) / 2).alias("_from"),
+                         F.floor((F.col("_n") + F.col("_most")) / 2).alias("_to"))
+
+    # Slots of values between the cuts; only those that hold one of the wanted places are looked at closely.
+    cuts = data.groupBy(*groups).agg(F.percentile_approx(value, _MIDDLE_CUTS, ACCURACY).alias("_cuts"))
+    slotted = join_groups(data, cuts, groups).withColumn(
+        "_slot", F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))).drop("_cuts")
+    in_order = Window.partitionBy(*groups).orderBy("_slot")
+    slots = slotted.groupBy(*groups, "_slot").agg(F.count(F.lit(1)).alias("_rows"))
+    slots = join_groups(slots.withColumn("_end", F.sum("_rows").over(in_order)), sizes, groups)
+    slots = slots.where((F.col("_end") > F.col("_from")) & (F.col("_end") - F.col("_rows") <= F.col("_to")))
+    near = join_groups(slotted, slots, [*groups, "_slot"]).groupBy(*groups, "_slot", value).agg(
+        F.count(F.lit(1)).alias("_times"), *[F.first(c).alias(c) for c in ("_n", "_from", "_to", "_end", "_rows")])
+    until = (F.col("_end") - F.col("_rows")
+             + F.sum("_times").over(Window.partitionBy(*groups, "_slot").orderBy(value)))
+    copies = F.least(until, F.col("_to") + 1) - F.greatest(until - F.col("_times"), F.col("_from"))
+    middle = near.withColumn("_copies", copies.cast("int")).where("_copies > 0").groupBy(*groups).agg(
+        F.first("_n").alias("_n"), F.greatest(F.first("_from"), F.lit(0)).alias("_from"),
+        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct(value, "_copies"))),
+                              lambda entry: F.array_repeat(entry[value], entry["_copies"]))).alias("_middle"))
+
+    def median(left: Column, removed: Column) -> Column:
+        def at(place: Column) -> Column:
+            # Every removed value up to the one found so far moves the place on by one.
+            start = (F.floor(place) - F.col("_from")).cast("int")
+            moved = F.aggregate(removed, start, lambda pos, gone: pos + (
+                gone <= F.get("_middle", pos)).cast("int"))
+            return F.get("_middle", moved)
+        return F.when(left > 0, (at((left - 1) / 2) + at(left / 2)) / 2).cast("double")
+
+    nothing = F.slice("_own", 1, 0)
+    return join_groups(own, middle, groups).select(
+        *groups, owner, F.size("_own").cast("bigint").alias("observations"),
+        median(F.col("_n"), nothing).alias("value_all"),
+        median(F.col("_n") - F.size("_own"), F.col("_own")).alias("value_without"))
 
 
 RANK_BUCKETS = 256

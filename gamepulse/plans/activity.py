@@ -70,3 +70,28 @@ def monthly_activity(scrape: DataFrame, archive: DataFrame, dim: DataFrame) -> D
         "game_key", "steam_app_id", "activity_month", "avg_players", "peak_players", "gain",
         "gain_percent", "source", F.lit(MONTHLY).alias("data_resolution"),
     )
+
+
+def monthly_source_agreement(daily: DataFrame, scrape: DataFrame, archive: DataFrame, dim: DataFrame) -> DataFrame:
+    """Monthly averages of one game as its own readings, the scraped table and the archive give them.
+
+    Only months with at least two averages are compared. ``spread`` is the largest over the smallest;
+    sources that measure the same thing stay close to 1. Of repeated months the smallest average counts.
+    """
+    keys = ["steam_app_id", "activity_month"]
+    complete = daily.where("is_complete").withColumn("activity_month", F.trunc("activity_date", "month").cast("date"))
+    own = complete.groupBy(*keys).agg(*[
+        column for label, resolution in (("five_minute", FIVE_MIN), ("hourly", HOURLY)) for column in (
+            F.avg(F.when(F.col("data_resolution") == resolution, F.col("avg_players"))).alias(f"{label}_avg"),
+            F.count_if(F.col("data_resolution") == resolution).alias(f"{label}_days"))])
+    published = (scrape.select(*keys, F.col("avg_players").alias("scrape_avg"))
+                 .unionByName(archive.select(*keys, F.col("avg_players").alias("archive_avg")), allowMissingColumns=True)
+                 .where(F.col("activity_month").isNotNull())
+                 .groupBy(*keys).agg(F.min("scrape_avg").alias("scrape_avg"), F.min("archive_avg").alias("archive_avg")))
+    both = own.join(published, keys, "full_outer").join(dim.select("steam_app_id"), "steam_app_id", "left_semi")
+    averages = ["five_minute_avg", "hourly_avg", "scrape_avg", "archive_avg"]
+    known = F.array_compact(F.array(*averages))
+    return both.where(F.size(known) >= 2).select(
+        *keys, "five_minute_avg", F.coalesce("five_minute_days", F.lit(0)).alias("five_minute_days"),
+        "hourly_avg", F.coalesce("hourly_days", F.lit(0)).alias("hourly_days"), "scrape_avg", "archive_avg",
+        F.try_divide(F.greatest(*averages), F.least(*averages)).alias("spread"))

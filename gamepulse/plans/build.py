@@ -116,6 +116,11 @@ SNAPSHOT_TABLES = [
 ]
 SNAPSHOT_VERSION = "1"
 
+# Tables that fingerprint runs of two builds compare, and those that only describe the latest runs.
+MONITORING_TABLES = ["ingestion_completeness", "stage_ingestion_log", "stage_flow_runs"]
+COMPARED_TABLES = [name for name in [*SNAPSHOT_TABLES, "fact_critic_reviews", *dict(LAYERS)["staging"]]
+                   if name not in MONITORING_TABLES]
+
 
 def _snapshot_view(w: Warehouse, name: str) -> DataFrame:
     df = getattr(w, name)

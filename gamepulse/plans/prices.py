@@ -79,3 +79,31 @@ def discount_episodes(prices: DataFrame) -> DataFrame:
         F.lag("episode_end").over(w).alias("prev_episode_end"),
         F.lead("episode_start").over(w).alias("next_episode_start"),
     )
+
+
+def lowest_price_daily(events: DataFrame, dim: DataFrame, as_of=DEFAULT_AS_OF, main_shop: int = MAIN_SHOP) -> DataFrame:
+    """Each game's lowest price over all shops per day, who offers it, and the lowest price so far.
+
+    A shop's price is that of its latest event up to the end of the day and holds through ``as_of``.
+    Events without a price say nothing; of events at the same instant the lowest price counts. What is
+    gathered per game and day is one entry per shop.
+    """
+    priced = events.where(F.col("price").isNotNull()).withColumn("event_day", F.to_date("event_at"))
+    priced = priced.where(F.col("event_day") <= _as_of(as_of)).join(
+        dim.select("steam_app_id"), "steam_app_id", "left_semi")
+    last_of_day = best_per_key(priced, ["steam_app_id", "shop_id", "event_day"],
+                               rank=[F.col("event_at"), -F.col("price")], keep=["price"])
+    nxt = F.lead("event_day").over(Window.partitionBy("steam_app_id", "shop_id").orderBy("event_day"))
+    valid_to = F.coalesce(F.date_sub(nxt, 1), _as_of(as_of))
+    days = last_of_day.withColumn("valid_to", valid_to).select(
+        "steam_app_id", "shop_id", "price",
+        F.explode(day_sequence(F.col("event_day"), F.col("valid_to"))).alias("price_date"))
+    per_day = days.groupBy("steam_app_id", "price_date").agg(
+        F.min("price").alias("lowest_price"), F.count(F.lit(1)).alias("shop_count"),
+        F.max(F.when(F.col("shop_id") == main_shop, F.col("price"))).alias("main_price"),
+        F.sort_array(F.collect_list(F.struct("shop_id", "price"))).alias("_offers"))
+    cheapest = F.filter("_offers", lambda offer: offer["price"] == F.col("lowest_price"))
+    so_far = Window.partitionBy("steam_app_id").orderBy("price_date").rowsBetween(Window.unboundedPreceding, 0)
+    return per_day.select(
+        "steam_app_id", "price_date", "lowest_price", F.transform(cheapest, lambda o: o["shop_id"]).alias("shops_at_lowest"),
+        "shop_count", "main_price", F.min("lowest_price").over(so_far).alias("record_low"))

@@ -155,12 +155,13 @@ def row_hash(df: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def table_fingerprint(tables: Mapping[str, DataFrame], specs: Sequence[FingerprintSpec],
-                      cutoff=dt.datetime(2026, 11, 1), exclude_ids: Sequence[int] = ()) -> DataFrame:
-    """Order-free, duplicate-sensitive row count and content hash per table."""
+                      cutoff: dt.datetime | None = dt.datetime(2026, 11, 1),
+                      exclude_ids: Sequence[int] = ()) -> DataFrame:
+    """Order-free, duplicate-sensitive row count and content hash per table; without ``cutoff``, of all rows."""
     out = None
     for spec in specs:
         df = tables[spec.table]
-        if spec.time_column:
+        if spec.time_column and cutoff is not None:
             tcol = F.col(spec.time_column)
             limit = F.lit(cutoff).cast("timestamp")
             is_date = df.schema[spec.time_column].dataType.typeName() == "date"
@@ -178,15 +179,15 @@ def table_fingerprint(tables: Mapping[str, DataFrame], specs: Sequence[Fingerpri
 
 def diff_fingerprints(before: DataFrame, after: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Tables added, removed, or changed in row count or content between two fingerprint runs."""
-    b = before
+    new_name = F.col("table_name")
     for old, new in (renames or {}).items():
-        b = b.withColumn("table_name", F.when(F.col("table_name") == old, new).otherwise(F.col("table_name")))
-    joined = b.alias("b").join(after.alias("a"), "table_name", "full_outer")
+        new_name = F.when(F.col("table_name") == old, new).otherwise(new_name)
+    joined = before.withColumn("table_name", new_name).alias("b").join(after.alias("a"), "table_name", "full_outer")
     change = (F.when(F.col("b.rows").isNull(), "added").when(F.col("a.rows").isNull(), "removed")
-              .when(~F.col("b.rows").eqNullSafe(F.col("a.rows")), "count_changed")
-              .when(~F.col("b.fingerprint").eqNullSafe(F.col("a.fingerprint")), "content_changed"))
-    return joined.select("table_name", F.col("b.rows").alias("rows_before"), F.col("a.rows").alias("rows_after"),
-                         change.alias("change")).where(F.col("change").isNotNull())
+              .when(F.col("b.rows") != F.col("a.rows"), "rows")
+              .when(F.col("b.fingerprint") != F.col("a.fingerprint"), "content"))
+    return joined.select("table_name", change.alias("change"), F.col("b.rows").alias("rows_before"),
+                         F.col("a.rows").alias("rows_after")).where(F.col("change").isNotNull())
 
 
 # ---- duplicate audit ------------------------------------------------------------------------

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamepulse.operators.calendar import day_sequence
-from gamepulse.operators.ranks import exact_median, middle_items
+from gamepulse.operators.ranks import exact_median, medians_without, middle_items
 from gamepulse.operators.scalars import scalar, single_row
 from gamepulse.plans.activity import complete_fine_days
 from gamepulse.plans.discounts import NO_LIFT_BELOW, clean_episodes
@@ -133,15 +133,21 @@ def baseline_spread(metrics: DataFrame, report: DataFrame, trend: DataFrame) ->
     return out
 
 
-def surge_rate_by_depth(market: DataFrame) -> DataFrame:
-    """Rate of own surges on days without discount, with a shallow and with a deep discount."""
+def surge_days(market: DataFrame) -> DataFrame:
+    """Scored days of games that were ever on sale: the day's discount bucket and whether the game surged
+    on its own."""
     with_sales = market.where(F.col("episode_start").isNotNull()).select("steam_app_id").distinct()
     scored = market.where(F.col("score_status") == "scored").join(with_sales, "steam_app_id", "left_semi")
     cut = F.coalesce(F.col("episode_max_cut"), F.lit(-1))
     bucket = F.when(cut <= 0, "none").when(cut <= 49, "under_50").otherwise("50_or_more")
     surge = F.col("is_anomaly") & (F.col("direction") == "spike") & ~F.col("is_market_wide")
-    per_bucket = scored.groupBy(bucket.alias("bucket")).agg(
-        F.count(F.lit(1)).alias("days"), F.count_if(surge).alias("surges"),
+    return scored.select("steam_app_id", bucket.alias("bucket"), surge.alias("surge"))
+
+
+def surge_rate_by_depth(market: DataFrame) -> DataFrame:
+    """Rate of own surges on days without discount, with a shallow and with a deep discount."""
+    per_bucket = surge_days(market).groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("days"), F.count_if("surge").alias("surges"),
     ).withColumn("rate", F.col("surges") / F.col("days"))
     ratio = per_bucket.agg(F.try_divide(
         F.max(F.when(F.col("bucket") == "50_or_more", F.col("rate"))),
@@ -149,6 +155,35 @@ def surge_rate_by_depth(market: DataFrame) -> DataFrame:
     return per_bucket.select("bucket", "days", "surges", "rate", scalar(ratio, "deep_vs_none").alias("deep_vs_none"))
 
 
+def headline_sensitivity(report: DataFrame, market: DataFrame) -> DataFrame:
+    """How far each pooled headline figure hangs on one game: the figure with and without that game.
+
+    Only the game's rows are left out; whether a day is unusual or market-wide stays as it is.
+    """
+    figures = F.explode(F.array(*[F.struct(F.lit(name).alias("figure"), F.col(name).alias("lift"))
+                                  for name in ("lift_during", "lift_late_after")]))
+    lifts = medians_without(clean_episodes(report).select("steam_app_id", figures.alias("f"))
+                            .select("f.figure", "steam_app_id", "f.lift"), ["figure"], "steam_app_id", "lift")
+
+    # The surge ratio is made of four counts, so a game is left out by subtracting its own.
+    deep, none = F.col("bucket") == "50_or_more", F.col("bucket") == "none"
+    parts = {"deep_surges": deep & F.col("surge"), "deep_days": deep, "none_surges": none & F.col("surge"),
+             "none_days": none}
+    per_game = surge_days(market).groupBy("steam_app_id").agg(
+        F.count(F.lit(1)).alias("observations"), *[F.count_if(part).alias(name) for name, part in parts.items()])
+    totals = per_game.agg(F.struct(*[F.sum(name).alias(name) for name in parts]).alias("total"))
+
+    def ratio(count) -> Column:
+        return F.try_divide(F.try_divide(count("deep_surges"), count("deep_days")),
+                            F.try_divide(count("none_surges"), count("none_days")))
+
+    surges = per_game.withColumn("total", scalar(totals, "total")).select(
+        F.lit("surge_ratio").alias("figure"), "steam_app_id", "observations",
+        ratio(lambda name: F.col(f"total.{name}")).alias("value_all"),
+        ratio(lambda name: F.col(f"total.{name}") - F.col(name)).alias("value_without"))
+    return lifts.unionByName(surges)
+
+
 def anomaly_summary(market: DataFrame) -> DataFrame:
     flagged = market.where("is_anomaly")
     wide = F.col("is_market_wide")

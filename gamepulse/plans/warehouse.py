@@ -50,11 +50,12 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                 materialize: bool = False, store: str | None = None, layers: dict[str, str] | None = None):
+                 materialize: bool = False, store: str | None = None, layers: dict[str, str] | None = None,
+                 landed_before: dt.datetime | None = None):
         self.spark = spark
         # Every instant in the data is UTC and days are UTC days: pin the session zone.
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-        self.raw = RawTables(spark, root)
+        self.raw = RawTables(spark, root, landed_before)
         self.as_of = as_of
         self.as_of_day = (as_of - dt.timedelta(microseconds=1)).date()
         self.materialize = materialize or store is not None
@@ -207,6 +208,10 @@ class Warehouse:
             prices.daily_prices(self.stage_price_events, self.dim_game, self.as_of_day),
         )
 
+    @cached_property
+    def lowest_price_daily(self) -> DataFrame:
+        return prices.lowest_price_daily(self.stage_price_events, self.dim_game, self.as_of_day)
+
     @cached_property
     def discount_episodes(self) -> DataFrame:
         return self._keep("discount_episodes", prices.discount_episodes(self.daily_prices))

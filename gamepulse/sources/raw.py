@@ -7,25 +7,46 @@ folders with the file name as a column, one JSON document per file, and CSV.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from gamepulse.functions import parse_instant
 from gamepulse.sources import schemas
 
 
+# When a row of each collected table landed; the other tables are there from the start.
+LANDED_AT = {
+    "live_readings": "recorded_at", "backfill_readings": "ingested_at", "price_history": "fetched_at_utc",
+    "app_details": "fetched_at_utc", "user_reviews": "fetched_at", "critic_reviews": "fetched_at_utc",
+    "monthly_scrape": "fetched_at_utc", "ingestion_log": "run_timestamp",
+}
+
+
 class RawTables:
-    """Landed raw tables under ``root``, each read with its explicit schema."""
+    """Landed raw tables under ``root``, each read with its explicit schema.
+
+    With ``landed_before`` only what had landed before that instant is there, as an earlier build saw it.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, landed_before: dt.datetime | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.landed_before = landed_before
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.RAW_TABLES[name]).parquet(self.path(name))
+        rows = self.spark.read.schema(schemas.RAW_TABLES[name]).parquet(self.path(name))
+        if self.landed_before is None or name not in LANDED_AT:
+            return rows
+        landed = F.col(LANDED_AT[name])
+        if isinstance(rows.schema[LANDED_AT[name]].dataType, StringType):
+            landed = parse_instant(landed)
+        return rows.where(landed < F.lit(self.landed_before))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.RAW_TABLES:
