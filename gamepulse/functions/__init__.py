@@ -5,11 +5,8 @@ from gamepulse.functions.columns import (
     day_text,
     instant_text,
     md5_key,
-    month_start,
     parse_instant,
     parse_plain_number,
-    round_half_up,
-    whole_number_or_null,
 )
 
 __all__ = [
@@ -17,9 +14,6 @@ __all__ = [
     "day_text",
     "instant_text",
     "md5_key",
-    "month_start",
     "parse_instant",
     "parse_plain_number",
-    "round_half_up",
-    "whole_number_or_null",
 ]

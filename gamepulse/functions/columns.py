@@ -44,20 +44,6 @@ def parse_plain_number(c: Column | str) -> Column:
     return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.cast("double"))
 
 
-def whole_number_or_null(c: Column | str) -> Column:
-    """Text holding a whole number as INT, else null (scores such as 'tbd' or '')."""
-    return _col(c).try_cast("int")
-
-
-def round_half_up(c: Column | str, scale: int) -> Column:
-    """Round half away from zero (Spark's HALF_UP), as DOUBLE."""
-    return F.round(_col(c).cast("double"), scale)
-
-
-def month_start(c: Column | str) -> Column:
-    return F.trunc(_col(c), "month")
-
-
 def calendar_months_between(later: Column | str, earlier: Column | str) -> Column:
     """Whole calendar months from ``earlier`` to ``later`` (31 Jan to 1 Feb is one month)."""
     a, b = _col(later), _col(earlier)

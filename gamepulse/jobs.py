@@ -379,7 +379,7 @@ def data_test_suite(spark: SparkSession, root: str) -> DataFrame:
 
 def table_fingerprint(spark: SparkSession, root: str) -> DataFrame:
     w = _w(spark, root)
-    return quality.table_fingerprint(w.tables(), w.FINGERPRINTED, w.as_of)
+    return build.fingerprint_tables(w, cutoff=w.as_of)
 
 
 def fingerprint_diff(spark: SparkSession, root: str, since: dt.datetime = dt.datetime(2026, 10, 29),
@@ -393,8 +393,7 @@ def fingerprint_diff(spark: SparkSession, root: str, since: dt.datetime = dt.dat
     earlier = Warehouse(spark, root, now.as_of, materialize=True, landed_before=since)
     runs = []
     for w, names in ((earlier, build.COMPARED_TABLES), (now, build.COMPARED_TABLES + build.MONITORING_TABLES)):
-        run = quality.table_fingerprint({name: getattr(w, name) for name in names},
-                                        [quality.FingerprintSpec(name) for name in names], cutoff=None)
+        run = build.fingerprint_tables(w, names)
         folder = f"{output_root(spark)}/fingerprints/{uuid.uuid4().hex}"
         run.write.parquet(folder)
         runs.append(spark.read.parquet(folder))

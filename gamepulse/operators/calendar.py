@@ -13,9 +13,3 @@ from pyspark.sql import functions as F
 def day_sequence(start: Column, end: Column) -> Column:
     """All days from ``start`` to ``end`` inclusive; empty when start is after end or either is null."""
     return F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
-
-
-def date_spine(df: DataFrame, key: str, day: str, through: Column, out: str = "day") -> DataFrame:
-    """Every day from each key's first ``day`` through ``through`` inclusive."""
-    first = df.groupBy(key).agg(F.min(day).alias("_first"))
-    return first.select(key, F.explode(day_sequence(F.col("_first"), through)).alias(out))

@@ -13,6 +13,7 @@ import datetime as dt
 import json
 import time
 import uuid
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.plans import quality
 from gamepulse.plans.warehouse import DEFAULT_AS_OF, Warehouse
-from gamepulse.session import output_root
+from gamepulse.session import completed_subfolders, output_root
 
 # Warehouse tables by layer, in build order.
 LAYERS: list[tuple[str, list[str]]] = [
@@ -52,10 +53,9 @@ def full_refresh_build(spark: SparkSession, raw_root: str, root: str | None = No
     """Rebuild the warehouse; returns one row per written table: layer, table_name, rows.
 
     Layers are built in order; the tables of one layer are built by ``threads`` concurrent Spark jobs
-    (a table shared by several of them is written once). Staging tables are also registered as
-    temporary views under their names. After the tables, the data test suite runs over them and its
-    results are written; the build's node results (one per table and per test) are written as this
-    build's records.
+    (a table shared by several of them is written once). After the tables, the data test suite runs over
+    them and its results are written; the build's node results (one per table and per test) are written
+    as this build's records. Last, the build becomes the current one, whose tables SQL finds by name.
     """
     root = (root or output_root(spark)).rstrip("/")
     build_id = build_id or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
@@ -78,8 +78,6 @@ def full_refresh_build(spark: SparkSession, raw_root: str, root: str | None = No
             if layer == "observability" and not with_observability:
                 continue
             for layer_name, name, n, seconds in pool.map(lambda t, lay=layer: build_table(lay, t), names):
-                if layer_name == "staging":
-                    spark.read.parquet(w.locations[name]).createOrReplaceTempView(name)
                 written.append((layer_name, name, n))
                 nodes.append((f"model.warehouse.{name}", "success", seconds, n))
     tables = {name: spark.read.parquet(w.locations[name]) for _, name, _ in written}
@@ -90,9 +88,35 @@ def full_refresh_build(spark: SparkSession, raw_root: str, root: str | None = No
         status = "pass" if r.status == "pass" else ("warn" if r.status == "warn" else "fail")
         nodes.append((f"test.warehouse.{r.rule_id}", status, 0.0, int(r.failures)))
     record_node_results(spark, root, build_id, started, nodes)
+    publish_build(spark, root, build_id, [(layer, name, w.locations[name]) for layer, name, _ in written])
+    open_current_build(spark, root)
     return spark.createDataFrame(written, "layer string, table_name string, rows bigint")
 
 
+def publish_build(spark: SparkSession, root: str, build_id: str, tables: list[tuple[str, str, str]]) -> None:
+    """Make a finished build the current one: a list of its (layer, table_name, path), written as one file.
+
+    Readers see the old build's tables or the new one's, never some of each.
+    """
+    now = dt.datetime.now(dt.timezone.utc)
+    spark.createDataFrame(tables, "layer string, table_name string, path string").coalesce(1).write.parquet(
+        f"{root}/current/{now:%Y%m%dT%H%M%S%f}-{build_id}")
+
+
+def open_current_build(spark: SparkSession, root: str | None = None) -> list[str]:
+    """Register every table of the current build as a temporary view; returns the names.
+
+    After it, ``spark.sql("SELECT * FROM activity_health")`` reads the newest finished build under ``root``.
+    """
+    published = completed_subfolders(spark, f"{(root or output_root(spark)).rstrip('/')}/current")
+    if not published:
+        raise FileNotFoundError("no finished build to open; run full_refresh_build first")
+    tables = spark.read.parquet(published[-1]).collect()
+    for table in tables:
+        spark.read.parquet(table.path).createOrReplaceTempView(table.table_name)
+    return sorted(table.table_name for table in tables)
+
+
 def record_node_results(spark: SparkSession, root: str, build_id: str, started: dt.datetime,
                         nodes: list[tuple]) -> None:
     """Write this build's node results as one results document, in the shape builds record them."""
@@ -118,6 +142,7 @@ SNAPSHOT_VERSION = "1"
 
 # Tables that fingerprint runs of two builds compare, and those that only describe the latest runs.
 MONITORING_TABLES = ["ingestion_completeness", "stage_ingestion_log", "stage_flow_runs"]
+BUILT_TABLES = [name for _, names in LAYERS for name in names]
 COMPARED_TABLES = [name for name in [*SNAPSHOT_TABLES, "fact_critic_reviews", *dict(LAYERS)["staging"]]
                    if name not in MONITORING_TABLES]
 
@@ -150,3 +175,20 @@ def publish_snapshot(spark: SparkSession, raw_root: str, root: str | None = None
         F.lit(json.dumps(dict(counts))).alias("row_counts"))
     manifest.coalesce(1).write.json(f"{out}/_manifest")
     return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+# The column that says when a row happened, for tables whose newest rows a comparison may leave out.
+TIME_COLUMNS = {
+    "stage_player_readings": "recorded_at", "fact_player_readings": "recorded_at", "daily_activity": "activity_date",
+    "monthly_activity": "activity_month", "daily_prices": "price_date", "discount_episodes": "episode_start",
+    "stage_price_events": "event_at", "fact_price_events": "event_at", "fact_user_reviews": "review_created_at",
+    "fact_critic_reviews": "published_at",
+}
+
+
+def fingerprint_tables(w: Warehouse, names: Sequence[str] = BUILT_TABLES, cutoff: dt.datetime | None = None,
+                       exclude_ids: Sequence[int] = ()) -> DataFrame:
+    """Row count and content hash of the named tables of a warehouse, by default of every built one."""
+    return quality.table_fingerprint(
+        {name: getattr(w, name) for name in names},
+        [quality.FingerprintSpec(name, TIME_COLUMNS.get(name)) for name in names], cutoff, exclude_ids)

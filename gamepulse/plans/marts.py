@@ -74,7 +74,3 @@ def fact_critic_reviews(reviews: DataFrame, dim: DataFrame) -> DataFrame:
         "game_key", "review_id", "steam_app_id", "published_at", "np_score", "score", "score_base",
         "outlet_name", "platform",
     )
-
-
-def with_day_key(df: DataFrame, name: str, day: str) -> DataFrame:
-    return df.withColumn(name, md5_key("steam_app_id", day_text(day)))

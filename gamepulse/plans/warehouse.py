@@ -29,7 +29,6 @@ from gamepulse.plans import (
     marts,
     monitoring,
     prices,
-    quality,
     serving,
     staging,
 )
@@ -73,8 +72,11 @@ class Warehouse:
             _SHARED[key] = cls(spark, root, as_of, materialize=True)
         return _SHARED[key]
 
-    def _keep(self, name: str, df: DataFrame) -> DataFrame:
-        """Materialise a shared model: a written table when a shared folder is configured, else a cache."""
+    def _keep(self, name: str, df: DataFrame, by: str | None = None) -> DataFrame:
+        """Materialise a shared model: a written table when a shared folder is configured, else a cache.
+
+        ``by`` names a column with few values; a filter on it then reads only the files of those values.
+        """
         if not self.materialize:
             return df
         if self._store is None:
@@ -94,9 +96,9 @@ class Warehouse:
                 path = finished[0]
             else:
                 path = f"{table_dir}/attempt-{uuid.uuid4().hex[:12]}"
-                df.write.parquet(path)
+                (df.write.partitionBy(by) if by else df.write).parquet(path)
             self.locations[name] = path
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
     # ---- staging ---------------------------------------------------------------------------
     @cached_property
@@ -162,7 +164,7 @@ class Warehouse:
     def fact_player_readings(self) -> DataFrame:
         return self._keep(
             "fact_player_readings",
-            marts.fact_player_readings(self.stage_player_readings, self.dim_game),
+            marts.fact_player_readings(self.stage_player_readings, self.dim_game), by="data_resolution",
         )
 
     @cached_property
@@ -336,20 +338,8 @@ class Warehouse:
 
     # ---- quality ---------------------------------------------------------------------------
     def tables(self) -> dict[str, DataFrame]:
-        """The built tables by name, as the data test suite and fingerprints read them."""
+        """The built tables by name, as the data test suite reads them."""
         names = ["dim_game", "fact_player_readings", "daily_activity", "monthly_activity", "daily_prices",
                  "discount_episodes", "fact_price_events", "fact_user_reviews", "fact_critic_reviews",
                  "discount_effect", "activity_health", "anomaly_scores"]
         return {n: getattr(self, n) for n in names}
-
-    FINGERPRINTED = [
-        quality.FingerprintSpec("dim_game"),
-        quality.FingerprintSpec("fact_player_readings", "recorded_at"),
-        quality.FingerprintSpec("daily_activity", "activity_date"),
-        quality.FingerprintSpec("monthly_activity", "activity_month"),
-        quality.FingerprintSpec("daily_prices", "price_date"),
-        quality.FingerprintSpec("discount_episodes", "episode_start"),
-        quality.FingerprintSpec("fact_price_events", "event_at"),
-        quality.FingerprintSpec("fact_user_reviews", "review_created_at"),
-        quality.FingerprintSpec("fact_critic_reviews", "published_at"),
-    ]

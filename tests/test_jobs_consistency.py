@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against brute force computed in Python, exact round trips,
+"""Reports checked against brute force computed in Python, exact round trips,
 or the batch model they must equal."""
 
 import math
@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gamepulse import jobs
-from gamepulse.plans.build import LAYERS
+from gamepulse.plans.build import LAYERS, open_current_build
 
 
 @pytest.fixture(scope="module")
@@ -61,6 +61,8 @@ def test_build_rows_equal_the_queries(spark, small):
     assert set(built) == {name for _, names in LAYERS for name in names}
     for name, (layer, n) in built.items():
         assert getattr(jobs, name)(spark, small).count() == n, name
+    assert set(open_current_build(spark)) == set(built)
+    assert spark.sql("SELECT count(*) FROM activity_health").first()[0] == built["activity_health"][1]
 
 
 def test_snapshot_keeps_private_and_bulky_rows_out(spark, small):
