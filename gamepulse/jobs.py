@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,8 +25,8 @@ def _w(spark: SparkSession, root: str) -> Warehouse:
 
 
 # ---- staging ---------------------------------------------------------------------------------
-def active_games(spark: SparkSession, root: str) -> DataFrame:
-    return _active_games(_w(spark, root).raw.tracked_games)
+def active_games(spark: SparkSession, root: str, requested: Sequence[int] | None = None) -> DataFrame:
+    return _active_games(_w(spark, root).raw.tracked_games, requested)
 
 
 def stage_player_readings(spark: SparkSession, root: str) -> DataFrame:

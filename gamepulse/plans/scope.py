@@ -13,7 +13,7 @@ ACTIVE_FLAGS = ["true", "1", "yes"]
 
 
 def active_flag(col: str = "is_active"):
-    flag = F.lower(F.trim(F.col(col)))
+    flag = F.lower(F.regexp_replace(col, r"^\s+|\s+$", ""))
     return F.coalesce(flag.isin(ACTIVE_FLAGS) | (flag == ""), F.lit(True))
 
 

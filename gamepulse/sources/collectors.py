@@ -136,10 +136,7 @@ def extract_html_tables(pages: DataFrame, headers: Sequence[str] = tuple(MONTHLY
     status = (F.when((F.col("http_status") == 403) | F.col("html").contains(CHALLENGE_TEXT), "blocked")
               .when(F.col("http_status") == 404, "not_found")
               .when(F.size("_tables") != 1, "failed").when(head != expected, "failed").otherwise("success"))
-    error = (F.when(status != "failed", F.lit(None).cast("string"))
-             .when(F.size("_tables") != 1,
-                   F.concat(F.lit("expected 1 table, found "), F.size("_tables").cast("string")))
-             .otherwise(F.concat(F.lit("unexpected columns: "), F.array_join(head, ", "))))
+    error = F.when(status == "failed", F.when(F.size("_tables") != 1, "table_count").otherwise("table_header"))
     judged = found.select("*", status.alias("page_status"), error.alias("error"), first.alias("_table"))
     body_rows = F.regexp_extract_all("_table", F.lit(r"(?is)<tr\b[^>]*>(.*?)</tr>"), 1)
     ok = judged.where(F.col("page_status") == "success").select(
@@ -301,5 +298,5 @@ def resolve_ids(active: DataFrame, overrides: DataFrame, lookups: DataFrame, sou
     )
     counts = resolved.groupBy("status").agg(F.count(F.lit(1)).alias("games_with_status"))
     # One row per distinct status: a tiny table joined back by broadcast.
-    return resolved.join(F.broadcast(counts), "status").select(
+    return resolved.join(counts, "status").select(
         "steam_app_id", "source_game_id", "status", "from_override", "games_with_status")

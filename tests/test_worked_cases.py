@@ -1,10 +1,11 @@
-"""Small cases worked out by hand for reviews, sentiment and activity health."""
+"""Small cases worked out by hand for the scope list, reviews, sentiment and activity health."""
 
 import json
 
+import pytest
 from helpers import D, T, rows
 
-from gamepulse.plans import health, serving, staging
+from gamepulse.plans import health, scope, serving, staging
 
 
 def review(ident, **values):
@@ -59,3 +60,13 @@ def test_health_keeps_every_game(spark):
         (1, "stable", False, 2), (2, "growing", False, 1), (3, "declining", True, 1), (4, "too_recent", True, None),
         (5, "insufficient_history", True, None), (6, "no_monthly_data", True, None)]
     assert [r["months_in_window"] for r in found] == [12, 12, 9, 1, None, None]
+
+
+def test_requested_games_must_be_active(spark):
+    tracked = spark.createDataFrame([(1, "a ", "\tYes\n", None), (2, "b", "no", None), (3, "c", None, "x")],
+                                    "steam_app_id bigint, game_name string, is_active string, release_context string")
+    assert [r["is_active"] for r in rows(scope.active_games(tracked), "steam_app_id")] == [True, False, True]
+    assert [r["steam_app_id"] for r in rows(scope.active_games(tracked, [3, 1]), "steam_app_id")] == [1, 3]
+    for bad in (2, 9):
+        with pytest.raises(ValueError, match=str(bad)):
+            scope.active_games(tracked, [1, bad])
