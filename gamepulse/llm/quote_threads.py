@@ -1,10 +1,11 @@
 """Conversations from messages that quote one another.
 
 Mail and forum replies repeat what they answer behind ``>`` marks, one more for each level. Each message
-is parsed into its own text and the passages it quotes by level. The nearest quoted passage, with the one
-that it answers in turn, is normalised and hashed; so is every message's own text with what it answers.
-Equal hashes link a reply to its original. Following the links gives each message its conversation and
-its place there, and the texts are left without quotes.
+is cut into runs of lines at one level, and those into paragraphs. Runs and paragraphs are normalised and
+hashed. Equal hashes link what a reply quotes to the messages that say it, so a quote may be whole,
+trimmed to some paragraphs, or taken from several messages. What a passage answers in turn only chooses
+between messages that say the same. Following the links gives each message its conversation and its
+place there, and the texts are left without quotes.
 
 All steps are joins and column functions. No conversation is gathered in one task: links are followed
 by doubling their length, in as many rounds as the logarithm of the longest conversation.
@@ -12,12 +13,17 @@ by doubling their length, in as many rounds as the logarithm of the longest conv
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamepulse.llm.common import written
+from gamepulse.llm.components import components
 
 MARKS = r"^(?:[ \t]?>)+[ \t]?"
+#: Characters that stand around runs of the first, second and any deeper quote level.
+LEVELS = "\x01\x02\x03"
 
 
 def quote_level(line: Column) -> Column:
@@ -26,10 +32,9 @@ def quote_level(line: Column) -> Column:
     return F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit("")))
 
 
-def lines_at(text: Column, level: int) -> Column:
-    """The text's lines at one quote level, without their marks."""
-    chosen = F.filter(F.split(text, "\n"), lambda line: quote_level(line) == level)
-    return F.array_join(F.transform(chosen, lambda line: F.regexp_replace(line, MARKS, "")), "\n")
+def own_text(text: Column) -> Column:
+    """The text's lines without quote marks."""
+    return F.trim(F.array_join(F.filter(F.split(text, "\n"), lambda line: quote_level(line) == 0), "\n"))
 
 
 def normalised(text: Column) -> Column:
@@ -37,37 +42,117 @@ def normalised(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def passage_hash(passage: Column, answered: Column) -> Column:
-    """A hash of a passage with what it answers; null without a passage."""
-    text, before = normalised(passage), normalised(answered)
-    return F.when(text != "", F.struct(F.xxhash64(text, before).alias("hash"), F.length(text).alias("length")))
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def level_runs(text: Column) -> Column:
+    """The text's runs of lines at one quote level, without marks and between their level's characters."""
+    marked = F.translate(text, LEVELS, "")
+    for level, times in ((3, "{3,}"), (2, "{2}"), (1, "{1}")):
+        sign = LEVELS[level - 1]
+        marked = F.regexp_replace(marked, rf"(?md)^(?:[ \t]?>){times}[ \t]?([^\n]*)", f"{sign}$1{sign}")
+    for sign in LEVELS:
+        marked = F.replace(marked, F.lit(f"{sign}\n{sign}"), F.lit("\n"))
+    parts = F.split(marked, rf"(?<=[{LEVELS}])\n|\n(?=[{LEVELS}])")
+    return F.filter(F.transform(parts, lambda part: F.struct(
+        F.instr(F.lit(LEVELS), F.substring(part, 1, 1)).alias("level"), F.translate(part, LEVELS, "").alias("text"))),
+        lambda run: F.trim(run["text"]) != "")
+
+
+def hashed(text: Column) -> Column:
+    """Hash and length of a text, normalised."""
+    return bound(normalised(text), lambda known: F.struct(F.xxhash64(known).alias("hash"), F.length(known).alias("length")))
+
+
+def paragraphs(text: Column) -> Column:
+    """Hash and length of each paragraph."""
+    return F.filter(F.transform(F.split(text, r"\n[ \t\r]*\n"), hashed), lambda found: found["length"] > 0)
+
+
+def passages(text: Column) -> Column:
+    """Level, hash, paragraphs and context of the text's own runs and those it quotes directly.
+
+    The context is the last paragraph of what the run answers: a run one level deeper that stands right
+    before it, or else right after it. It is 0 if there is none.
+    """
+    runs = F.transform(level_runs(text), lambda run: F.struct(
+        run["level"].alias("level"), hashed(run["text"]).alias("whole"), paragraphs(run["text"]).alias("paragraphs")))
+
+    def with_context(found: Column) -> Column:
+        def context(run: Column, at: Column) -> Column:
+            answered = [F.when(F.get(found, at + step)["level"] == run["level"] + 1,
+                               F.element_at(F.get(found, at + step)["paragraphs"], -1)["hash"]) for step in (-1, 1)]
+            return F.struct(run["level"].alias("level"), run["whole"].alias("whole"),
+                            run["paragraphs"].alias("paragraphs"),
+                            F.coalesce(*answered, F.lit(0).cast("bigint")).alias("context"))
+
+        return F.transform(found, context)
+
+    return F.filter(bound(runs, with_context), lambda run: (run["level"] < 2) & (run["whole"]["length"] > 0))
+
+
+def quoted_messages(parsed: DataFrame) -> DataFrame:
+    """(message_id, quotes): the earlier messages that each message quotes, in ascending order.
+
+    A run that is all of what a message says, or a paragraph of it, links to that message alone. From any other run,
+    paragraphs link if only one message says them, or if one message says at least half of the run; so a
+    greeting that many use links nothing.
+    """
+    runs = parsed.select("message_id", "text_hash", F.posexplode("passages").alias("run", "found")).select(
+        "message_id", "text_hash", "run", "found.*")
+    said = (runs.filter("level = 0")
+            .select("message_id", "context", F.explode(F.array_distinct(F.concat(
+                F.array("text_hash", "whole.hash"), F.col("paragraphs.hash")))).alias("hash"))
+            .groupBy("hash", "context").agg(F.min("message_id").alias("near"), F.max("message_id").alias("last")))
+    said = written(said, "quote-sources")
+    # One row per hash, found before the join: a text that thousands have sent stays one row.
+    anywhere = said.groupBy("hash").agg(F.min("near").alias("first"), F.max("last").alias("last"))
+    several = F.size("paragraphs") > 1
+    pieces = F.concat(F.array(F.struct(F.lit(True).alias("all"), F.col("whole.hash").alias("hash"),
+                                       F.col("whole.length").alias("length"))),
+                      F.when(several, F.transform("paragraphs", lambda part: F.struct(
+                          F.lit(False).alias("all"), part["hash"].alias("hash"), part["length"].alias("length"))))
+                      .otherwise(F.array()))
+    quoted = runs.filter("level = 1").select("message_id", "run", "context", F.col("whole.length").alias("size"),
+                                             F.inline(pieces))
+    matched = (quoted.join(anywhere, "hash").filter(F.col("first") < F.col("message_id"))
+               .join(said.select("hash", "context", "near"), ["hash", "context"], "left")
+               .select("message_id", "run", "size", "all", "length", (F.col("first") == F.col("last")).alias("only"),
+                       F.when(F.col("near") < F.col("message_id"), F.col("near")).otherwise(F.col("first"))
+                       .alias("original")))
+    return (matched.repartition("message_id").groupBy("message_id", "run", "original")
+            .agg(F.max("all").alias("all"), F.max("only").alias("only"), F.sum("length").alias("held"),
+                 F.first("size").alias("size"))
+            .filter(F.col("all") | F.col("only") | (2 * F.col("held") >= F.col("size")))
+            .groupBy("message_id", "run")
+            .agg(F.max(F.when(F.col("all"), F.col("original"))).alias("one"), F.collect_set("original").alias("some"))
+            .groupBy("message_id")
+            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(
+                F.when(F.col("one").isNotNull(), F.array("one")).otherwise(F.col("some")))))).alias("quotes")))
 
 
 def threads(messages: DataFrame, message_id: str = "message_id", text: str = "text") -> DataFrame:
-    """(message_id, conversation_id, reply_to, depth, text) for each message.
+    """(message_id, conversation_id, reply_to, depth, text, quotes) for each message.
 
-    Message ids are integers that ascend as messages are sent. ``reply_to`` is the earliest message with
-    the quoted text; it is null if there is none before the reply, or nothing is quoted. A conversation is
-    named by its first message. In the order of ``depth``, then id, replies follow what they answer.
-    ``text`` is what the author wrote.
+    Message ids are integers that ascend as messages are sent. ``quotes`` are the earlier messages that it
+    quotes directly; of several with the same text, one that answers the same counts, or else the
+    earliest. ``reply_to`` is the latest of them, and null if there is none. A quote needs at least one
+    whole paragraph to be found. A conversation is all that quotes connect, named by its first message.
+    ``depth`` counts the replies up to a message that replies to none. In its order, replies follow
+    what they answer. ``text`` is what the author wrote.
 
     Missing texts are empty. Of rows that repeat an id, the one with the least text counts. Rows without
     an id are left out. An empty table gives an empty result.
     """
-    whole = F.coalesce(F.col("_text"), F.lit(""))
     parsed = written(
         messages.filter(F.col(message_id).isNotNull())
-        .groupBy(F.col(message_id).cast("bigint").alias("message_id")).agg(F.min(text).alias("_text"))
-        .select("message_id", F.trim(lines_at(whole, 0)).alias("text"), lines_at(whole, 1).alias("_first"),
-                lines_at(whole, 2).alias("_second"))
-        .select("message_id", "text", passage_hash(F.col("text"), F.col("_first")).alias("own"),
-                passage_hash(F.col("_first"), F.col("_second")).alias("quoted")), "quotes")
-    # One original per hash, found before the join: a text that thousands have sent stays one row.
-    originals = parsed.filter("own is not null").groupBy(F.col("own").alias("sent")).agg(
-        F.min("message_id").alias("original"))
-    links = written(parsed.filter("quoted is not null")
-                    .join(originals, (F.col("quoted") == F.col("sent")) & (F.col("original") < F.col("message_id")))
-                    .select("message_id", F.col("original").alias("reply_to")), "quote-links")
+        .groupBy(F.col(message_id).cast("bigint").alias("message_id"))
+        .agg(F.coalesce(F.min(text), F.lit("")).alias("_text"))
+        .select("message_id", own_text(F.col("_text")).alias("text"), passages(F.col("_text")).alias("passages"))
+        .withColumn("text_hash", F.xxhash64(normalised(F.col("text")))), "quotes")
+    links = written(quoted_messages(parsed).withColumn("reply_to", F.array_max("quotes")), "quote-links")
 
     # ``up`` is an earlier message, ``depth`` links away; each round looks where that one points.
     placed = links.select("message_id", F.col("reply_to").alias("up"), F.lit(1).alias("depth"))
@@ -80,7 +165,16 @@ def threads(messages: DataFrame, message_id: str = "message_id", text: str = "te
         if not placed.filter("moved").limit(1).count():
             break
         placed = placed.drop("moved")
+    placed = placed.drop("moved")
+
+    # Messages that quote several others connect the conversations of all of them.
+    tops = placed.select(F.col("message_id").alias("quoted"), F.col("up").alias("top"))
+    joined = components(links.filter(F.size("quotes") > 1).select("message_id", F.explode("quotes").alias("quoted"))
+                        .join(placed.select("message_id", F.col("up").alias("a")), "message_id")
+                        .join(tops, "quoted", "left").select("a", F.coalesce("top", "quoted").alias("b")))
     return (parsed.select("message_id", "text").join(links, "message_id", "left")
-            .join(placed.drop("moved"), "message_id", "left")
-            .select("message_id", F.coalesce("up", "message_id").alias("conversation_id"), "reply_to",
-                    F.coalesce("depth", F.lit(0)).alias("depth"), "text"))
+            .join(placed, "message_id", "left").withColumn("node", F.coalesce("up", "message_id"))
+            .join(joined, "node", "left")
+            .select("message_id", F.coalesce("component", "node").alias("conversation_id"), "reply_to",
+                    F.coalesce("depth", F.lit(0)).alias("depth"), "text",
+                    F.coalesce("quotes", F.array().cast("array<bigint>")).alias("quotes")))

@@ -249,3 +249,18 @@ def test_quotes_link_replies_in_order(spark):
     assert [(i, found[i]["conversation_id"], found[i]["reply_to"], found[i]["depth"]) for i in range(1, 7)] == [
         (1, 1, None, 0), (2, 1, 1, 1), (3, 1, 2, 2), (4, 4, None, 0), (5, 5, None, 0), (6, 6, None, 0)]
     assert found[3]["text"] == "Good, at noon." and hashlib.md5(found[2]["text"].encode()).digest()
+
+
+def test_trimmed_plain_and_several_quotes_link_to_their_messages(spark):
+    # All messages are made up for the test.
+    rows = [(1, "Hi all,\n\nShall we meet on Monday?\n\nThe room is free."), (2, "> Shall we meet\n> on Monday?\nYes, at noon."),
+            (3, "> Yes, at noon.\nFine."), (4, "Hi all,\n\nWho brings the cake?"),
+            (5, "> The room is free.\nGood.\n\n> Who brings the cake?\nI do."), (6, "> Hi all,\n>\n> This was never sent.\nWhat?"),
+            (7, "Where?\n"), (8, "> Where?\nHere."), (9, "> Fine.\nHere."), (10, ">> Fine.\n> Here.\nThanks.")]
+    found = {row["message_id"]: row for row in quote_threads.threads(
+        spark.createDataFrame(rows, "message_id long, text string")).collect()}
+    assert {i: row["quotes"] for i, row in found.items()} == {
+        1: [], 2: [1], 3: [2], 4: [], 5: [1, 4], 6: [], 7: [], 8: [7], 9: [3], 10: [9]}
+    assert {i: row["conversation_id"] for i, row in found.items()} == {
+        **dict.fromkeys([1, 2, 3, 4, 5, 9, 10], 1), 6: 6, 7: 7, 8: 7}
+    assert found[5]["text"] == "Good.\n\nI do." and found[10]["depth"] == 4
