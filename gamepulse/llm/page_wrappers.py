@@ -1,24 +1,21 @@
-"""Main text of web pages, with the help of wrappers inferred for each host.
+"""Main text of web pages, with the help of what the pages of each host share.
 
-Pages of one host come from a few templates. Their token streams (tags and texts) are aligned one after
-another into a wrapper, a regular expression without unions: tokens that only some pages have become
-optional groups, runs of equal groups become repeated groups, and texts that differ become slots. Text
-that stays the same on all pages of a host belongs to the template, not to any article.
+Pages of one host come from a few templates. A block of text lies in a slot: the path of elements around
+it, with their classes and ids. Text that most pages with a slot have in common there belongs to the
+template, not to any article; so do notices that only some pages have. Copies of a page count once.
 
-Every task folds its pages into one wrapper per host, and those few wrappers are aligned in turn, so no
-host's pages are ever gathered. A page's text is then read from its content element: what lies in menus,
-headers, footers, sidebars, notices, adverts, forms, comments and template text is left out.
+Slots are counted over whole pages by aggregations that start before the shuffle, so no host's pages are
+ever gathered. A page's text is then read from its content element: what lies in menus, headers, footers,
+sidebars, notices, adverts, forms, comments and template text is left out.
 """
 
 from __future__ import annotations
 
 import html as entities
-import json
 import re
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from hashlib import blake2b
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,38 +40,42 @@ LEFT_OUT_NAMES = set(
     "contentinfo cookie cookies disclaimer footer gdpr header masthead menu nav navbar navigation newsletter notice "
     "notices pagination popup promo promoted related replies respond share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
-#: Pages that must differ before unchanged text counts as part of the template.
+#: Pages that must differ before the text they share counts as part of the template.
 DIFFERENT_PAGES = 3
-#: Hosts whose wrappers a task holds at once, and the longest wrapper it aligns.
-HELD, LONGEST = 500, 1_500
 
 
-def _left_out(tag: str, attributes: str, in_content: bool) -> bool:
+def _names(attributes: str) -> set[str]:
+    """The words in an element's classes, id and role."""
+    return {word for found in NAMES.findall(attributes) for word in re.split(r"[^a-z]+", found.lower()) if word}
+
+
+def _left_out(tag: str, names: set[str], in_content: bool) -> bool:
     if tag in LEFT_OUT or tag == "header" and not in_content:
         return True
-    names = {word for found in NAMES.findall(attributes) for word in re.split(r"[^a-z]+", found.lower())}
     return bool(names & LEFT_OUT_NAMES) and tag not in ("html", "body", *CONTENT)
 
 
-def blocks(page: str) -> tuple[list[str], list[tuple[str, bool, str]]]:
-    """The page's tags and texts in order, and its blocks of text: where, whether in content, and what."""
-    stream: list[str] = []
-    found: list[tuple[str, bool, str]] = []
-    stack: list[tuple[str, bool]] = []  # open elements, and whether they are left out
+def _hash(*parts: int | str) -> int:
+    joined = "\0".join(map(str, parts)).encode("utf-8", "surrogatepass")
+    return int.from_bytes(blake2b(joined, digest_size=8).digest(), "little", signed=True)
+
+
+def blocks(page: str) -> list[tuple[int, bool, str]]:
+    """The page's blocks of text that may belong to an article: slot, whether in content, and text."""
+    found: list[tuple[int, bool, str]] = []
+    stack: list[tuple[str, bool, int]] = []  # open elements, whether they are left out, and their slots
     text: list[str] = []
     content = out = 0
 
     def end_block() -> None:
         joined = " ".join(entities.unescape("".join(text)).split())
         text.clear()
-        if joined:
-            stream.append("#" + joined)
-            if not out:
-                found.append((stack[-1][0] if stack else "", content > 0, joined))
+        if joined and not out:
+            found.append((stack[-1][2] if stack else 0, content > 0, joined))
 
     def close(place: int) -> None:
         nonlocal content, out
-        for tag, left in stack[place:]:
+        for tag, left, _ in stack[place:]:
             content -= tag in CONTENT
             out -= left
         del stack[place:]
@@ -90,10 +91,9 @@ def blocks(page: str) -> tuple[list[str], list[tuple[str, bool, str]]]:
         if tag in INLINE:
             if tag == "br":
                 text.append(" ")
-            if not _left_out(tag, attributes, content > 0) or closing:
+            if closing or not _left_out(tag, _names(attributes), content > 0):
                 continue
         end_block()
-        stream.append(f"<{closing}{tag}>")
         if closing:
             place = next((at for at in range(len(stack) - 1, -1, -1) if stack[at][0] == tag), None)
             if place is not None:
@@ -101,87 +101,48 @@ def blocks(page: str) -> tuple[list[str], list[tuple[str, bool, str]]]:
         elif tag not in VOID:
             if tag in SINGLE and stack and stack[-1][0] == tag:
                 close(len(stack) - 1)
-            left = _left_out(tag, attributes, content > 0)
-            stack.append((tag, left))
+            names = _names(attributes)
+            left = _left_out(tag, names, content > 0)
+            stack.append((tag, left, _hash(stack[-1][2] if stack else 0, tag, *sorted(names))))
             content += tag in CONTENT
             out += left
     end_block()
-    return stream, found
-
-
-Item = tuple[str, str | None, bool]  # tag, or "#" for text; the text if it never changes; optional
-
-
-def folded(stream: list[str], widest: int = 8) -> list[Item]:
-    """The stream as a wrapper of one page: neighbouring groups of equal tags become one repeated group."""
-    kinds: list[str] = []
-    texts: list[str | None] = []
-    for token in stream:
-        kinds.append("#" if token[0] == "#" else token)
-        texts.append(token[1:] if token[0] == "#" else None)
-        for width in range(1, widest + 1):
-            if len(kinds) >= 2 * width and kinds[-width:] == kinds[-2 * width:-width]:
-                same = [a if a == b else None for a, b in zip(texts[-width:], texts[-2 * width:-width], strict=True)]
-                del kinds[-width:], texts[-width:]
-                texts[-width:] = same
-                break
-    return [(kind, text, False) for kind, text in zip(kinds, texts, strict=True)]
-
-
-def aligned(wrapper: list[Item], other: list[Item]) -> list[Item]:
-    """One wrapper for what both describe."""
-    if [item[0] for item in wrapper] == [item[0] for item in other]:
-        pairs = [("equal", 0, len(wrapper), 0, len(other))]
-    else:
-        pairs = SequenceMatcher(None, [item[0] for item in wrapper], [item[0] for item in other], False).get_opcodes()
-    joined: list[Item] = []
-    for kind, a, b, c, d in pairs:
-        if kind == "equal":
-            joined += [(one[0], one[1] if one[1] == two[1] else None, one[2] or two[2])
-                       for one, two in zip(wrapper[a:b], other[c:d], strict=True)]
-        else:
-            joined += [(item[0], item[1], True) for item in wrapper[a:b] + other[c:d]]
-    return joined[:LONGEST]
-
-
-def _fold_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: dict[str, tuple[list[Item], int]] = {}
-
-    def rows() -> pa.RecordBatch:
-        made = pa.RecordBatch.from_arrays(
-            [pa.array(list(held)), pa.array([json.dumps(wrapper) for wrapper, _ in held.values()]),
-             pa.array([pages for _, pages in held.values()], pa.int64())], ["host", "wrapper", "pages"])
-        held.clear()
-        return made
+    return found
 
+
+def _count_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each page its host, a hash of its text, and the slots with the texts in them."""
+    kinds = pa.list_(pa.struct([("slot", pa.int64()), ("text", pa.int64())]))
     for batch in batches:
-        for host, page in zip(*(column.to_pylist() for column in batch.columns), strict=True):
-            own = folded(blocks(page)[0])[:LONGEST]
-            if host in held:
-                before, pages = held[host]
-                now = aligned(before, own)
-                # Copies of a page teach nothing about what changes from page to page.
-                held[host] = now, pages + (now != before or any(
-                    one[1] is None and two[1] is not None for one, two in zip(before, own, strict=False)))
-            else:
-                held[host] = own, 1
-            if len(held) >= HELD:
-                yield rows()
-    yield rows()
-
-
-def _align_all(parts: pd.DataFrame) -> pd.DataFrame:
-    whole: list[Item] = []
-    for at, part in enumerate(sorted(parts["wrapper"])):
-        items = [tuple(item) for item in json.loads(part)]
-        whole = aligned(whole, items) if at else items
-    fixed = sorted({text for kind, text, optional in whole if kind == "#" and text and not optional})
-    return pd.DataFrame({"host": parts["host"].iloc[:1], "fixed": [fixed], "pages": [int(parts["pages"].sum())]})
-
-
-def main_text(page: str, template_text: set[str]) -> str:
+        pages, found = [], []
+        for page in batch.column(1).to_pylist():
+            own = blocks(page)
+            pages.append(_hash(*(text for _, _, text in own)))
+            # A text of 0 stands for the slot itself.
+            pairs = {(slot, text) for slot, _, words in own for text in (0, _hash(slot, words))}
+            found.append([{"slot": slot, "text": text} for slot, text in pairs])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pages, pa.int64()), pa.array(found, kinds)],
+                                         ["host", "page", "found"])
+
+
+def template_texts(pages: DataFrame) -> DataFrame:
+    """(host, fixed): hashes of the texts, with their slots, that belong to each host's templates.
+
+    ``pages`` has a host and the page in that order. A text is fixed if it is in a slot on at least
+    DIFFERENT_PAGES pages with different texts, and on more than half of those that have the slot.
+    """
+    counts = written(pages.mapInArrow(_count_pages, "host string, page bigint, found array<struct<slot:bigint,text:bigint>>")
+                     .dropDuplicates(["host", "page"]).select("host", F.inline("found"))
+                     .groupBy("host", "slot", "text").agg(F.count("*").alias("n"))
+                     .filter(F.col("n") >= DIFFERENT_PAGES), "slots")
+    slots = counts.filter("text = 0").select("host", "slot", F.col("n").alias("pages"))
+    return (counts.filter("text != 0").join(slots, ["host", "slot"]).filter("2 * n > pages")
+            .groupBy("host").agg(F.collect_list("text").alias("fixed")))
+
+
+def main_text(page: str, template: set[int]) -> str:
     """The article's blocks, one per line."""
-    found = [block for block in blocks(page)[1] if block[2] not in template_text]
+    found = [block for block in blocks(page) if not template or _hash(block[0], block[2]) not in template]
     if any(in_content for _, in_content, _ in found):
         found = [block for block in found if block[1]]
     return "\n".join(text for _, _, text in found)
@@ -196,18 +157,14 @@ def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame
     host_name, text = unused_name(pages, "_host"), unused_name(pages, "text")
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^(?:[a-zA-Z][\w+.-]*:)?//([^/?#]*)", 1)), F.lit(""))
     hosted = pages.withColumn(host_name, host)
-    wrappers = written(hosted.select(F.col(host_name), F.coalesce(F.col(html), F.lit("")))
-                       .mapInArrow(_fold_pages, "host string, wrapper string, pages bigint")
-                       .groupBy("host").applyInPandas(_align_all, "host string, fixed array<string>, pages bigint"),
-                       "wrappers")
-    fixed = wrappers.filter(F.col("pages") >= DIFFERENT_PAGES).select(
-        F.struct("host", "fixed").alias(unused_name(pages, "_wrapper")))
-    wrapper = fixed.columns[0]
+    fixed = written(template_texts(hosted.select(F.col(host_name), F.coalesce(F.col(html), F.lit(""))))
+                    .select(F.struct("host", "fixed").alias(unused_name(pages, "_template"))), "templates")
+    template = fixed.columns[0]
 
     def read(htmls: pa.Array, texts: pa.Array) -> pa.Array:
-        return pa.array([main_text(page or "", set(template or ())) for page, template in zip(
+        return pa.array([main_text(page or "", set(known or ())) for page, known in zip(
             htmls.to_pylist(), texts.to_pylist(), strict=True)], pa.string())
 
-    return (hosted.join(fixed, hosted[host_name] == fixed[wrapper]["host"], "left")
-            .withColumn(text, F.arrow_udf(read, "string")(F.col(html), F.col(wrapper)["fixed"]))
-            .drop(host_name, wrapper))
+    return (hosted.join(fixed, hosted[host_name] == fixed[template]["host"], "left")
+            .withColumn(text, F.arrow_udf(read, "string")(F.col(html), F.col(template)["fixed"]))
+            .drop(host_name, template))

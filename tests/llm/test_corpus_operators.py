@@ -97,6 +97,7 @@ def test_near_duplicates_match_all_pairs(spark):
     assert dart_minhash.duplicate_groups(docs.limit(0)).count() == 0
 
 
+
 def test_signatures_estimate_weighted_similarity():
     elements = np.arange(1, 301, dtype=np.uint64)
     a, b = np.full(300, 4), np.where(np.arange(300) < 150, 4, 1)
@@ -156,6 +157,7 @@ def test_languages_of_mixed_and_odd_texts(spark):
     assert language_spans.keep_identified(known.limit(0)).count() == 0
 
 
+
 def test_best_path_equals_trying_all_paths():
     from itertools import product
 
@@ -226,6 +228,14 @@ def test_main_text_leaves_out_page_furniture_and_template_text(spark):
     assert page_wrappers.extract(table.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_are_no_template(spark):
+    pages = [(i, "http://host.example/a", PAGE.format(i % 2)) for i in range(12)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(6)
+    got = {row["page_id"]: row["text"] for row in page_wrappers.extract(table).collect()}
+    assert got == {i: f"Title {i % 2}\nFirst & bold text {i % 2} next\nSecond {i % 2}\nPrinted on the same press" for i in range(12)}
+
+
+
 def test_token_totals_survive_repeats_and_follow_changes(spark):
     schema = "source string, lang string, tokenizer string, n_tokens long"
     old = spark.createDataFrame([("a", "en", "v1", 5), ("a", "en", "v1", 7), (None, None, "v1", None)], schema)
