@@ -235,6 +235,16 @@ def test_copies_of_a_page_are_no_template(spark):
     assert got == {i: f"Title {i % 2}\nFirst & bold text {i % 2} next\nSecond {i % 2}\nPrinted on the same press" for i in range(12)}
 
 
+def test_template_text_is_found_behind_a_long_page_and_on_some_pages(spark):
+    rows = "".join(f"<h2>Part {i}</h2><p>Row {i}</p><ul><li>{i}</ul>" for i in range(900))
+    pages = [(i, "http://host.example/a", f"<div id=post><p>Own text {i}</p>{rows if i == 2 else ''}</div>"
+              + ("<div class=hinweis><p>Closed on Sunday</p></div>" if i % 2 else "") + "<p>Printed on paper</p>")
+             for i in range(8)]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    got = {row["page_id"]: row["text"] for row in page_wrappers.extract(table).collect()}
+    assert all(got[i] == f"Own text {i}" for i in range(8) if i != 2)
+    assert got[2].startswith("Own text 2\nPart 0\nRow 0\n0\n") and got[2].endswith("Row 899\n899")
+
 
 def test_token_totals_survive_repeats_and_follow_changes(spark):
     schema = "source string, lang string, tokenizer string, n_tokens long"
