@@ -248,8 +248,13 @@ def duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
 def keep_one_each(docs: DataFrame) -> DataFrame:
     """One document of each group, the one with the least doc_id; columns unchanged.
 
-    Rows that repeat the doc_id of a kept document are dropped with its copies.
+    Rows are told apart by doc_id and text together. So texts that share a doc_id are compared like any others, and
+    so are rows without one, which are kept if no copy has a doc_id. Of equal rows one stays.
     """
-    kept = unused_name(docs, "_kept")
-    groups = duplicate_groups(docs).filter("doc_id = group_id").select(F.col("doc_id").alias(kept)).distinct()
-    return docs.join(groups, docs["doc_id"] == groups[kept], "left_semi").dropDuplicates(["doc_id"])
+    key = unused_name(docs, "_key")
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = duplicate_groups(keyed, key).select(F.col("doc_id").alias("_member"), "group_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col(key).alias("key")))
+    kept = (keyed.select("doc_id", key).join(groups, F.col(key) == F.col("_member")).groupBy("group_id")
+            .agg(first.alias("first")).select(F.col("first.key").alias(key)))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -65,6 +65,7 @@ def test_quality_rejects_unusual_texts_and_keeps_usual_ones(spark):
     assert {row["doc_id"] for row in judged if not row["quality"]["kept"]} == {*range(200, 205), *range(210, 215)}
 
 
+
 def test_quality_of_odd_rows(spark):
     docs = odd_docs(spark)
     judged = quality_outliers.flag_outliers(docs)
@@ -97,6 +98,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert dart_minhash.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_dedup_keeps_unique_texts_without_or_with_shared_ids(spark):
+    rows = [(None, prose(1, 40)), (None, prose(2, 40)), (5, prose(3, 40)), (5, prose(4, 40)), (6, prose(4, 40)),
+            (None, prose(3, 40)), (7, prose(5, 40)), (7, prose(5, 40))]
+    docs = spark.createDataFrame([(i, text, None, None) for i, text in rows], DOCS)
+    kept = [(row["doc_id"], row["text"]) for row in dart_minhash.keep_one_each(docs).collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[1], rows[2], rows[3], rows[6]], key=str)
+
 
 def test_signatures_estimate_weighted_similarity():
     elements = np.arange(1, 301, dtype=np.uint64)
