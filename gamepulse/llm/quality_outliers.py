@@ -2,9 +2,10 @@
 
 Fixed rules reject texts that are very short or repeat themselves. What is left to judge is unusual
 in a combination of ways: symbols between the words, shouting capitals, odd word lengths, repeated
-lines. Each text becomes a vector of transformed statistics, and each group of texts in one language
+lines, words said several times in a row. Each text becomes a vector of transformed statistics, and each group of texts in one language
 from one source gets a minimum-covariance-determinant estimate of what is usual there: the location
-and scatter of the tightest majority. A text whose Mahalanobis distance from it is too large goes.
+and scatter of the tightest majority. A text whose Mahalanobis distance from it is too large goes,
+where a short text is allowed the larger chance deviations of its length.
 
 The estimate never needs a group's rows together. One aggregation, combined before the shuffle,
 folds all documents into grid cells that carry exact counts, sums and cross products; their number
@@ -25,11 +26,12 @@ from gamepulse.llm.common import (CAPITAL, SMALL, SYMBOL, WORD, character_classe
                                   unused_name, window_hashes, word_hashes, written)
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_lines", "n_repeat_words", "n_letters",
-          "n_capitals"]
+          "n_capitals", "n_stutters"]
 WINDOW = 8
 
-#: The vector's parts, and the spread in each that is never held against a text.
-TOLERANCE = {"word_length": 0.12, "symbols": 0.05, "capitals": 0.12, "repeats": 0.15, "dup_lines": 0.15}
+#: The vector's parts, and the least spread in each that the search for a majority assumes.
+TOLERANCE = {"word_length": 0.12, "symbols": 0.05, "capitals": 0.12, "repeats": 0.15, "dup_lines": 0.15,
+             "stutters": 0.12}
 PARTS = list(TOLERANCE)
 PAIRS = list(combinations_with_replacement(range(len(PARTS)), 2))
 #: Cells per part: at most LEVELS ** len(PARTS) cells per group.
@@ -66,7 +68,7 @@ def text_counts(texts: list[str]) -> np.ndarray:
             classes = np.bincount(character_classes()[codepoints(text)], minlength=5)
             found[at] = (len(own), len(text) - sum(map(text.count, " \t\n\v\f\r")), classes[SYMBOL],
                          *repeated_lines(text), repeated_words(own), classes[SMALL] + classes[CAPITAL],
-                         classes[CAPITAL])
+                         classes[CAPITAL], np.count_nonzero(own[1:] == own[:-1]))
     return found
 
 
@@ -85,9 +87,33 @@ def _vector(counts: Column) -> list[Column]:
     length = get("word_chars") / F.greatest(get("n_words"), F.lit(1))
     return [F.log(F.greatest(F.least(length, F.lit(50.0)), F.lit(1.0))),
             _share(get("n_symbols"), get("word_chars")), _share(get("n_capitals"), get("n_letters")),
-            _share(get("n_repeat_words"), get("n_words")), _share(get("n_dup_lines"), get("n_lines"))]
+            _share(get("n_repeat_words"), get("n_words")), _share(get("n_dup_lines"), get("n_lines")),
+            _share(get("n_stutters"), get("n_words"))]
 
 
+def _chance(counts: Column) -> list[Column]:
+    """The variance that each part of the vector has by chance in a text of this length.
+
+    The root of a share of n things varies by at most 1 / 4n. The lengths of words spread by about half
+    their mean. Repeated windows come in pairs at least, so a text has as many chances as pairs fit in it.
+    """
+    sizes = ["n_words", "word_chars", "n_letters", "n_words", "n_lines", "n_words"]
+    together = [1, 1, 1, 2 * WINDOW, 1, 1]
+    return [F.lit(0.25 * many) / F.greatest(counts.getField(size), F.lit(1))
+            for size, many in zip(sizes, together, strict=True)]
+
+
+def squared_distances(apart: pa.Array, chance: pa.Array, scatter: pa.Array) -> pa.Array:
+    """Squared Mahalanobis distances, with each text's own chance variance added to the scatter."""
+    size, known = len(PARTS), np.flatnonzero(scatter.is_valid().to_numpy(False))
+    found = np.full(len(apart), np.nan)
+    if len(known):
+        vectors, own, fitted = (column.take(pa.array(known)).flatten().to_numpy(False).reshape(len(known), -1)
+                                for column in (apart, chance, scatter))
+        spread = fitted.reshape(-1, size, size) + own[:, :, None] * np.eye(size)
+        found[known] = np.einsum("ni,ni->n", vectors, np.linalg.solve(spread, vectors[:, :, None])[:, :, 0])
+    return pa.array(found, pa.float64(), mask=np.isnan(found))
+
 def _moments(cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     sums = np.stack(cells["sums"].to_numpy())
     products = np.zeros((len(cells), len(PARTS), len(PARTS)))
@@ -159,11 +185,11 @@ def _fit(cells: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
     mean, scatter = tightest_majority(*_moments(cells), prior)
     row = {key: cells[key].iloc[0] for key in keys}
     return pd.DataFrame([{**row, "mean": mean, "scatter": scatter.ravel(),
-                          "precision": np.linalg.inv(scatter).ravel()}])
+                          "spread": (scatter - np.diag([value ** 2 for value in TOLERANCE.values()])).ravel()}])
 
 
 def flag_outliers(docs: DataFrame, text: str = "text", language: str = "lang", source: str = "source",
-                  confidence: float = 1 - 1e-7, min_words: int = 20, max_repeat_percent: int = 30
+                  confidence: float = 0.999, min_words: int = 20, max_repeat_percent: int = 30
                   ) -> DataFrame:
     """Add ``quality``, a struct of the text's counts, ``base_failed``, ``distance`` and ``kept``.
 
@@ -194,7 +220,7 @@ def flag_outliers(docs: DataFrame, text: str = "text", language: str = "lang", s
                      F.array(*[f"p{i}{j}" for i, j in PAIRS]).alias("products")))
     cells = written(cells, "quality-cells")
 
-    fitted = "mean array<double>, scatter array<double>, precision array<double>"
+    fitted = "mean array<double>, scatter array<double>, spread array<double>"
     lang_type = dict(cells.dtypes)[keys[0]]
     source_type = dict(cells.dtypes)[keys[1]]
     by_language = (cells.groupBy(keys[0], cell)
@@ -209,13 +235,13 @@ def flag_outliers(docs: DataFrame, text: str = "text", language: str = "lang", s
              .groupBy(*keys)
              .applyInPandas(lambda rows: _fit(rows, keys),
                             f"{keys[0]} {lang_type}, {keys[1]} {source_type}, {fitted}"))
-    usual = written(usual.select(F.struct(*keys, "mean", "precision").alias(unused_name(docs, "_usual"))),
+    usual = written(usual.select(F.struct(*keys, "mean", "spread").alias(unused_name(docs, "_usual"))),
                     "quality-usual")
     group = usual.columns[0]
 
-    apart = [x - F.col(group)["mean"][i] for i, x in enumerate(vector)]
-    distance = sum((apart[i] * apart[j] * F.col(group)["precision"][i * len(PARTS) + j]
-                    for i in range(len(PARTS)) for j in range(len(PARTS))), F.lit(0.0))
+    measure = F.arrow_udf(squared_distances, "double")
+    distance = measure(F.array(*[x - F.coalesce(F.col(group)["mean"][i], F.lit(0.0)) for i, x in enumerate(vector)]),
+                       F.array(*_chance(counts)), F.col(group)["spread"])
     judged = counted.join(usual, counted[language].eqNullSafe(usual[group][keys[0]])
                           & counted[source].eqNullSafe(usual[group][keys[1]]), "left")
     near = F.coalesce(distance <= chi_square(confidence, len(PARTS)), F.lit(True))

@@ -65,6 +65,15 @@ def test_quality_rejects_unusual_texts_and_keeps_usual_ones(spark):
     assert {row["doc_id"] for row in judged if not row["quality"]["kept"]} == {*range(200, 205), *range(210, 215)}
 
 
+def test_quality_rejects_stutters_and_scattered_symbols(spark):
+    # The poor texts are deliberately corrupted for the test.
+    rows = [(i, prose(i, 150), "en", "s") for i in range(120)]
+    rows += [(200 + i, " ".join(word for word in prose(300 + i, 30).split() for _ in range(5 + i % 3)), "en", "s")
+             for i in range(5)]
+    rows += [(210 + i, "| ".join(prose(400 + i, 150).split()), "en", "s") for i in range(5)]
+    judged = quality_outliers.flag_outliers(spark.createDataFrame(rows, DOCS)).collect()
+    assert {row["doc_id"] for row in judged if not row["quality"]["kept"]} == {*range(200, 205), *range(210, 215)}
+
 
 def test_quality_of_odd_rows(spark):
     docs = odd_docs(spark)
