@@ -192,12 +192,16 @@ def identifier(spark: SparkSession, model: Model, penalty: float = 12.0):
     return identify
 
 
-def keep_identified(docs: DataFrame, least: float = 0.5) -> DataFrame:
+def keep_identified(docs: DataFrame, least: float = 0.5, model: Model | None = None) -> DataFrame:
     """The documents with one language in at least the part ``least`` of their letters.
 
-    The model is learned from the languages that the documents themselves name.
+    Without a ``model``, one is learned from the languages that the documents themselves name. Where no
+    language is known at all, every document with a letter is kept.
     """
-    identify = identifier(docs.sparkSession, learn(docs))
+    model = model or learn(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    identify = identifier(docs.sparkSession, model)
     found = unused_name(docs, "language")
     named = docs.withColumn(found, identify(F.col("text")))
     return named.filter(F.col(found)["lang"].isNotNull() & (F.col(found)["score"] >= least)).select(*docs.columns)

@@ -174,6 +174,12 @@ def test_languages_of_mixed_and_odd_texts(spark):
     assert language_spans.keep_identified(known.limit(0)).count() == 0
 
 
+def test_documents_stay_where_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "zorba zimba", None, None), (2, "12 34", None, None), (3, None, None, None)], DOCS)
+    assert [row["doc_id"] for row in language_spans.keep_identified(docs).collect()] == [1]
+    model = language_spans.learn(docs.withColumn("lang", F.lit("aa")))
+    assert [row["doc_id"] for row in language_spans.keep_identified(docs, model=model).collect()] == [1]
+
 
 def test_best_path_equals_trying_all_paths():
     from itertools import product
