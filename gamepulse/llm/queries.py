@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm import (byte_bpe, dart_minhash, language_spans, page_wrappers, quality_outliers, source_mixing,
-                           toxicity, vector_search)
+from gamepulse.llm import (byte_bpe, dart_minhash, language_spans, page_wrappers, periodic_runs, quality_outliers,
+                           signature_trees, source_mixing, toxicity, vector_search)
 
 #: Labelled documents are dealt into this many folds by a checksum of doc_id; fold 1 is held out.
 FOLDS = 3
@@ -77,3 +77,19 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     texts = page_wrappers.extract(_table(spark, folder, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs each document has, its strongest one, and digests of all runs and of the text without them."""
+    found = docs.select("doc_id", periodic_runs.find_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    best = found.withColumn("best", periodic_runs.strongest(F.col("runs")))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return best.select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def linked_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The component of texts with nearly the same word sequences that each document belongs to."""
+    return signature_trees.joined_texts(_table(spark, folder, "documents"))
