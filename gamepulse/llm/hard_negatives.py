@@ -6,7 +6,7 @@ By the Cauchy-Schwarz inequality, a vector that is too short up to a slice can't
 what comes before it, so a list is read only as far as those lengths matter and the rest is left out.
 Partial scores are summed from the last slice to the first; vectors that can't reach the threshold any
 more, whatever the remaining dimensions hold, are dropped. A search begins with a high threshold and
-lowers it until enough rows are found.
+lowers it until the windows of scores that it has to fill are full.
 
 Anchors and rows meet in blocks of bounded size. A block returns no more than the rows asked for.
 """
@@ -14,6 +14,7 @@ Anchors and rows meet in blocks of bounded size. A block returns no more than th
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ from gamepulse.llm.vector_search import matrix
 
 ANCHOR_BLOCK, ROW_BLOCK = 10_000, 20_000
 #: Dimensions in one list of the index.
-SLICE = 8
+SLICE = 16
+#: Anchors that are searched together, and rows of a block that suggest the first thresholds.
+TOGETHER, FEW = 64, 256
 #: A negative's score lies between these hundredths of the positive's.
 LEAST, MOST = 30, 90
 PAIR = "anchor_id bigint, vec_id bigint, score double"
@@ -35,6 +38,15 @@ TRIPLE = "anchor_id bigint, positive_id bigint, positive_score double, vec_id bi
 Rows = tuple[np.ndarray, np.ndarray]  # places in a block, and their scores
 
 
+class Window(NamedTuple):
+    """Least and greatest score of the rows that are wanted, and the positive that asks for them."""
+
+    least: float = -np.inf
+    most: float = np.inf
+    positive_id: int = -1
+    positive_score: float = np.nan
+
+
 class SliceIndex:
     """Inverted index of a block of vectors, by slices of dimensions."""
 
@@ -49,83 +61,92 @@ class SliceIndex:
         self.slices = [slice(begin, end) for begin, end in zip(begins, self.ends, strict=True)]
         self.longest = self.lengths[-1].max(initial=0.0)
 
-    def at_least(self, query: np.ndarray, threshold: float) -> Rows:
-        """All vectors whose inner product with the query reaches the threshold."""
-        reach = np.sqrt(np.cumsum(query ** 2)[[end - 1 for end in self.ends]])
-        slack = 1e-9 * (1 + reach[-1] * self.longest)  # more than rounding can add up to
-        least = threshold - slack
-        partial = np.zeros(len(self.vectors))
-        rest = self.lengths[-1] * reach[-1]  # what the dimensions not yet read can add
+    def at_least(self, queries: np.ndarray, thresholds: np.ndarray) -> list[Rows]:
+        """For each query, all vectors whose inner product with it reaches its threshold, up to rounding."""
+        reach = np.sqrt(np.cumsum(queries ** 2, axis=1))[:, [end - 1 for end in self.ends]].T
+        least = thresholds - 1e-9 * (1 + reach[-1] * self.longest)  # less by more than rounding can add up to
+        partial = np.zeros((len(self.vectors), len(queries)))
+        rest = self.lengths[-1][:, None] * reach[-1]  # what the dimensions not yet read can add
         for step in range(len(self.ends) - 1, -1, -1):
             order, lengths = self.order[step], self.lengths[step]
-            needed = len(order)
-            if least > 0:
-                needed = int(np.searchsorted(-lengths[order] * reach[step], -least, "right"))
-            rows = order[:needed]
-            open_rows = partial[rows] + rest[rows] >= least
-            rows = rows[open_rows]
-            partial[rows] += self.values[step][:needed][open_rows] @ query[self.slices[step]]
-            rest[rows] = self.lengths[step - 1][rows] * reach[step - 1] if step else 0.0
-        found = np.flatnonzero(partial + rest >= least)
-        scores = self.vectors[found] @ query
-        return found[scores >= threshold], scores[scores >= threshold]
-
-    def lowered(self, query: np.ndarray, top: float, bottom: float, enough: Callable[[Rows, float], bool]) -> Rows:
-        """Rows above a threshold that starts below ``top`` and falls, faster and faster, until they are enough."""
-        gap = max(abs(top), 1.0) / 16
-        while True:
-            threshold = max(top - gap, bottom)
-            found = self.at_least(query, threshold)
-            if threshold == bottom or enough(found, threshold):
-                return found
-            gap *= 2
-
-
-def first_rows(rows: Rows, ids: np.ndarray, fits: np.ndarray, k: int) -> Rows:
-    """The k best of the fitting rows; of equal scores, those with the least ids."""
-    places, scores = rows[0][fits], rows[1][fits]
-    best = np.lexsort((ids[places], -scores))[:k]
-    return places[best], scores[best]
+            shortest = np.min(least / np.maximum(reach[step], 1e-300))
+            rows = order[:np.searchsorted(-lengths[order], -shortest, "right")]
+            still_open = (partial[rows] + rest[rows] >= least).any(1)
+            rows = rows[still_open]
+            partial[rows] += self.values[step][:len(still_open)][still_open] @ queries[:, self.slices[step]].T
+            rest[rows] = self.lengths[step - 1][rows, None] * reach[step - 1] if step else 0.0
+        query, found = np.nonzero((partial + rest >= least).T)
+        scores = np.einsum("ij,ij->i", self.vectors[found], queries[query])
+        above = scores >= least[query]
+        ends = np.cumsum(np.bincount(query[above], minlength=len(queries)))[:-1]
+        return list(zip(np.split(found[above], ends), np.split(scores[above], ends), strict=True))
+
+
+class Search:
+    """Fills the windows of anchors with the k best fitting rows of one block.
+
+    ``windows`` gives an anchor's windows: the least and greatest score of each. ``fits`` says which rows,
+    given by ids and labels, an anchor can have.
+    """
+
+    def __init__(self, block: pa.Table, k: int, windows: Callable[[dict], list[Window]],
+                 fits: Callable[[dict, np.ndarray, np.ndarray], np.ndarray]):
+        self.ids, self.labels = block["vec_id"].to_numpy(), block["label"].to_numpy()
+        self.index = SliceIndex(matrix(block["vector"]))
+        self.k, self.windows, self.fits = k, windows, fits
+
+    def best(self, anchor: dict, rows: Rows, window: Window) -> Rows:
+        """The best of the given rows; of equal scores, those with the least ids."""
+        places, scores = rows
+        inside = (scores >= window.least) & (scores <= window.most) & self.fits(anchor, self.ids[places], self.labels[places])
+        order = np.lexsort((self.ids[places[inside]], -scores[inside]))[:self.k]
+        return places[inside][order], scores[inside][order]
+
+    def thresholds(self, anchor: dict, scores: np.ndarray) -> list[float]:
+        """Falling thresholds, from the scores of a few rows: their best, their k-th best, and the windows' ends."""
+        found = [(window, self.best(anchor, (np.arange(len(scores)), scores), window)[1]) for window in self.windows(anchor)]
+        return [min(own[place] if place < len(own) else window.least for window, own in found)
+                for place in (0, self.k - 1, self.k)]
+
+    def run(self, anchors: pa.Table) -> Iterator[tuple[dict, Window, np.ndarray, np.ndarray]]:
+        """Anchor, window, ids and scores of everything found."""
+        queries, known = matrix(anchors["vector"]), anchors.drop_columns("vector").to_pylist()
+        few = self.index.vectors[:FEW].T
+        for begin in range(0, len(known), TOGETHER):
+            waiting = [at for at in range(begin, min(begin + TOGETHER, len(known))) if self.windows(known[at])]
+            levels = {at: self.thresholds(known[at], queries[at] @ few) for at in waiting}
+            while waiting:
+                least = np.array([levels[at].pop(0) for at in waiting])
+                results = self.index.at_least(queries[waiting], least)
+                missing = []
+                for at, threshold, rows in zip(waiting, least, results, strict=True):
+                    found = [(window, *self.best(known[at], rows, window)) for window in self.windows(known[at])]
+                    if all(len(scores) == self.k or threshold <= window.least for window, _, scores in found):
+                        yield from ((known[at], window, self.ids[places], scores) for window, places, scores in found)
+                    else:
+                        missing.append(at)
+                waiting = missing
 
 
 def positives_in_block(anchors: pa.Table, block: pa.Table, k: int) -> Iterator[tuple]:
     """The k best rows of each anchor's label in the block."""
-    index, ids, labels = SliceIndex(matrix(block["vector"])), block["vec_id"].to_numpy(), block["label"].to_numpy()
-    for anchor, label, query in zip(anchors["anchor_id"].to_numpy(), anchors["label"].to_numpy(),
-                                    matrix(anchors["vector"]), strict=True):
-        def fits(rows: Rows, label=label, anchor=anchor) -> np.ndarray:
-            return (labels[rows[0]] == label) & (ids[rows[0]] != anchor)
-
-        wanted = min(k, int(((labels == label) & (ids != anchor)).sum()))
-        reach = np.linalg.norm(query) * index.longest
-        rows = index.lowered(query, reach, -reach - 1, lambda found, _, wanted=wanted: fits(found).sum() >= wanted)
-        places, scores = first_rows(rows, ids, fits(rows), k)
-        yield np.full(len(places), anchor), ids[places], scores
+    search = Search(block, k, lambda anchor: [Window()],
+                    lambda anchor, ids, labels: (labels == anchor["label"]) & (ids != anchor["anchor_id"]))
+    for anchor, _, ids, scores in search.run(anchors):
+        yield np.full(len(ids), anchor["anchor_id"]), ids, scores
 
 
 def negatives_in_block(anchors: pa.Table, block: pa.Table, k: int) -> Iterator[tuple]:
     """The k best rows of other labels in the block within the window of each anchor's positives."""
-    index, ids, labels = SliceIndex(matrix(block["vector"])), block["vec_id"].to_numpy(), block["label"].to_numpy()
-    for anchor, label, query, positives in zip(anchors["anchor_id"].to_numpy(), anchors["label"].to_numpy(),
-                                               matrix(anchors["vector"]), anchors["positives"].to_pylist(), strict=True):
+    def windows(anchor: dict) -> list[Window]:
         # A positive with a negative score has no window.
-        windows = [(own["vec_id"], own["score"]) for own in positives if own["score"] >= 0]
-        if not windows:
-            continue
-
-        def fits(rows: Rows, score: float, label=label) -> np.ndarray:
-            hundredfold = 100 * rows[1]
-            return (labels[rows[0]] != label) & (hundredfold >= LEAST * score) & (hundredfold <= MOST * score)
-
-        def full(rows: Rows, threshold: float, windows=windows) -> bool:
-            return all(100 * threshold <= LEAST * score or fits(rows, score).sum() >= k for _, score in windows)
-
-        top, bottom = (bound(score for _, score in windows) for bound in (max, min))
-        rows = index.lowered(query, top * MOST / 100, bottom * LEAST / 100 - 1, full)
-        for positive, score in windows:
-            places, scores = first_rows(rows, ids, fits(rows, score), k)
-            yield (np.full(len(places), anchor), np.full(len(places), positive), np.full(len(places), score),
-                   ids[places], scores)
+        return [Window(LEAST * own["score"] / 100, MOST * own["score"] / 100, own["vec_id"], own["score"])
+                for own in anchor["positives"] if own["score"] >= 0]
+
+    search = Search(block, k, windows, lambda anchor, ids, labels: labels != anchor["label"])
+    for anchor, window, ids, scores in search.run(anchors):
+        yield (np.full(len(ids), anchor["anchor_id"]), np.full(len(ids), window.positive_id),
+               np.full(len(ids), window.positive_score), ids, scores)
 
 
 def _searched(anchors: DataFrame, rows: DataFrame, search: Callable[..., Iterator[tuple]], k: int, schema: str) -> DataFrame:

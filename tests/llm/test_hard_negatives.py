@@ -44,7 +44,7 @@ def test_index_finds_all_inner_products_above_any_threshold():
     for query in rnd.normal(size=(20, 21)):
         exact = vectors @ query
         for threshold in (-5.0, 0.0, 2.0, np.sort(exact)[-3], 100.0):
-            found, scores = index.at_least(query, threshold)
+            [(found, scores)] = index.at_least(query[None], np.array([threshold]))
             assert set(np.flatnonzero(exact > threshold + 1e-9)) <= set(found) and np.allclose(scores, exact[found])
 
 
