@@ -122,9 +122,11 @@ def lifecycle_recovery(metrics: DataFrame, status: DataFrame, monthly: DataFrame
     )
     return observed.select("steam_app_id").join(per_game, "steam_app_id", "left").select(
         "steam_app_id", F.col("_low.avg_players").alias("lowest_players"),
-        F.col("_low.activity_month").alias("lowest_month"), "had_deep_drop", "recovery_ratio",
+        F.col("_low.activity_month").alias("lowest_month"),
+        F.coalesce("had_deep_drop", F.lit(False)).alias("had_deep_drop"), "recovery_ratio",
         F.col("_rec.activity_month").alias("recovery_month"),
-        F.col("_rec.month_index").alias("recovery_month_index"), "above_peak_after_m12",
+        F.col("_rec.month_index").alias("recovery_month_index"),
+        F.coalesce("above_peak_after_m12", F.lit(False)).alias("above_peak_after_m12"),
     )
 
 

@@ -88,7 +88,7 @@ def _health_ladder_holds() -> Column:
         F.when(c == "declining", (t <= -0.03) & (r2 >= 0.5))
         .when(c == "growing", (t >= 0.03) & (r2 >= 0.5))
         .when(c == "stable", F.abs(t) < 0.03)
-        .when(c == "insufficient_history", F.col("months_in_window") < 9)
+        .when(c == "insufficient_history", F.coalesce("months_in_window", F.lit(0)) < 9)  # null: no month in the window
         .otherwise(F.lit(True))
     )
 

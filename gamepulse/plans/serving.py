@@ -311,26 +311,26 @@ def on_sale_comparison(prices: DataFrame, daily: DataFrame, dim: DataFrame) -> D
 # ---- live feed ------------------------------------------------------------------------------
 
 def live_snapshot(readings: DataFrame, monthly: DataFrame, dim: DataFrame) -> DataFrame:
-    """Per game from the hourly feed: latest reading, 24-hour peak, 7-day mean, change vs latest month."""
-    hourly = readings.where(F.col("data_resolution") == HOURLY)
-    t = scalar(hourly.agg(F.max("recorded_at")))
-    last_month = scalar(monthly.agg(F.max("activity_month")))
-    rows = hourly.withColumn("_t", t)
-    per_game = rows.groupBy("steam_app_id").agg(
-        F.max_by("player_count", "recorded_at").alias("now_players"),
-        F.max("recorded_at").alias("now_at"),
-        F.max(F.when(F.col("recorded_at") > F.col("_t") - F.expr("INTERVAL 24 HOURS"), F.col("player_count")))
-        .alias("peak_24h"),
-        F.avg(F.when(F.col("recorded_at") > F.col("_t") - F.expr("INTERVAL 7 DAYS"), F.col("player_count")))
-        .alias("avg_7d"),
-    )
-    month_avg = monthly.where(F.col("activity_month") == last_month).select(
-        "steam_app_id", F.col("avg_players").alias("last_month_avg"))
-    out = per_game.join(_names(dim), "steam_app_id").withColumn("last_month", last_month).join(
-        month_avg, "steam_app_id", "left")
-    return out.select(
-        "steam_app_id", "name", "now_players", "now_at", "peak_24h", "avg_7d", "last_month", "last_month_avg",
-        F.when(F.col("last_month_avg") != 0, F.col("avg_7d") / F.col("last_month_avg") - 1).alias("vs_last_month"))
+    """Per game from the hourly feed: latest reading, 24-hour peak, 7-day mean, change vs latest month.
+
+    The peak and the mean only read the feed's last week.
+    """
+    feed = readings.where(F.col("data_resolution") == HOURLY).select("steam_app_id", "recorded_at", "player_count")
+    newest = scalar(feed.agg(F.max("recorded_at")))
+    week = feed.where(F.col("recorded_at") > newest - F.expr("INTERVAL 7 DAYS"))
+    last_day = F.col("recorded_at") > newest - F.expr("INTERVAL 1 DAY")
+    recent = week.withColumn("of_last_day", F.when(last_day, F.col("player_count"))).groupBy("steam_app_id").agg(
+        F.max("of_last_day").alias("peak_24h"), F.avg("player_count").alias("avg_7d"))
+    latest = feed.groupBy("steam_app_id").agg(F.max(F.struct("recorded_at", "player_count")).alias("latest"))
+    months = monthly.select("steam_app_id", "activity_month", F.col("avg_players").alias("last_month_avg")).where(
+        F.col("activity_month") == scalar(monthly.agg(F.max("activity_month")))).drop("activity_month")
+    games = latest.join(_names(dim), "steam_app_id")
+    for more in (recent, months):
+        games = games.join(more, "steam_app_id", "left")
+    return games.select(
+        "steam_app_id", "name", F.col("latest.player_count").alias("now_players"), F.col("latest.recorded_at").alias("now_at"),
+        "peak_24h", "avg_7d", scalar(monthly.agg(F.max("activity_month"))).alias("last_month"), "last_month_avg",
+        (F.col("avg_7d") / F.nullif("last_month_avg", F.lit(0.0)) - 1).alias("vs_last_month"))
 
 
 def top_movers(snapshot: DataFrame, dim: DataFrame, n: int = 6) -> DataFrame:
@@ -350,28 +350,30 @@ def top_movers(snapshot: DataFrame, dim: DataFrame, n: int = 6) -> DataFrame:
 GAP_HOURS = 3
 
 
+def _extent(rows: DataFrame, column: str) -> Column:
+    """First and last value of a column, from one scan."""
+    return scalar(rows.agg(F.struct(F.min(column).alias("first"), F.max(column).alias("last"))))
+
+
 def feed_coverage(monthly: DataFrame, daily: DataFrame, readings: DataFrame) -> DataFrame:
-    """Date range of each activity source and the longest hole in the hourly feed."""
-    hourly = readings.where(F.col("data_resolution") == HOURLY)
-    fine = daily.where(F.col("data_resolution") == FIVE_MIN)
-    # Distinct clock hours of the whole feed: bounded by the calendar span, not by the data volume.
-    hours = hourly.select(F.date_trunc("hour", "recorded_at").alias("h")).distinct()
-    prev = F.lag("h").over(Window.orderBy("h"))
-    gaps = hours.select(prev.alias("gap_start"), F.col("h").alias("gap_end")).where(
-        F.col("gap_end") - F.col("gap_start") > F.expr(f"INTERVAL {GAP_HOURS} HOURS"))
-    widest = scalar(gaps.agg(F.max(F.struct(
-        (F.unix_micros("gap_end") - F.unix_micros("gap_start")).alias("len"),
-        (-F.unix_micros("gap_start")).alias("neg_start")))))
+    """Date range of each activity source and the longest hole in the hourly feed.
+
+    The feed's clock hours are one list of numbers, as long as the calendar, however many games there are.
+    """
+    feed = readings.where(F.col("data_resolution") == HOURLY)
+    hour = F.floor(F.unix_seconds("recorded_at") / 3600)
+    hours = feed.select(hour.alias("hour")).distinct().agg(F.array_sort(F.collect_list("hour")).alias("hours"))
+    holes = F.filter(F.transform("hours", lambda now, at: F.struct(
+        (F.get("hours", at + 1) - now).alias("length"), (-now).alias("before"))), lambda hole: hole["length"] > GAP_HOURS)
+    longest = scalar(hours.select(F.array_max(holes)))
+    extents = {"monthly": _extent(monthly, "activity_month"),
+               "fine": _extent(daily.where(F.col("data_resolution") == FIVE_MIN), "activity_date"),
+               "live": _extent(feed, "recorded_at")}
     return single_row(
         monthly.sparkSession,
-        monthly_first=scalar(monthly.agg(F.min("activity_month"))),
-        monthly_last=scalar(monthly.agg(F.max("activity_month"))),
-        fine_first=scalar(fine.agg(F.min("activity_date"))),
-        fine_last=scalar(fine.agg(F.max("activity_date"))),
-        live_first=scalar(hourly.agg(F.min("recorded_at"))),
-        live_last=scalar(hourly.agg(F.max("recorded_at"))),
-        live_gap_start=F.timestamp_micros(-widest["neg_start"]),
-        live_gap_end=F.timestamp_micros(-widest["neg_start"] + widest["len"]),
+        **{f"{name}_{end}": extent[end] for name, extent in extents.items() for end in ("first", "last")},
+        live_gap_start=F.timestamp_seconds(-longest["before"] * 3600),
+        live_gap_end=F.timestamp_seconds((longest["length"] - longest["before"]) * 3600),
     )
 
 
@@ -399,26 +401,27 @@ def missing_activity_days(daily: DataFrame) -> DataFrame:
 
 def warehouse_counts(dim: DataFrame, monthly: DataFrame, readings: DataFrame, daily: DataFrame,
                      price_events: DataFrame, prices: DataFrame, reviews: DataFrame) -> DataFrame:
-    coarse = scalar(readings.where(F.col("data_resolution") != FIVE_MIN).agg(F.count(F.lit(1))))
-    fine = scalar(daily.where(F.col("data_resolution") == FIVE_MIN).agg(F.sum("reading_count")))
-
-    def names_without(other: DataFrame) -> F.Column:
-        lacking = dim.join(other.select("steam_app_id").distinct(), "steam_app_id", "left_anti")
-        names = scalar(lacking.agg(F.array_sort(F.collect_list("name"))))
-        return F.coalesce(names, F.array().cast("array<string>"))
-
+    """Headline totals and the names of games without months or prices, from one pass over each table."""
+    games = dim.select("steam_app_id", "name", "is_free")
+    for table, flag in ((observed_months(monthly), "has_months"), (prices, "has_prices")):
+        games = games.join(table.select("steam_app_id", F.lit(True).alias(flag)).distinct(), "steam_app_id", "left")
+
+    def lacking(flag: str) -> Column:
+        return F.array_sort(F.collect_list(F.when(F.col(flag).isNull(), F.col("name"))))
+
+    of_games = scalar(games.agg(F.struct(
+        F.count("*").alias("n"), F.count_if("is_free").alias("free"), lacking("has_months").alias("without_months"),
+        lacking("has_prices").alias("without_prices"))))
+    # Fine readings are counted by day already.
+    counted = readings.where(F.col("data_resolution") != FIVE_MIN).agg(F.count("*").alias("n")).unionByName(
+        daily.where(F.col("data_resolution") == FIVE_MIN).agg(F.sum("reading_count").alias("n")))
+    changes = scalar(price_events.groupBy("shop_id").count().agg(
+        F.struct(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("shop_id").alias("shops"))))
     return single_row(
-        dim.sparkSession,
-        games=scalar(dim.agg(F.count(F.lit(1)))),
-        free_games=scalar(dim.agg(F.count_if(F.col("is_free")))),
-        first_month=scalar(monthly.agg(F.min("activity_month"))),
-        readings=(F.coalesce(coarse, F.lit(0)) + F.coalesce(fine, F.lit(0))).cast("bigint"),
-        price_changes=scalar(price_events.agg(F.count(F.lit(1)))),
-        shops=scalar(price_events.agg(F.count_distinct("shop_id"))),
-        reviews=scalar(reviews.agg(F.count(F.lit(1)))),
-        games_without_monthly=names_without(observed_months(monthly)),
-        games_without_prices=names_without(prices),
-    )
+        dim.sparkSession, games=of_games["n"], free_games=of_games["free"],
+        first_month=scalar(monthly.agg(F.min("activity_month"))), readings=scalar(counted.agg(F.sum("n").cast("bigint"))),
+        price_changes=changes["n"], shops=changes["shops"], reviews=scalar(reviews.agg(F.count("*"))),
+        games_without_monthly=of_games["without_months"], games_without_prices=of_games["without_prices"])
 
 
 def genre_frequency(dim: DataFrame, n: int = 10) -> DataFrame:

@@ -236,7 +236,7 @@ def stage_monthly_archive(monthly_archive: DataFrame) -> DataFrame:
         parse_plain_number("peak_players").alias("peak_players"),
         parse_plain_number("gain").alias("gain"),
         parse_plain_number("gain_percent").alias("gain_percent"),
-        (F.col("gain") == "-").alias("is_first_tracked_month"),
+        F.col("gain").eqNullSafe("-").alias("is_first_tracked_month"),
     )
 
 
