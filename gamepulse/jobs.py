@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamepulse.plans import activity, build, monitoring, quality, serving
+from gamepulse.plans import activity, build, monitoring, peers, provenance, quality, refresh, serving
 from gamepulse.plans.scope import active_games as _active_games
 from gamepulse.plans.warehouse import Warehouse
 from gamepulse.session import new_work_folder, output_root
@@ -468,6 +468,26 @@ def stream_discount_episodes(spark: SparkSession, root: str, state: str | None =
     return job.result()
 
 
+# ---- updates and provenance --------------------------------------------------------------------
+def incremental_refresh(spark: SparkSession, root: str, since: dt.datetime = refresh.DEFAULT_SINCE,
+                        refresh_id: str | None = None) -> DataFrame:
+    """Bring a warehouse of what had landed before ``since`` up to date; returns what changed per table."""
+    return refresh.incremental_refresh(spark, root, _fresh_folder(spark, "refresh") if refresh_id is None else None, since,
+                                       refresh_id=refresh_id)
+
+
+def raw_record_audit(spark: SparkSession, root: str) -> DataFrame:
+    """How many raw records of each source were kept, and why the others were not."""
+    w = _w(spark, root)
+    return provenance.raw_record_audit(w.raw, w.dim_game, output_root(spark))
+
+
+def peer_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Each game's retention after launch against that of games of the same genres."""
+    w = _w(spark, root)
+    return peers.peer_retention(w.lifecycle_curve, w.dim_game)
+
+
 # ---- landing ---------------------------------------------------------------------------------
 def land_raw_files(spark: SparkSession, root: str) -> DataFrame:
     """Land hourly polls as Parquet rows and price records as per-game JSON envelopes under a fresh

@@ -42,7 +42,7 @@ SUPPORT = {"node_results": "observability", "discount_lift_full": "intermediate"
            "discount_report": "reporting", "live_snapshot": "reporting"}
 
 
-def _layer_of() -> dict[str, str]:
+def layer_of() -> dict[str, str]:
     out = {name: layer for layer, names in LAYERS for name in names}
     out.update(SUPPORT)
     return out
@@ -60,7 +60,7 @@ def full_refresh_build(spark: SparkSession, raw_root: str, root: str | None = No
     root = (root or output_root(spark)).rstrip("/")
     build_id = build_id or f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     store = f"{root}/builds/{build_id}"
-    w = Warehouse(spark, raw_root, as_of, store=store, layers=_layer_of())
+    w = Warehouse(spark, raw_root, as_of, store=store, layers=layer_of())
     started = dt.datetime.now(dt.timezone.utc)
     written: list[tuple[str, str, int]] = []
     nodes: list[tuple] = []

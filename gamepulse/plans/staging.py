@@ -33,7 +33,11 @@ def stage_player_readings(live: DataFrame, backfill: DataFrame) -> DataFrame:
         F.round("player_count", 0).cast("bigint").alias("player_count"),
         "data_resolution", "source_file",
     ).where(F.col("steam_app_id").isNotNull() & F.col("player_count").isNotNull())
-    readings = hourly.unionByName(archive)
+    return best_readings(hourly.unionByName(archive))
+
+
+def best_readings(readings: DataFrame) -> DataFrame:
+    """One reading per game and instant; also of readings that were staged at different times."""
     return best_per_key(
         readings, ["steam_app_id", "recorded_at"],
         rank=[(F.col("data_resolution") == HOURLY).cast("int"), F.col("source_file")],
@@ -64,6 +68,11 @@ def stage_price_events(price_history: DataFrame) -> DataFrame:
         parse_instant("r.timestamp").alias("event_at"),
         "fetched_at",
     ).where(F.col("event_at").isNotNull() & F.col("itad_game_id").isNotNull() & F.col("shop_id").isNotNull())
+    return best_price_events(events)
+
+
+def best_price_events(events: DataFrame) -> DataFrame:
+    """One change per price id, shop and instant; also of events that were staged at different times."""
     zero_twin = (F.col("price") == 0) & (F.col("cut") == 0)
     twin_rank = F.when(zero_twin.isNull(), 0).when(zero_twin, 1).otherwise(2)
     return best_per_key(
@@ -120,8 +129,8 @@ def stage_user_reviews(user_reviews: DataFrame) -> DataFrame:
         "steam_app_id",
         F.col("r.recommendationid").alias("recommendation_id"),
         F.col("r.language").alias("language"),
-        F.col("r.timestamp_created").alias("ts_created"),
-        F.col("r.timestamp_updated").alias("ts_updated"),
+        F.timestamp_seconds("r.timestamp_created").alias("review_created_at"),
+        F.timestamp_seconds("r.timestamp_updated").alias("review_updated_at"),
         F.col("r.voted_up").alias("voted_up"),
         F.col("r.votes_up").alias("votes_up"),
         F.col("r.weighted_vote_score").try_cast("double").alias("weighted_vote_score"),
@@ -132,22 +141,18 @@ def stage_user_reviews(user_reviews: DataFrame) -> DataFrame:
         F.col("r.playtime_forever").alias("playtime_forever"),
         "fetched_at",
     )
-    keep = ["language", "ts_created", "ts_updated", "voted_up", "votes_up", "weighted_vote_score",
-            "steam_purchase", "received_for_free", "written_during_early_access", "playtime_at_review",
-            "playtime_forever", "fetched_at"]
-    best = best_per_key(
-        rows, ["steam_app_id", "recommendation_id"],
-        rank=[F.col("fetched_at"), F.col("ts_updated"), F.col("playtime_forever"), F.col("votes_up"),
-              F.col("weighted_vote_score"), -F.col("ts_created"), -F.col("playtime_at_review")],
-        keep=keep,
-    )
-    return best.select(
-        "steam_app_id", "recommendation_id", "language",
-        F.timestamp_seconds("ts_created").alias("review_created_at"),
-        F.timestamp_seconds("ts_updated").alias("review_updated_at"),
-        "voted_up", "votes_up", "weighted_vote_score", "steam_purchase", "received_for_free",
-        "written_during_early_access", "playtime_at_review", "playtime_forever", "fetched_at",
-    )
+    return best_user_reviews(rows)
+
+
+def best_user_reviews(reviews: DataFrame) -> DataFrame:
+    """One version per game and review; also of reviews that were staged at different times."""
+    return best_per_key(
+        reviews, ["steam_app_id", "recommendation_id"],
+        rank=[F.col("fetched_at"), F.col("review_updated_at"), F.col("playtime_forever"), F.col("votes_up"),
+              F.col("weighted_vote_score"), -F.unix_micros("review_created_at"), -F.col("playtime_at_review")],
+        keep=["language", "review_created_at", "review_updated_at", "voted_up", "votes_up", "weighted_vote_score",
+              "steam_purchase", "received_for_free", "written_during_early_access", "playtime_at_review",
+              "playtime_forever", "fetched_at"])
 
 
 def stage_review_summary(user_reviews: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ folders with the file name as a column, one JSON document per file, and CSV.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gamepulse.functions import parse_instant
+from gamepulse.session import completed_subfolders
 from gamepulse.sources import schemas
 
 
@@ -25,28 +27,57 @@ LANDED_AT = {
 }
 
 
+def landed_at(name: str) -> Column:
+    """The instant at which a row of a collected table landed."""
+    column = F.col(LANDED_AT[name])
+    return parse_instant(column) if isinstance(schemas.RAW_TABLES[name][LANDED_AT[name]].dataType, StringType) else column
+
+
+def land_arrivals(raw: RawTables, since: dt.datetime, folder: str) -> None:
+    """Land what ``raw`` has got since an instant as new files: ``<folder>/<table>/attempt-*/fetch_date=<UTC day>``.
+
+    Rows whose landing time can't be read count as new. A table that is there already is left alone, so a
+    run that stopped midway lands the rest.
+    """
+    for name in LANDED_AT:
+        if completed_subfolders(raw.spark, f"{folder}/{name}"):
+            continue
+        is_new = F.coalesce(landed_at(name) >= F.lit(since), F.lit(True))
+        (raw.table(name).where(is_new).withColumn("fetch_date", F.to_date(landed_at(name))).repartition("fetch_date")
+         .write.partitionBy("fetch_date").parquet(f"{folder}/{name}/attempt-{uuid.uuid4().hex[:12]}"))
+
+
 class RawTables:
     """Landed raw tables under ``root``, each read with its explicit schema.
 
     With ``landed_before`` only what had landed before that instant is there, as an earlier build saw it.
+    ``arrivals`` is a folder with files that landed since, as :func:`land_arrivals` leaves them; their rows
+    are added. So the collected tables can be read from the old files and the new ones together.
     """
 
-    def __init__(self, spark: SparkSession, root: str, landed_before: dt.datetime | None = None):
+    def __init__(self, spark: SparkSession, root: str, landed_before: dt.datetime | None = None,
+                 arrivals: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.landed_before = landed_before
+        self.arrivals = arrivals
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
         rows = self.spark.read.schema(schemas.RAW_TABLES[name]).parquet(self.path(name))
-        if self.landed_before is None or name not in LANDED_AT:
-            return rows
-        landed = F.col(LANDED_AT[name])
-        if isinstance(rows.schema[LANDED_AT[name]].dataType, StringType):
-            landed = parse_instant(landed)
-        return rows.where(landed < F.lit(self.landed_before))
+        if self.landed_before is not None and name in LANDED_AT:
+            rows = rows.where(landed_at(name) < F.lit(self.landed_before))
+        return rows if self.arrivals is None else rows.unionByName(self.arrived(name))
+
+    def arrived(self, name: str) -> DataFrame:
+        """The rows of ``arrivals`` alone."""
+        schema = schemas.RAW_TABLES[name]
+        files = completed_subfolders(self.spark, f"{self.arrivals}/{name}") if self.arrivals else []
+        if not files:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(files[0]).select(*schema.fieldNames())
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in schemas.RAW_TABLES:

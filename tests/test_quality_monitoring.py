@@ -153,3 +153,10 @@ def test_freshness_gate_blockers_in_order(spark):
                              "failed:ingest_reviews", "failed:ingest_steamcharts"]
     (ok,) = rows(monitoring.freshness_gate(live, runs, T(2026, 10, 31, 22)))
     assert ok["newest_hourly"] == T(2026, 10, 31, 20, 0) and "stale_hourly_feed" not in ok["blockers"]
+
+
+def test_health_rule_accepts_a_game_without_months_in_the_window(spark):
+    rule = next(rule for rule in quality.default_rules() if rule.rule_id == "health_ladder")
+    table = spark.createDataFrame([(1, "insufficient_history", None, None, None), (2, "insufficient_history", None, None, 10)],
+                                  "steam_app_id long, health_class string, trend_monthly double, r2 double, months_in_window int")
+    assert [row["steam_app_id"] for row in quality.violations({rule.table: table}, rule).collect()] == [2]
