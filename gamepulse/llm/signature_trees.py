@@ -31,6 +31,8 @@ SHINGLE = 3
 SIMILAR = 90
 #: Texts that are searched in one tree, and shingles that they have together.
 BLOCK, SHINGLES = 2_000, 4_000_000
+#: Members of families, some 50 bytes each, that are broadcast rather than joined by a shuffle of all texts.
+FEW_MEMBERS = 500_000
 #: Children of a node, and node pairs that are expanded at once.
 FAN, STEP = 8, 256
 #: Ways to deal shingles into parts that are tried while too many parts stay empty.
@@ -254,21 +256,28 @@ def joined_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
     nodes = written(rows.filter("seal is not null").groupBy(F.col("seal").alias("node"))
                     .agg(F.min(F.struct("doc_id", "parts")).alias("first")).select("node", "first.*"), "nodes")
     in_parts = nodes.select("node", F.explode("parts").alias("part"))
-    heads = in_parts.groupBy("part").agg(F.min("node").alias("head"), F.max("node").alias("last")).filter("head != last")
-    meetings = in_parts.join(heads.drop("last"), "part").filter("node != head").select(
+    heads = in_parts.groupBy("part").agg(F.min("node").alias("head"), F.count("*").alias("n")).filter("n > 1")
+    meetings = in_parts.join(heads.drop("n"), "part").filter("node != head").select(
         F.col("head").alias("a"), F.col("node").alias("b")).distinct()
     families = written(components(meetings).select("node", F.col("component").alias("family"))
                        .join(nodes.select("node", "doc_id"), "node"), "families")
 
     def sets(texts: pa.Array) -> pa.Array:
-        found = shingle_sets([text or "" for text in texts.to_pylist()])
-        return pa.array([{"node": seal_of(own), "shingles": own.view(np.int64)} for own in found],
-                        pa.struct([("node", pa.int64()), ("shingles", pa.list_(pa.int64()))]))
-
-    one_of_each = docs.join(families.select(F.col("doc_id").alias("of")).distinct(), F.col("doc_id").eqNullSafe(F.col("of")),
+        values = [text or "" for text in texts.to_pylist()]
+        rows: list[dict | None] = [None] * len(values)
+        for group in chunks(values):
+            for at, own in zip(group, shingle_sets([values[at] for at in group]), strict=True):
+                rows[at] = {"node": seal_of(own), "shingles": own.view(np.int64)}
+        return pa.array(rows, pa.struct([("node", pa.int64()), ("shingles", pa.list_(pa.int64()))]))
+
+    # Not deterministic for Spark: otherwise it would look for missing nodes before the join, in the texts of all documents.
+    read_set = F.arrow_udf(sets, "struct<node:bigint,shingles:array<bigint>>").asNondeterministic()
+    # Few members are sent to the texts; many would be too large for that, and the texts go to them.
+    sent = F.broadcast if families.count() <= FEW_MEMBERS else lambda table: table
+    of_families = docs.join(sent(families.select(F.col("doc_id").alias("of"))), F.col("doc_id").eqNullSafe(F.col("of")),
                             "left_semi")
-    read = one_of_each.select(F.arrow_udf(sets, "struct<node:bigint,shingles:array<bigint>>")("text").alias("set"))
-    members = written(read.select("set.*").join(families.drop("doc_id"), "node").dropDuplicates(["node"])
+    read = of_families.select(read_set("text").alias("set"))
+    members = written(read.select("set.*").join(sent(families.drop("doc_id")), "node").dropDuplicates(["node"])
                       .select("family", "node", F.size("shingles").cast("bigint").alias("size"), "shingles"), "members")
     groups = components(_family_links(members)).withColumnRenamed("node", "seal")
     placed = written(rows.select("doc_id", "size", "seal").join(groups, "seal", "left")
