@@ -27,7 +27,9 @@ from gamepulse.llm.common import chunks
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Characters of text whose words are merged together.
-BATCH = 6_000_000
+BATCH = 2_000_000
+#: Texts that are held as Python objects at once.
+ROWS = 1_000
 NO_RANK = 1 << 40
 #: Longer pieces are merged alone, with a heap.
 LONG = 64
@@ -184,9 +186,12 @@ def encoder(spark: SparkSession, ranks: Ranks):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = Encoder(shared.value)
         for texts in batches:
-            ids = own.encode([text or "" for text in texts.to_pylist()])
-            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+            parts = []
+            for begin in range(0, len(texts), ROWS):
+                ids = own.encode([text or "" for text in texts.slice(begin, ROWS).to_pylist()])
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids]))))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encode
 
