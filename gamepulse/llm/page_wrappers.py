@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from gamepulse.llm.common import unused_name, written
 
 TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|head)\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
     r"""|<(/?)([a-zA-Z][\w:-]*)((?:[^<>"']|"[^"<>]*"|'[^'<>]*')*)>|<[/!?][^>]*>|([^<]+|<)""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
@@ -34,25 +34,33 @@ INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins k
 SINGLE = set("p li dt dd tr td th option".split())
 CONTENT = {"article", "main"}
 LEFT_OUT = set("nav footer aside form button dialog menu".split())
-#: Words in classes, ids and roles that mark an element as no part of the article.
+#: Words that mark an element as no part of the article, where its class, id or role says nothing else.
 LEFT_OUT_NAMES = set(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
     "contentinfo cookie cookies disclaimer footer gdpr header masthead menu nav navbar navigation newsletter notice "
     "notices pagination popup promo promoted related replies respond share sharing sidebar social sponsor sponsored "
     "subscribe toolbar widget".split())
+#: Words that say where such an element is or what it looks like, but not what it is.
+PLACE_NAMES = set(
+    "area bar block bottom box buttons container content form global inner item left links list main outer page panel "
+    "posts primary right row secondary section signup site slot top unit wrap wrapper".split())
 #: Pages that must differ before the text they share counts as part of the template.
 DIFFERENT_PAGES = 3
 
 
 def _names(attributes: str) -> set[str]:
-    """The words in an element's classes, id and role."""
-    return {word for found in NAMES.findall(attributes) for word in re.split(r"[^a-z]+", found.lower()) if word}
+    """An element's classes, id and role."""
+    return {name for found in NAMES.findall(attributes) for name in found.lower().strip("\"'").split()}
 
 
 def _left_out(tag: str, names: set[str], in_content: bool) -> bool:
+    """Whether an element is no part of the article: ``site-header`` is none, ``entry-header`` and ``market-share`` are."""
     if tag in LEFT_OUT or tag == "header" and not in_content:
         return True
-    return bool(names & LEFT_OUT_NAMES) and tag not in ("html", "body", *CONTENT)
+    if tag in ("html", "body", *CONTENT) or tag == "header" and names <= {"header"}:
+        return False
+    words = [set(re.findall("[a-z]+", name)) for name in names]
+    return any(own & LEFT_OUT_NAMES and own <= LEFT_OUT_NAMES | PLACE_NAMES for own in words)
 
 
 def _hash(*parts: int | str) -> int:
@@ -141,11 +149,18 @@ def template_texts(pages: DataFrame) -> DataFrame:
 
 
 def main_text(page: str, template: set[int]) -> str:
-    """The article's blocks, one per line."""
-    found = [block for block in blocks(page) if not template or _hash(block[0], block[2]) not in template]
-    if any(in_content for _, in_content, _ in found):
-        found = [block for block in found if block[1]]
-    return "\n".join(text for _, _, text in found)
+    """The article's blocks, one per line.
+
+    Where most of an article is on other pages too, those are versions of it, and it is kept whole.
+    """
+    found = blocks(page)
+    own = [block for block in found if _hash(block[0], block[2]) not in template] if template else found
+    article = [block for block in found if block[1]]
+    if article:
+        own = [block for block in own if block[1]]
+        if 2 * sum(len(text) for _, _, text in own) < sum(len(text) for _, _, text in article):
+            own = article
+    return "\n".join(text for _, _, text in own)
 
 
 def extract(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:

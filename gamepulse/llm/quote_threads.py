@@ -96,9 +96,9 @@ def passages(text: Column) -> Column:
 def quoted_messages(parsed: DataFrame) -> DataFrame:
     """(message_id, quotes): the earlier messages that each message quotes, in ascending order.
 
-    A run that is all of what a message says, or a paragraph of it, links to that message alone. From any other run,
-    paragraphs link if only one message says them, or if one message says at least half of the run; so a
-    greeting that many use links nothing.
+    A run, or a paragraph of it, links to the message that says it, if that is the only one, or the only one that
+    says it in answer to the same. Where many say it, as with a greeting or a plain "Yes.", only several paragraphs
+    together can link, if one message says them all and they are at least half of the run.
     """
     runs = parsed.select("message_id", "text_hash", F.posexplode("passages").alias("run", "found")).select(
         "message_id", "text_hash", "run", "found.*")
@@ -109,6 +109,7 @@ def quoted_messages(parsed: DataFrame) -> DataFrame:
     said = written(said, "quote-sources")
     # One row per hash, found before the join: a text that thousands have sent stays one row.
     anywhere = said.groupBy("hash").agg(F.min("near").alias("first"), F.max("last").alias("last"))
+    answers = said.filter("context != 0").select("hash", "context", "near", (F.col("near") == F.col("last")).alias("only_answer"))
     several = F.size("paragraphs") > 1
     pieces = F.concat(F.array(F.struct(F.lit(True).alias("all"), F.col("whole.hash").alias("hash"),
                                        F.col("whole.length").alias("length"))),
@@ -118,14 +119,17 @@ def quoted_messages(parsed: DataFrame) -> DataFrame:
     quoted = runs.filter("level = 1").select("message_id", "run", "context", F.col("whole.length").alias("size"),
                                              F.inline(pieces))
     matched = (quoted.join(anywhere, "hash").filter(F.col("first") < F.col("message_id"))
-               .join(said.select("hash", "context", "near"), ["hash", "context"], "left")
-               .select("message_id", "run", "size", "all", "length", (F.col("first") == F.col("last")).alias("only"),
+               .join(answers, ["hash", "context"], "left")
+               .select("message_id", "run", "size", "all", "length",
+                       ((F.col("first") == F.col("last"))
+                        | F.coalesce(F.col("only_answer") & (F.col("near") < F.col("message_id")), F.lit(False))).alias("only"),
                        F.when(F.col("near") < F.col("message_id"), F.col("near")).otherwise(F.col("first"))
                        .alias("original")))
     return (matched.repartition("message_id").groupBy("message_id", "run", "original")
-            .agg(F.max("all").alias("all"), F.max("only").alias("only"), F.sum("length").alias("held"),
+            .agg(F.max(F.col("all") & F.col("only")).alias("all"), F.max("only").alias("only"),
+                 F.sum(F.when(~F.col("all"), F.col("length"))).alias("held"), F.count_if(~F.col("all")).alias("parts"),
                  F.first("size").alias("size"))
-            .filter(F.col("all") | F.col("only") | (2 * F.col("held") >= F.col("size")))
+            .filter(F.col("only") | (F.col("parts") > 1) & (2 * F.col("held") >= F.col("size")))
             .groupBy("message_id", "run")
             .agg(F.max(F.when(F.col("all"), F.col("original"))).alias("one"), F.collect_set("original").alias("some"))
             .groupBy("message_id")
@@ -137,11 +141,10 @@ def threads(messages: DataFrame, message_id: str = "message_id", text: str = "te
     """(message_id, conversation_id, reply_to, depth, text, quotes) for each message.
 
     Message ids are integers that ascend as messages are sent. ``quotes`` are the earlier messages that it
-    quotes directly; of several with the same text, one that answers the same counts, or else the
-    earliest. ``reply_to`` is the latest of them, and null if there is none. A quote needs at least one
+    quotes directly; of several with the same text, only one that answers the same counts. ``reply_to`` is the latest of them, and null if there is none. A quote needs at least one
     whole paragraph to be found. A conversation is all that quotes connect, named by its first message.
-    ``depth`` counts the replies up to a message that replies to none. In its order, replies follow
-    what they answer. ``text`` is what the author wrote.
+    ``depth`` counts the longest way of quotes to a message that quotes none. In its order, messages follow
+    all that they quote. ``text`` is what the author wrote.
 
     Missing texts are empty. Of rows that repeat an id, the one with the least text counts. Rows without
     an id are left out. An empty table gives an empty result.
@@ -167,6 +170,17 @@ def threads(messages: DataFrame, message_id: str = "message_id", text: str = "te
         placed = placed.drop("moved")
     placed = placed.drop("moved")
 
+    # The way over ``reply_to`` is not always the longest: a message comes after everything that it quotes.
+    quoted = links.select("message_id", F.explode("quotes").alias("quoted"))
+    while True:
+        known = placed.select(F.col("message_id").alias("quoted"), F.col("depth").alias("before"))
+        after = quoted.join(known, "quoted").groupBy("message_id").agg((F.max("before") + 1).alias("after"))
+        deeper = after.join(placed, "message_id").filter("after > depth")
+        if not deeper.limit(1).count():
+            break
+        placed = written(placed.join(after, "message_id", "left").select(
+            "message_id", "up", F.greatest("depth", "after").alias("depth")), "quote-depths")
+
     # Messages that quote several others connect the conversations of all of them.
     tops = placed.select(F.col("message_id").alias("quoted"), F.col("up").alias("top"))
     joined = components(links.filter(F.size("quotes") > 1).select("message_id", F.explode("quotes").alias("quoted"))
