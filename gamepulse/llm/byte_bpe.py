@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from gamepulse.llm.common import chunks
+from gamepulse.llm.common import chunks, release_memory
 
 #: How the rank tables' texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -184,6 +184,7 @@ def encoder(spark: SparkSession, ranks: Ranks):
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()  # what earlier stages have left in this process
         own = Encoder(shared.value)
         for texts in batches:
             parts = []

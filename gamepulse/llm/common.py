@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
 import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gamepulse.session import new_work_folder
@@ -57,6 +59,18 @@ def character_classes() -> np.ndarray:
     return table
 
 
+def release_memory() -> None:
+    """Give memory that is free again back to the system.
+
+    Python workers live on between stages, and the C library keeps what large arrays have used. Where it has no
+    such function, nothing happens.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 #: Characters of text that are worked on at once.
 CHUNK = 2_000_000
 
@@ -72,6 +86,7 @@ def chunks(texts: list[str], size: int = CHUNK) -> Iterator[list[int]]:
         held += len(texts[at])
     if group:
         yield group
+    release_memory()
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
