@@ -27,7 +27,7 @@ from gamepulse.llm.common import chunks, release_memory
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 #: Characters of text whose words are merged together.
-BATCH = 2_000_000
+BATCH = 1_000_000
 #: Texts that are held as Python objects at once.
 ROWS = 1_000
 NO_RANK = 1 << 40

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gamepulse.session import new_work_folder
 
@@ -72,7 +72,14 @@ def release_memory() -> None:
 
 
 #: Characters of text that are worked on at once.
-CHUNK = 2_000_000
+CHUNK = 500_000
+#: Bytes of rows that go to a Python worker at once; a longer row goes alone.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let the session send rows to Python workers by size, so that long texts don't add up in one batch."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def chunks(texts: list[str], size: int = CHUNK) -> Iterator[list[int]]:
