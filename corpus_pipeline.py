@@ -10,21 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamepulse.llm import byte_bpe, dart_minhash, language_spans, quality_outliers, source_mixing
-from gamepulse.llm.common import written
+from gamepulse.llm.common import bound_batches, written
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the fixed rules and are usual for their language and source."""
+    bound_batches(spark)
     return quality_outliers.keep_usual(docs)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents written mostly in one of the known languages."""
+    bound_batches(spark)
     return language_spans.keep_identified(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
+    bound_batches(spark)
     return dart_minhash.keep_one_each(docs)
 
 
@@ -35,6 +38,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix."""
+    bound_batches(spark)
     encode = byte_bpe.encoder(spark, byte_bpe.read_ranks())
     return (docs.select("doc_id", "lang", "source", encode(F.col("text")).alias("ids"))
             .withColumn("n_tokens", F.size("ids").cast("bigint")))
