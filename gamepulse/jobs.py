@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamepulse.plans import activity, build, monitoring, peers, provenance, quality, refresh, serving
+from gamepulse.plans import activity, build, monitoring, part_fingerprints, peers, provenance, quality, refresh, serving
 from gamepulse.plans.scope import active_games as _active_games
 from gamepulse.plans.warehouse import Warehouse
 from gamepulse.session import new_work_folder, output_root
@@ -476,6 +476,13 @@ def incremental_refresh(spark: SparkSession, root: str, since: dt.datetime = ref
                                        refresh_id=refresh_id)
 
 
+def locate_changes(spark: SparkSession, root: str, since: dt.datetime = refresh.DEFAULT_SINCE) -> DataFrame:
+    """In which tables, games and months the files that landed from ``since`` on changed the warehouse."""
+    folder = _fresh_folder(spark, "changes")
+    before, after, _ = refresh.refreshed_builds(spark, root, folder, f"{folder}/build_results", since)
+    return part_fingerprints.changed_parts(*map(part_fingerprints.stored_fingerprints, (before, after)))
+
+
 def raw_record_audit(spark: SparkSession, root: str) -> DataFrame:
     """How many raw records of each source were kept, and why the others were not."""
     w = _w(spark, root)

@@ -163,6 +163,17 @@ def _build(warehouse: Warehouse, threads: int) -> list[tuple[str, float]]:
         return list(pool.map(one, REFRESHED_TABLES))
 
 
+def refreshed_builds(spark: SparkSession, raw_root: str, folder: str, results: str, since: dt.datetime = DEFAULT_SINCE,
+                     as_of: dt.datetime = DEFAULT_AS_OF, threads: int = 4
+                     ) -> tuple[Warehouse, RefreshedWarehouse, dict[str, float]]:
+    """The build of what had landed before ``since``, the one updated from later files, and its seconds by table."""
+    before = Warehouse(spark, raw_root, as_of, store=f"{folder}/before", layers=layer_of(), landed_before=since)
+    _build(before, threads)
+    land_arrivals(RawTables(spark, raw_root), since, f"{folder}/landed")
+    after = RefreshedWarehouse(before, f"{folder}/landed", f"{folder}/after", results)
+    return before, after, dict(_build(after, threads))
+
+
 def incremental_refresh(spark: SparkSession, raw_root: str, root: str | None = None, since: dt.datetime = DEFAULT_SINCE,
                         as_of: dt.datetime = DEFAULT_AS_OF, refresh_id: str | None = None, threads: int = 4) -> DataFrame:
     """Bring a warehouse of what had landed before ``since`` up to date; returns what changed in each table.
@@ -175,12 +186,7 @@ def incremental_refresh(spark: SparkSession, raw_root: str, root: str | None = N
     started = dt.datetime.now(dt.timezone.utc)
     refresh_id = refresh_id or f"{started:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     folder, results = f"{root}/refreshes/{refresh_id}", f"{root}/build_results"
-    before = Warehouse(spark, raw_root, as_of, store=f"{folder}/before", layers=layer_of(), landed_before=since)
-    _build(before, threads)
-    land_arrivals(RawTables(spark, raw_root), since, f"{folder}/landed")
-
-    after = RefreshedWarehouse(before, f"{folder}/landed", f"{folder}/after", results)
-    seconds = dict(_build(after, threads))
+    before, after, seconds = refreshed_builds(spark, raw_root, folder, results, since, as_of, threads)
     tables = {name: (spark.read.parquet(before.locations[name]), spark.read.parquet(after.locations[name]))
               for name in REFRESHED_TABLES}
     changes = None
