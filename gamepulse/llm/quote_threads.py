@@ -21,20 +21,13 @@ from pyspark.sql import functions as F
 from gamepulse.llm.common import written
 from gamepulse.llm.components import components
 
-MARKS = r"^(?:[ \t]?>)+[ \t]?"
-#: Characters that stand around runs of the first, second and any deeper quote level.
-LEVELS = "\x01\x02\x03"
-
-
-def quote_level(line: Column) -> Column:
-    """How many quote marks a line begins with."""
-    marks = F.regexp_extract(line, MARKS, 0)
-    return F.length(marks) - F.length(F.replace(marks, F.lit(">"), F.lit("")))
+#: What stands for one quote mark at the beginning of a line, and what stands around the line's text.
+MARK, EDGE = "\x01", "\x02"
 
 
 def own_text(text: Column) -> Column:
     """The text's lines without quote marks."""
-    return F.trim(F.array_join(F.filter(F.split(text, "\n"), lambda line: quote_level(line) == 0), "\n"))
+    return F.trim(F.substring(F.regexp_replace(F.concat(F.lit("\n"), text), r"\n[ \t]?>[^\n]*", ""), 2, 2**31 - 1))
 
 
 def normalised(text: Column) -> Column:
@@ -48,16 +41,14 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def level_runs(text: Column) -> Column:
-    """The text's runs of lines at one quote level, without marks and between their level's characters."""
-    marked = F.translate(text, LEVELS, "")
-    for level, times in ((3, "{3,}"), (2, "{2}"), (1, "{1}")):
-        sign = LEVELS[level - 1]
-        marked = F.regexp_replace(marked, rf"(?md)^(?:[ \t]?>){times}[ \t]?([^\n]*)", f"{sign}$1{sign}")
-    for sign in LEVELS:
-        marked = F.replace(marked, F.lit(f"{sign}\n{sign}"), F.lit("\n"))
-    parts = F.split(marked, rf"(?<=[{LEVELS}])\n|\n(?=[{LEVELS}])")
+    """The text's runs of lines at one quote level, however deep, as level and text without marks."""
+    marked = F.regexp_replace(F.translate(text, MARK + EDGE, ""), r"(?md)(?:^|\G)[ \t]?>", MARK)
+    # A quoted line has its marks on both sides, so that lines of one level can be told from those of others.
+    marked = F.regexp_replace(marked, rf"(?md)^({MARK}+)([^\n]*)", f"$1{EDGE}$2{EDGE}$1")
+    marked = F.regexp_replace(marked, rf"{EDGE}({MARK}+)\n\1{EDGE}", "\n")
+    parts = F.split(marked, rf"(?<={MARK})\n|\n(?={MARK})")
     return F.filter(F.transform(parts, lambda part: F.struct(
-        F.instr(F.lit(LEVELS), F.substring(part, 1, 1)).alias("level"), F.translate(part, LEVELS, "").alias("text"))),
+        F.greatest(F.instr(part, EDGE) - 1, F.lit(0)).alias("level"), F.translate(part, MARK + EDGE, "").alias("text"))),
         lambda run: F.trim(run["text"]) != "")
 
 
@@ -72,7 +63,7 @@ def paragraphs(text: Column) -> Column:
 
 
 def passages(text: Column) -> Column:
-    """Level, hash, paragraphs and context of the text's own runs and those it quotes directly.
+    """Level, hash, paragraphs and context of the text's own runs and of those it quotes, at every level.
 
     The context is the last paragraph of what the run answers: a run one level deeper that stands right
     before it, or else right after it. It is 0 if there is none.
@@ -90,11 +81,13 @@ def passages(text: Column) -> Column:
 
         return F.transform(found, context)
 
-    return F.filter(bound(runs, with_context), lambda run: (run["level"] < 2) & (run["whole"]["length"] > 0))
+    return F.filter(bound(runs, with_context), lambda run: run["whole"]["length"] > 0)
 
 
 def quoted_messages(parsed: DataFrame) -> DataFrame:
-    """(message_id, quotes): the earlier messages that each message quotes, in ascending order.
+    """(message_id, quotes, nested): the earlier messages that each message quotes, in ascending order.
+
+    ``quotes`` are those it quotes directly, ``nested`` those that only stand inside its quotes.
 
     A run, or a paragraph of it, links to the message that says it, if that is the only one, or the only one that
     says it in answer to the same. Where many say it, as with a greeting or a plain "Yes.", only several paragraphs
@@ -116,11 +109,11 @@ def quoted_messages(parsed: DataFrame) -> DataFrame:
                       F.when(several, F.transform("paragraphs", lambda part: F.struct(
                           F.lit(False).alias("all"), part["hash"].alias("hash"), part["length"].alias("length"))))
                       .otherwise(F.array()))
-    quoted = runs.filter("level = 1").select("message_id", "run", "context", F.col("whole.length").alias("size"),
+    quoted = runs.filter("level > 0").select("message_id", "run", "level", "context", F.col("whole.length").alias("size"),
                                              F.inline(pieces))
     matched = (quoted.join(anywhere, "hash").filter(F.col("first") < F.col("message_id"))
                .join(answers, ["hash", "context"], "left")
-               .select("message_id", "run", "size", "all", "length",
+               .select("message_id", "run", "level", "size", "all", "length",
                        ((F.col("first") == F.col("last"))
                         | F.coalesce(F.col("only_answer") & (F.col("near") < F.col("message_id")), F.lit(False))).alias("only"),
                        F.when(F.col("near") < F.col("message_id"), F.col("near")).otherwise(F.col("first"))
@@ -128,22 +121,43 @@ def quoted_messages(parsed: DataFrame) -> DataFrame:
     return (matched.repartition("message_id").groupBy("message_id", "run", "original")
             .agg(F.max(F.col("all") & F.col("only")).alias("all"), F.max("only").alias("only"),
                  F.sum(F.when(~F.col("all"), F.col("length"))).alias("held"), F.count_if(~F.col("all")).alias("parts"),
-                 F.first("size").alias("size"))
+                 F.first("size").alias("size"), F.first("level").alias("level"))
             .filter(F.col("only") | (F.col("parts") > 1) & (2 * F.col("held") >= F.col("size")))
             .groupBy("message_id", "run")
-            .agg(F.max(F.when(F.col("all"), F.col("original"))).alias("one"), F.collect_set("original").alias("some"))
+            .agg(F.first("level").alias("level"), F.max(F.when(F.col("all"), F.col("original"))).alias("one"),
+                 F.collect_set("original").alias("some"))
+            .withColumn("found", F.when(F.col("one").isNotNull(), F.array("one")).otherwise(F.col("some")))
             .groupBy("message_id")
-            .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(
-                F.when(F.col("one").isNotNull(), F.array("one")).otherwise(F.col("some")))))).alias("quotes")))
+            .agg(*[F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.when(at, F.col("found")))))).alias(name)
+                   for name, at in (("quotes", F.col("level") == 1), ("nested", F.col("level") > 1))])
+            .withColumn("nested", F.array_except("nested", "quotes")))
+
+
+def followed(parents: DataFrame) -> DataFrame:
+    """(message_id, up, depth): where the way over ``parent`` ends for each message, and how many links it has."""
+    # ``up`` is an earlier message, ``depth`` links away; each round looks where that one points.
+    placed = parents.select("message_id", F.col("parent").alias("up"), F.lit(1).alias("depth"))
+    while True:
+        above = placed.select(F.col("message_id").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"))
+        placed = written(placed.join(above, "up", "left").select(
+            "message_id", F.coalesce("_up", "up").alias("up"),
+            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.col("_up").isNotNull().alias("moved")),
+            "quote-depths")
+        moved = placed.filter("moved").limit(1).count()
+        placed = placed.drop("moved")
+        if not moved:
+            return placed
 
 
 def threads(messages: DataFrame, message_id: str = "message_id", text: str = "text") -> DataFrame:
-    """(message_id, conversation_id, reply_to, depth, text, quotes) for each message.
+    """(message_id, conversation_id, reply_to, depth, text, quotes, nested) for each message.
 
     Message ids are integers that ascend as messages are sent. ``quotes`` are the earlier messages that it
-    quotes directly; of several with the same text, only one that answers the same counts. ``reply_to`` is the latest of them, and null if there is none. A quote needs at least one
-    whole paragraph to be found. A conversation is all that quotes connect, named by its first message.
-    ``depth`` counts the longest way of quotes to a message that quotes none. In its order, messages follow
+    quotes directly, ``nested`` those that only stand inside its quotes; of several with the same text, only one
+    that answers the same counts. ``reply_to`` is the latest of ``quotes``, or of ``nested`` if no direct quote
+    was found, and null if there is neither. A quote needs at least one whole paragraph to be found. A conversation
+    is all that quotes of any level connect, named by its first message. ``depth`` counts the longest way of quotes
+    to a message that quotes none. In its order, messages follow
     all that they quote. ``text`` is what the author wrote.
 
     Missing texts are empty. Of rows that repeat an id, the one with the least text counts. Rows without
@@ -155,40 +169,32 @@ def threads(messages: DataFrame, message_id: str = "message_id", text: str = "te
         .agg(F.coalesce(F.min(text), F.lit("")).alias("_text"))
         .select("message_id", own_text(F.col("_text")).alias("text"), passages(F.col("_text")).alias("passages"))
         .withColumn("text_hash", F.xxhash64(normalised(F.col("text")))), "quotes")
-    links = written(quoted_messages(parsed).withColumn("reply_to", F.array_max("quotes")), "quote-links")
-
-    # ``up`` is an earlier message, ``depth`` links away; each round looks where that one points.
-    placed = links.select("message_id", F.col("reply_to").alias("up"), F.lit(1).alias("depth"))
-    while True:
-        above = placed.select(F.col("message_id").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"))
-        placed = written(placed.join(above, "up", "left").select(
-            "message_id", F.coalesce("_up", "up").alias("up"),
-            (F.col("depth") + F.coalesce("_depth", F.lit(0))).alias("depth"), F.col("_up").isNotNull().alias("moved")),
-            "quote-depths")
-        if not placed.filter("moved").limit(1).count():
-            break
-        placed = placed.drop("moved")
-    placed = placed.drop("moved")
-
-    # The way over ``reply_to`` is not always the longest: a message comes after everything that it quotes.
-    quoted = links.select("message_id", F.explode("quotes").alias("quoted"))
+    links = written(quoted_messages(parsed).withColumn("reply_to", F.coalesce(F.array_max("quotes"), F.array_max("nested"))),
+                    "quote-links")
+    several = links.select("message_id", F.concat("quotes", "nested").alias("all")).filter(F.size("all") > 1).select(
+        "message_id", F.explode("all").alias("quoted"))
+
+    # The way over ``reply_to`` is not always the longest: a message comes after everything that it quotes. Whoever
+    # quotes a deeper message follows that one instead, and all ways are measured again, whatever their length.
+    parents = links.select("message_id", F.col("reply_to").alias("parent"))
     while True:
+        placed = followed(parents)
         known = placed.select(F.col("message_id").alias("quoted"), F.col("depth").alias("before"))
-        after = quoted.join(known, "quoted").groupBy("message_id").agg((F.max("before") + 1).alias("after"))
-        deeper = after.join(placed, "message_id").filter("after > depth")
-        if not deeper.limit(1).count():
+        deepest = several.join(known, "quoted").groupBy("message_id").agg(F.max(F.struct("before", "quoted")).alias("deepest"))
+        better = written(deepest.join(placed, "message_id").filter("deepest.before >= depth").select(
+            "message_id", F.col("deepest.quoted").alias("better")), "quote-parents")
+        if not better.limit(1).count():
             break
-        placed = written(placed.join(after, "message_id", "left").select(
-            "message_id", "up", F.greatest("depth", "after").alias("depth")), "quote-depths")
+        parents = written(parents.join(better, "message_id", "left").select(
+            "message_id", F.coalesce("better", "parent").alias("parent")), "quote-parents")
 
     # Messages that quote several others connect the conversations of all of them.
     tops = placed.select(F.col("message_id").alias("quoted"), F.col("up").alias("top"))
-    joined = components(links.filter(F.size("quotes") > 1).select("message_id", F.explode("quotes").alias("quoted"))
-                        .join(placed.select("message_id", F.col("up").alias("a")), "message_id")
+    joined = components(several.join(placed.select("message_id", F.col("up").alias("a")), "message_id")
                         .join(tops, "quoted", "left").select("a", F.coalesce("top", "quoted").alias("b")))
     return (parsed.select("message_id", "text").join(links, "message_id", "left")
             .join(placed, "message_id", "left").withColumn("node", F.coalesce("up", "message_id"))
             .join(joined, "node", "left")
             .select("message_id", F.coalesce("component", "node").alias("conversation_id"), "reply_to",
                     F.coalesce("depth", F.lit(0)).alias("depth"), "text",
-                    F.coalesce("quotes", F.array().cast("array<bigint>")).alias("quotes")))
+                    *[F.coalesce(name, F.array().cast("array<bigint>")).alias(name) for name in ("quotes", "nested")]))
