@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from gamepulse.operators import dedup
 from gamepulse.plans.warehouse import Warehouse
 from gamepulse.sources import schemas
+from gamepulse.sources.raw import RawTables
 
 
 def table(spark, name, rows):
@@ -13,6 +14,10 @@ def table(spark, name, rows):
     return rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in fields])
 
 
+def tasks_of(df):
+    return df.select(F.spark_partition_id().alias("task")).distinct().count()
+
+
 def test_readings_are_dealt_over_tasks_by_their_number(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(dedup, "ROWS_PER_TASK", 100)
     at = F.timestamp_seconds(F.lit(1_790_000_000) + F.col("id") * 300)
@@ -25,3 +30,10 @@ def test_readings_are_dealt_over_tasks_by_their_number(spark, tmp_path, monkeypa
     assert {tuple(row) for row in staged.groupBy("data_resolution", "player_count", "source_file").count().collect()} == {
         ("hourly", 5, "a", 1000), ("5min", 7, "b", 3000)}
     assert staged.select(F.input_file_name()).distinct().count() > 40
+
+
+def test_price_histories_of_one_file_are_parsed_by_several_tasks(spark, tmp_path):
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda i: F.sha2(F.concat_ws("-", "id", i), 256)), "")
+    documents = spark.range(96).select(F.col("id").cast("string").alias("source_file"), text.alias("records"))
+    table(spark, "price_history", documents).coalesce(1).write.parquet(f"{tmp_path}/price_history.parquet")
+    assert tasks_of(RawTables(spark, str(tmp_path)).price_history) > 1
