@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from gamepulse.operators import checks
+from gamepulse.operators.dedup import spread
 from gamepulse.plans.staging import FIVE_MIN
 from gamepulse.sources import schemas
 
@@ -195,12 +196,14 @@ def diff_fingerprints(before: DataFrame, after: DataFrame, renames: Mapping[str,
 def audit_keys(df: DataFrame, name: str, keys: Sequence[str], compared: Column) -> DataFrame:
     """Rows, distinct keys, repeated keys and keys whose copies hold conflicting values."""
     per_key = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct(F.struct(compared.alias("v"))).alias("_values"))
+        F.count(F.lit(1)).alias("_rows"), F.count(compared).alias("_filled"),
+        F.min(compared).alias("_least"), F.max(compared).alias("_most"))
+    # A missing value differs from any other.
+    conflicting = (F.col("_filled") > 0) & ((F.col("_filled") < F.col("_rows")) | (F.col("_least") != F.col("_most")))
     return per_key.agg(
         F.sum("_rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("distinct_keys"),
         F.count_if(F.col("_rows") > 1).alias("repeated_keys"),
-        F.count_if(F.col("_values") > 1).alias("conflicting_keys"),
+        F.count_if(conflicting).alias("conflicting_keys"),
     ).select(F.lit(name).alias("audit"), "rows", "distinct_keys", "repeated_keys", "conflicting_keys")
 
 
@@ -210,6 +213,7 @@ def duplicate_audit(live: DataFrame, backfill: DataFrame, price_history: DataFra
         F.col("appid").alias("id"), "recorded_at", F.col("player_count").cast("double").alias("player_count")
     ).unionByName(backfill.select(F.col("steam_app_id").try_cast("bigint").alias("id"), "recorded_at",
                                   "player_count"))
+    readings = spread(readings, ["id", "recorded_at"], live.count() + backfill.count())
     records = price_history.select(F.explode(F.from_json("records", schemas.PRICE_RECORDS)).alias("r")).select(
         F.col("r.itad_game_id").alias("itad_game_id"), F.col("r.shop.id").alias("shop_id"),
         F.try_to_timestamp(F.col("r.timestamp")).alias("event_at"), F.col("r.deal").alias("deal"))

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from gamepulse.operators import dedup
+from gamepulse.plans import quality
 from gamepulse.plans.warehouse import Warehouse
 from gamepulse.sources import schemas
 from gamepulse.sources.raw import RawTables
@@ -37,3 +38,12 @@ def test_price_histories_of_one_file_are_parsed_by_several_tasks(spark, tmp_path
     documents = spark.range(96).select(F.col("id").cast("string").alias("source_file"), text.alias("records"))
     table(spark, "price_history", documents).coalesce(1).write.parquet(f"{tmp_path}/price_history.parquet")
     assert tasks_of(RawTables(spark, str(tmp_path)).price_history) > 1
+
+
+def test_copies_conflict_if_any_value_differs_or_is_missing(spark):
+    rows = spark.createDataFrame([(1, 5.0), (1, 5.0), (2, 5.0), (2, 6.0), (3, None), (3, 5.0), (4, None), (4, None), (5, 1.0)],
+                                 "id long, value double")
+    found = quality.audit_keys(rows, "made up", ["id"], F.col("value"))
+    assert tuple(found.first()) == ("made up", 9, 5, 4, 2)
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
