@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from gamepulse.operators import dedup
-from gamepulse.plans import quality
+from gamepulse.plans import discounts, quality
 from gamepulse.plans.warehouse import Warehouse
 from gamepulse.sources import schemas
 from gamepulse.sources.raw import RawTables
@@ -47,3 +47,15 @@ def test_copies_conflict_if_any_value_differs_or_is_missing(spark):
     assert tuple(found.first()) == ("made up", 9, 5, 4, 2)
     assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_days_of_episode_windows_are_not_sent_to_every_executor(spark):
+    episodes = spark.sql("SELECT id AS steam_app_id, DATE'2026-03-01' AS episode_start, DATE'2026-03-02' AS episode_end, 2 AS sale_days, "
+                         "50 AS max_cut, CAST(NULL AS DATE) AS prev_episode_end, CAST(NULL AS DATE) AS next_episode_start FROM range(3)")
+    days = spark.sql("SELECT id AS steam_app_id, d AS activity_date, IF(d >= DATE'2026-03-01', 20.0D, 10.0D) AS avg_players FROM range(2) "
+                     "LATERAL VIEW explode(sequence(DATE'2026-02-01', DATE'2026-03-31')) AS d")
+    lifts = discounts.discount_lift(episodes, days)
+    assert {tuple(row) for row in lifts.select("steam_app_id", "baseline_days", "during_days", "late_after_days", "lift_during").collect()} == {
+        (0, 14, 2, 21, 1.0), (1, 14, 2, 21, 1.0), (2, 0, 0, 0, None)}
+    plan = lifts._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=merge" in plan
