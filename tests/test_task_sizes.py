@@ -59,3 +59,13 @@ def test_days_of_episode_windows_are_not_sent_to_every_executor(spark):
         (0, 14, 2, 21, 1.0), (1, 14, 2, 21, 1.0), (2, 0, 0, 0, None)}
     plan = lifts._jdf.queryExecution().optimizedPlan().toString()
     assert "strategy=merge" in plan
+
+
+def test_readings_are_dealt_into_folders_without_a_sort(spark, tmp_path):
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+    warehouse = Warehouse(spark, str(tmp_path), store=f"{tmp_path}/store")
+    readings = spark.range(0, 40_000, 1, 1).select("id", F.when(F.col("id") % 2 == 0, "hourly").otherwise("5min").alias("data_resolution"))
+    kept = warehouse._keep("readings", readings, by="data_resolution")
+    assert {tuple(row) for row in kept.groupBy("data_resolution").count().collect()} == {("hourly", 20_000), ("5min", 20_000)}
+    # Spark sorts each task's rows unless a task may have a file open for every resolution.
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 2
