@@ -128,18 +128,24 @@ class RefreshedWarehouse(Warehouse):
 def table_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: how many rows were added, removed and changed, and how many there are now.
 
-    Missing values are equal to each other, and numbers that differ by less than a billionth are equal.
+    Missing values are equal to each other, and numbers that differ by less than a billionth are equal. All other
+    values of a row are compared by one 64-bit hash, so that long texts and keys need not be shuffled.
     """
-    values = [name for name in new.columns if name not in keys]
+    rounded = [name for name, kind in new.dtypes if kind in ("double", "float") and name not in keys]
+    # The hash passes over missing values; which ones are missing is therefore hashed too.
+    exact = [part for name in new.columns if name not in [*keys, *rounded] for part in (F.col(name), F.col(name).isNull())]
+    values = [*rounded, "exact"]
 
     def equal(name: str) -> Column:
         left, right = F.col(f"old.{name}"), F.col(f"new.{name}")
         same = left.eqNullSafe(right)
-        if dict(new.dtypes)[name] in ("double", "float"):
+        if name in rounded:
             same = same | F.coalesce(F.abs(left - right) <= 1e-9 * F.greatest(F.abs(left), F.abs(right)), F.lit(False))
         return same
 
-    sides = [table.select(F.struct(*keys).alias("key"), F.struct(*values).alias(side)) for side, table in (("old", old), ("new", new))]
+    hashed = F.xxhash64(*exact) if exact else F.lit(0)
+    sides = [table.select(F.struct(*keys).alias("key"), F.struct(*rounded, hashed.alias("exact")).alias(side))
+             for side, table in (("old", old), ("new", new))]
     sides = [side.select("*", F.lit(True).alias(f"in_{name}")) for side, name in zip(sides, ("old", "new"), strict=True)]
     same = F.lit(True)
     for name in values:

@@ -86,3 +86,13 @@ def test_peers_share_a_genre_and_leave_out_the_game_itself(spark):
         row, middle = found[game, month], median(others) if others else None
         assert (row["retention"], row["peer_count"]) == (value, len(others))
         assert row["peer_median"] == pytest.approx(middle) and row["vs_peers"] == (pytest.approx(value / middle) if middle else None)
+
+
+def test_compared_rows_are_shuffled_without_their_texts(spark):
+    schema = "id long, a int, b int, text string, score double"
+    old = spark.createDataFrame([(1, None, 5, "x", 1.0), (2, 1, 1, "same", 2.0), (3, 1, 1, None, 3.0), (4, 1, 1, "gone", 4.0)], schema)
+    new = spark.createDataFrame([(1, 5, None, "x", 1.0), (2, 1, 1, "same", 2.0 + 1e-12), (3, 1, 1, "", 3.0), (5, 1, 1, "new", None)], schema)
+    changes = refresh.table_changes(old, new, ["id"])
+    assert tuple(changes.first()) == (1, 1, 2, 4)
+    side = next(line for line in changes._jdf.queryExecution().optimizedPlan().toString().splitlines() if "xxhash64" in line)
+    assert "struct(score, score" in side
