@@ -3,8 +3,8 @@
 Every vector is rotated by one random rotation and kept as the signs of its coordinates, one bit each,
 with two correction scalars: its length, and how well the signs match its direction. From the bits
 alone, the inner product with a query can be estimated, with an error bound that shrinks with the
-dimension. In each block of candidates, a vector whose upper bound stays below the query's k-th best
-lower bound is out; the others are ranked by their exact inner products.
+dimension. In each block of candidates, the best estimates are made exact first. A vector whose upper
+bound stays below the k-th best of these is out; the others are ranked by their exact inner products.
 
 Queries and candidates meet in blocks of bounded size, and each block returns at most k rows a query.
 """
@@ -17,7 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-QUERY_BLOCK, CANDIDATE_BLOCK = 1_000, 20_000
+QUERY_BLOCK, CANDIDATE_BLOCK = 4_000, 20_000
+#: Queries whose inner products with a block are estimated at once.
+TOGETHER = 64
+#: Candidates that are made exact first, for each one wanted.
+FIRST = 10
 #: Width of the error bounds in standard errors of the estimate.
 BOUND = 3.0
 CODE = "struct<bits:binary,length:double,match:double>"
@@ -65,19 +69,22 @@ def best_in_block(queries: pa.Table, block: pa.Table, k: int) -> pa.Table:
         packed = np.frombuffer(b"".join(block["code"].combine_chunks().field("bits").to_pylist()), np.uint8)
         signs = np.unpackbits(packed.reshape(len(ids), -1), axis=1, count=size).astype(np.float32) * 2 - 1
         length, match = (block["code"].combine_chunks().field(name).to_numpy() for name in ("length", "match"))
-        scale = (length / (match * size ** 0.5)).astype(np.float32)
-        error = BOUND * length * np.sqrt(np.maximum(1 / match ** 2 - 1, 0) / max(size - 1, 1))
+        signs *= (length / (match * size ** 0.5)).astype(np.float32)[:, None]
+        error = (BOUND * length * np.sqrt(np.maximum(1 / match ** 2 - 1, 0) / max(size - 1, 1))).astype(np.float32)
         turned = (asked @ rotation(size).T).astype(np.float32)
-        for at, query in enumerate(asked):
-            estimate = (signs @ turned[at]) * scale
-            spread = error * np.linalg.norm(query) + 1e-6 * np.abs(estimate)
-            lowest = estimate - spread
-            lowest[ids == asked_ids[at]] = -np.inf
-            worst = np.partition(lowest, -k)[-k] if len(ids) > k else -np.inf
-            near = np.flatnonzero((estimate + spread >= worst) & (ids != asked_ids[at]))
-            scores = np.einsum("ij,j->i", vectors[near], query)
-            best = np.lexsort((ids[near], -scores))[:k]
-            found.append((np.full(len(best), asked_ids[at]), ids[near][best], scores[best]))
+        for start in range(0, len(asked), TOGETHER):
+            for at, estimate in enumerate(turned[start:start + TOGETHER] @ signs.T, start):
+                query = asked[at]
+                spread = error * np.float32(np.linalg.norm(query) * (1 + 1e-6)) + 1e-6 * np.abs(estimate)
+                estimate[ids == asked_ids[at]] = -np.inf
+                first = np.argpartition(estimate, -FIRST * k)[-FIRST * k:] if len(ids) > FIRST * k else np.arange(len(ids))
+                # The k-th best exact score of some candidates is at most that of all.
+                known = np.einsum("ij,j->i", vectors[first], query)[estimate[first] > -np.inf]
+                worst = np.partition(known, -k)[-k] if len(known) >= k else -np.inf
+                near = np.flatnonzero((estimate + spread >= worst) & (ids != asked_ids[at]))
+                scores = np.einsum("ij,j->i", vectors[near], query)
+                best = np.lexsort((ids[near], -scores))[:k]
+                found.append((np.full(len(best), asked_ids[at]), ids[near][best], scores[best]))
     columns = [np.concatenate(part) for part in zip(*found, strict=True)] if found else [
         np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
     return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
