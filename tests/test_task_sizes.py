@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from gamepulse.operators import dedup
-from gamepulse.plans import discounts, quality
+from gamepulse.plans import discounts, prices, quality
 from gamepulse.plans.warehouse import Warehouse
 from gamepulse.sources import schemas
 from gamepulse.sources.raw import RawTables
@@ -69,3 +69,14 @@ def test_readings_are_dealt_into_folders_without_a_sort(spark, tmp_path):
     assert {tuple(row) for row in kept.groupBy("data_resolution").count().collect()} == {("hourly", 20_000), ("5min", 20_000)}
     # Spark sorts each task's rows unless a task may have a file open for every resolution.
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 2
+
+
+def test_days_of_prices_are_written_by_several_tasks(spark):
+    games = spark.range(64).select(F.col("id").alias("steam_app_id"), F.lit("key").alias("game_key"))
+    events = games.select(
+        "steam_app_id", F.lit(61).alias("shop_id"), F.lit("a").alias("itad_game_id"), F.lit("EUR").alias("currency"),
+        F.lit(5.0).alias("price"), F.lit(5.0).alias("regular_price"), F.lit(0).alias("cut"),
+        F.timestamp_seconds(F.lit(1_790_000_000)).alias("event_at"))
+    days = prices.daily_prices(events, games, rows=64)
+    assert days.groupBy("steam_app_id").count().select("count").distinct().count() == 1
+    assert tasks_of(days) > 1
