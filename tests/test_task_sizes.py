@@ -80,3 +80,12 @@ def test_days_of_prices_are_written_by_several_tasks(spark):
     days = prices.daily_prices(events, games, rows=64)
     assert days.groupBy("steam_app_id").count().select("count").distinct().count() == 1
     assert tasks_of(days) > 1
+
+
+def test_rows_are_hashed_without_writing_them_as_text(spark):
+    rows = spark.createDataFrame([(1, None, "a", [1, None]), (None, 1, "a", [1, None]), (1, None, "a", [None, 1])],
+                                 "x long, y long, name string, list array<int>")
+    hashed = rows.select(quality.row_hash(rows, rows.columns).alias("hash"))
+    assert all(row.hash >= 0 for row in hashed.collect()) and hashed.distinct().count() == 3
+    flat = rows.select(quality.row_hash(rows, ["x", "y", "name"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "json" not in flat.lower()
