@@ -8,6 +8,8 @@ parts keep the fingerprint of the build before.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,12 +58,13 @@ def touched_parts(after: RefreshedWarehouse, name: str) -> DataFrame:
     """Parts of a large table that hold, or held, rows with newly staged keys or of games that changed scope."""
     getattr(after, STAGED_FROM[name])  # writes what arrived
     arrived = after.spark.read.parquet(after.locations[f"{STAGED_FROM[name]}_arrived"])
-    found = None
-    for table in (getattr(after.before, name), getattr(after, name)):
-        for rows, keys in ((arrived, TABLE_KEYS[name]), (after._rescoped, ["steam_app_id"])):
-            parts = _among(table, rows, keys).select("steam_app_id", month_of(table).alias("month"))
-            found = parts if found is None else found.unionByName(parts)
-    return found.distinct()
+    tables = [getattr(after.before, name), getattr(after, name)]
+    found = [_among(table, after._rescoped, ["steam_app_id"]) for table in tables]
+    # The key of a reading is its game and time, which tell the part; no table has to be searched for it.
+    found += [arrived] if name == "fact_player_readings" else [_among(table, arrived, TABLE_KEYS[name]) for table in tables]
+    parts = reduce(DataFrame.unionByName, [rows.select("steam_app_id", month_of(rows).alias("month")) for rows in found])
+    # Written, so that Spark knows how short the list is before it joins a large table with it.
+    return after._keep(f"{name}_touched_parts", parts.distinct())
 
 
 def stored_fingerprints(build: Warehouse) -> DataFrame:

@@ -31,6 +31,8 @@ from gamepulse.sources import schemas
 from gamepulse.sources.raw import RawTables, land_arrivals
 
 DEFAULT_SINCE = dt.datetime(2026, 10, 29)
+#: Every refresh writes each table anew. Hashed keys are most of the large ones, and only this codec packs them.
+COMPRESSION = "zstd"
 REFRESHED_TABLES = [*SNAPSHOT_TABLES, "fact_critic_reviews"]
 #: What tells the rows of each table apart.
 TABLE_KEYS = {
@@ -53,7 +55,7 @@ class RefreshedWarehouse(Warehouse):
 
     def __init__(self, before: Warehouse, arrivals: str, store: str, results: str):
         super().__init__(before.spark, before.raw.root, before.as_of, store=store, layers=layer_of(),
-                         landed_before=before.raw.landed_before)
+                         landed_before=before.raw.landed_before, compression=COMPRESSION)
         self.raw = RawTables(before.spark, before.raw.root, before.raw.landed_before, arrivals)
         self.before, self.results = before, results
 
@@ -64,10 +66,26 @@ class RefreshedWarehouse(Warehouse):
         rivals = old.join(new.select(*keys), list(keys), "left_semi")
         return self._keep(name, upsert(old, best(rivals.unionByName(new.select(*old.columns))), keys))
 
+    @cached_property
+    def _changed_days(self) -> DataFrame:
+        """Games and UTC days with newly staged readings. Written, so that joins know how short the list is."""
+        new = self._keep("stage_player_readings_arrived", staging.stage_player_readings(
+            self.raw.arrived("live_readings"), self.raw.arrived("backfill_readings")))
+        return self._keep("changed_days", new.select("steam_app_id", F.to_date("recorded_at").alias("_day")).distinct())
+
+    def _on_changed_days(self, rows: DataFrame, day: Column, how: str = "left_semi") -> DataFrame:
+        """The rows of games' days with newly staged readings, or with ``left_anti`` all others."""
+        return rows.withColumn("_day", day).join(self._changed_days, ["steam_app_id", "_day"], how).select(*rows.columns)
+
     @cached_property
     def stage_player_readings(self) -> DataFrame:
-        new = staging.stage_player_readings(self.raw.arrived("live_readings"), self.raw.arrived("backfill_readings"))
-        return self._merged("stage_player_readings", new, ["steam_app_id", "recorded_at"], staging.best_readings)
+        """New readings compete with the old ones of their days; those of other days are carried over unshuffled."""
+        old, day = self.before.stage_player_readings, F.to_date("recorded_at")
+        self._changed_days  # writes what arrived
+        new = self.spark.read.parquet(self.locations["stage_player_readings_arrived"])
+        rivals = self._on_changed_days(old, day).unionByName(new)
+        return self._keep("stage_player_readings", self._on_changed_days(old, day, "left_anti").unionByName(
+            staging.best_readings(rivals)))
 
     @cached_property
     def stage_price_events(self) -> DataFrame:
@@ -88,32 +106,25 @@ class RefreshedWarehouse(Warehouse):
     def _rescoped(self) -> DataFrame:
         """Games that came into the dimension or left it."""
         old, new = (table.select("steam_app_id") for table in (self.before.dim_game, self.dim_game))
-        return old.exceptAll(new).unionByName(new.exceptAll(old))
-
-    def _updated(self, name: str, changed: DataFrame, compute: Callable[[DataFrame, DataFrame], DataFrame],
-                 day: Column | None = None) -> DataFrame:
-        """The old table with the rows of changed readings, or of their days, and of rescoped games computed anew."""
-        readings = self.stage_player_readings.withColumn("_unit", day if day is not None else F.col("recorded_at"))
-        units = changed.select("steam_app_id", (day if day is not None else F.col("recorded_at")).alias("_unit")).distinct()
-        touched = readings.join(units, ["steam_app_id", "_unit"], "left_semi").unionByName(
-            readings.join(self._rescoped, "steam_app_id", "left_semi").join(units, ["steam_app_id", "_unit"], "left_anti"))
-        new = compute(touched.drop("_unit"), self.dim_game)
-        old = getattr(self.before, name).withColumn("_unit", F.col("activity_date") if day is not None else F.col("recorded_at"))
-        kept = old.join(units, ["steam_app_id", "_unit"], "left_anti").join(self._rescoped, "steam_app_id", "left_anti")
+        return self._keep("rescoped_games", old.exceptAll(new).unionByName(new.exceptAll(old)))
+
+    def _updated(self, name: str, compute: Callable[[DataFrame, DataFrame], DataFrame], day: Column) -> DataFrame:
+        """The old table with the rows of changed days and of rescoped games computed anew; ``day`` is that of an old row."""
+        readings, stamp = self.stage_player_readings, F.to_date("recorded_at")
+        rescoped = readings.join(self._rescoped, "steam_app_id", "left_semi")
+        touched = self._on_changed_days(readings, stamp).unionByName(self._on_changed_days(rescoped, stamp, "left_anti"))
+        new = compute(touched, self.dim_game)
+        kept = self._on_changed_days(getattr(self.before, name), day, "left_anti").join(
+            self._rescoped, "steam_app_id", "left_anti")
         return self._keep(name, kept.select(*new.columns).unionByName(new))
 
-    @cached_property
-    def _changed_readings(self) -> DataFrame:
-        self.stage_player_readings  # writes what arrived
-        return self.spark.read.parquet(self.locations["stage_player_readings_arrived"])
-
     @cached_property
     def fact_player_readings(self) -> DataFrame:
-        return self._updated("fact_player_readings", self._changed_readings, marts.fact_player_readings)
+        return self._updated("fact_player_readings", marts.fact_player_readings, F.to_date("recorded_at"))
 
     @cached_property
     def daily_activity(self) -> DataFrame:
-        return self._updated("daily_activity", self._changed_readings, activity.daily_activity, F.to_date("recorded_at"))
+        return self._updated("daily_activity", activity.daily_activity, F.col("activity_date"))
 
     @cached_property
     def node_results(self) -> DataFrame:
@@ -173,7 +184,8 @@ def refreshed_builds(spark: SparkSession, raw_root: str, folder: str, results: s
                      as_of: dt.datetime = DEFAULT_AS_OF, threads: int = 4
                      ) -> tuple[Warehouse, RefreshedWarehouse, dict[str, float]]:
     """The build of what had landed before ``since``, the one updated from later files, and its seconds by table."""
-    before = Warehouse(spark, raw_root, as_of, store=f"{folder}/before", layers=layer_of(), landed_before=since)
+    before = Warehouse(spark, raw_root, as_of, store=f"{folder}/before", layers=layer_of(), landed_before=since,
+                       compression=COMPRESSION)
     _build(before, threads)
     land_arrivals(RawTables(spark, raw_root), since, f"{folder}/landed")
     after = RefreshedWarehouse(before, f"{folder}/landed", f"{folder}/after", results)

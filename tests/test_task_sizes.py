@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from gamepulse.operators import dedup
 from gamepulse.plans import discounts, prices, quality
+from gamepulse.plans.refresh import RefreshedWarehouse
 from gamepulse.plans.warehouse import Warehouse
 from gamepulse.sources import schemas
 from gamepulse.sources.raw import RawTables
@@ -89,3 +90,46 @@ def test_rows_are_hashed_without_writing_them_as_text(spark):
     assert all(row.hash >= 0 for row in hashed.collect()) and hashed.distinct().count() == 3
     flat = rows.select(quality.row_hash(rows, ["x", "y", "name"]))._jdf.queryExecution().optimizedPlan().toString()
     assert "json" not in flat.lower()
+
+
+def test_a_refresh_carries_readings_of_other_days_over_without_a_shuffle(spark, tmp_path, monkeypatch):
+    def live(first, last, players):
+        at = F.timestamp_seconds(F.lit(1_790_000_000) + F.col("id") * 300)
+        return table(spark, "live_readings", spark.range(first, last).select(
+            F.lit(1).alias("appid"), at.alias("recorded_at"), F.lit(players).alias("player_count"), F.lit(f"{players}").alias("source_file")))
+
+    live(0, 50_000, 5).write.parquet(f"{tmp_path}/live_readings.parquet")
+    table(spark, "backfill_readings", spark.range(0)).write.parquet(f"{tmp_path}/backfill_readings.parquet")
+    live(49_990, 50_010, 7).write.parquet(f"{tmp_path}/landed/live_readings/attempt-1")
+    before = Warehouse(spark, str(tmp_path), store=f"{tmp_path}/before")
+    after = RefreshedWarehouse(before, f"{tmp_path}/landed", f"{tmp_path}/after", f"{tmp_path}/results")
+    before.stage_player_readings  # written before the limit below
+    plans, keep = {}, Warehouse._keep
+
+    def noted(warehouse, name, df, by=None):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return keep(warehouse, name, df, by)
+
+    monkeypatch.setattr(Warehouse, "_keep", noted)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # far less than the readings take
+    try:
+        counts = after.stage_player_readings.groupBy("player_count").count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert {tuple(row) for row in counts} == {(5, 49_990), (7, 20)}
+    assert "BroadcastHashJoin" in plans["stage_player_readings"] and "SortMergeJoin" not in plans["stage_player_readings"]
+
+
+def test_readings_of_a_day_lie_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dedup, "ROWS_PER_TASK", 1000)
+    hours = spark.range(9600).select(
+        (F.col("id") % 40).alias("appid"), F.timestamp_seconds(F.lit(1_790_035_200) + F.floor(F.col("id") / 40) * 3600).alias("recorded_at"),
+        F.lit(5).alias("player_count"), F.lit("a").alias("source_file"))
+    table(spark, "live_readings", hours).write.parquet(f"{tmp_path}/live_readings.parquet")
+    table(spark, "backfill_readings", spark.range(0)).write.parquet(f"{tmp_path}/backfill_readings.parquet")
+    staged = Warehouse(spark, str(tmp_path), materialize=True).stage_player_readings
+    days = staged.select("steam_app_id", F.to_date("recorded_at").alias("day"), F.input_file_name().alias("file"))
+    files = days.select("file").distinct().count()
+    assert files > 1 and days.count() == 9600
+    assert days.distinct().count() < days.select("steam_app_id", "day").distinct().count() + files
