@@ -133,3 +133,11 @@ def test_readings_of_a_day_lie_together(spark, tmp_path, monkeypatch):
     files = days.select("file").distinct().count()
     assert files > 1 and days.count() == 9600
     assert days.distinct().count() < days.select("steam_app_id", "day").distinct().count() + files
+
+
+def test_discount_episodes_are_found_by_several_tasks(spark):
+    days = spark.sql("SELECT id AS steam_app_id, 'key' AS game_key, d AS price_date, 20 AS cut, true AS is_on_sale FROM range(64) "
+                     "LATERAL VIEW explode(sequence(DATE'2026-02-01', DATE'2026-02-10')) AS d")
+    episodes = prices.discount_episodes(days, rows=640)
+    assert {row["sale_days"] for row in episodes.collect()} == {10} and episodes.count() == 64
+    assert tasks_of(episodes) > 1
